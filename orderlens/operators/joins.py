@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may hold and still be broadcast to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``F.broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged.
+
+    The check reads at most ``limit + 1`` rows, so it costs little even when the side
+    turns out to be large; a large side is then joined by shuffle.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
