@@ -325,3 +325,131 @@ def repeat_purchase_by_late_delivery(spark, raw_dir):
 def repeat_purchase_by_complaint_phrase(spark, raw_dir, phrase: str = LATE_PHRASE):
     s = Sources(spark, raw_dir)
     return rp.repeat_by_phrase(s.first_orders, s.written, phrase)
+
+
+# --- whole jobs: each writes under a fresh run folder ---------------------------
+
+def _run_dir(spark, name):
+    from orderlens.plans.storage import new_run_dir
+
+    return new_run_dir(spark, name)
+
+
+def build_warehouse(spark, raw_dir):
+    from orderlens.plans import jobs
+
+    return jobs.build_warehouse(spark, RawInputs(spark, raw_dir), _run_dir(spark, "build_warehouse"))
+
+
+def funnel_report(spark, raw_dir):
+    import os
+
+    from orderlens.plans import jobs
+
+    out = _run_dir(spark, "funnel_report")
+    jobs.build_warehouse(spark, RawInputs(spark, raw_dir), os.path.join(out, "warehouse"))
+    return jobs.funnel_report(spark, os.path.join(out, "warehouse"), os.path.join(out, "funnel"))
+
+
+def review_sentiment_report(spark, raw_dir):
+    import os
+
+    from orderlens.plans import jobs
+
+    out = _run_dir(spark, "review_sentiment_report")
+    jobs.build_warehouse(spark, RawInputs(spark, raw_dir), os.path.join(out, "warehouse"))
+    return jobs.review_sentiment_report(
+        spark, os.path.join(out, "warehouse"), os.path.join(out, "reviews")
+    ).select(*st.SCORED_COLUMNS)
+
+
+def customer_segmentation_report(spark, raw_dir):
+    import os
+
+    from orderlens.plans import jobs
+
+    out = _run_dir(spark, "customer_segmentation_report")
+    raw = RawInputs(spark, raw_dir)
+    jobs.build_warehouse(spark, raw, os.path.join(out, "warehouse"))
+    fact = jobs.read_fact_orders(spark, os.path.join(out, "warehouse"))
+    scored = st.lexicon_sentiment(st.written_reviews(fact), raw.table("sentiment_lexicon"))
+    return jobs.customer_segmentation_report(
+        spark, os.path.join(out, "warehouse"), os.path.join(out, "segments"), scored=scored,
+        k=SEGMENT_COUNT, seed=SEGMENT_SEED, n_init=SEGMENT_STARTS,
+    )
+
+
+def run_all_stages(spark, raw_dir):
+    from orderlens.plans import jobs
+
+    return jobs.run_all_stages(spark, RawInputs(spark, raw_dir), _run_dir(spark, "run_all_stages"))
+
+
+def warehouse_csv_export(spark, raw_dir):
+    from orderlens.plans import jobs
+
+    return jobs.warehouse_csv_export(Sources(spark, raw_dir).fact, _run_dir(spark, "csv_export"))
+
+
+def raw_input_validation(spark, raw_dir):
+    import os
+
+    from orderlens.plans import jobs
+
+    out = _run_dir(spark, "raw_input_validation")
+    return jobs.raw_input_validation(RawInputs(spark, raw_dir), os.path.join(out, "quarantine"))
+
+
+def fact_orders_upsert(spark, raw_dir):
+    from orderlens.plans import upsert
+
+    s = Sources(spark, raw_dir)
+    from orderlens.sources.raw import null_missing_tokens
+
+    # The feed's row position within its file is its arrival order.
+    feed = s.raw.table("purchases").select("*", F.col("_metadata.row_index").alias("_row"))
+    cleaned = null_missing_tokens(feed)
+    return upsert.upsert_in_batches(
+        spark, cleaned, s.clean("order_payments"), s.clean("order_reviews"),
+        _run_dir(spark, "fact_orders_upsert"),
+    )
+
+
+# --- streaming -------------------------------------------------------------------
+
+def streaming_fact_orders(spark, raw_dir):
+    from orderlens.streaming import orders
+
+    return orders.streaming_fact_orders(spark, raw_dir, _run_dir(spark, "streaming_fact_orders"))
+
+
+def streaming_funnel_stage_counts(spark, raw_dir):
+    from orderlens.streaming import orders
+
+    facts = orders.streaming_fact_orders(
+        spark, raw_dir, _run_dir(spark, "streaming_funnel_stage_counts")
+    )
+    return fn.funnel_stage_counts(facts)
+
+
+def streaming_daily_orders(spark, raw_dir):
+    from orderlens.streaming import orders
+
+    return orders.streaming_daily_orders(spark, raw_dir, _run_dir(spark, "streaming_daily_orders"))
+
+
+def streaming_review_scoring(spark, raw_dir):
+    from orderlens.streaming import orders
+
+    lexicon = RawInputs(spark, raw_dir).table("sentiment_lexicon")
+    return orders.streaming_review_scoring(
+        spark, raw_dir, lexicon, _run_dir(spark, "streaming_review_scoring")
+    )
+
+
+def streaming_lead_conversion(spark, raw_dir):
+    from orderlens.streaming import orders
+
+    return orders.streaming_lead_conversion(
+        spark, raw_dir, _run_dir(spark, "streaming_lead_conversion")
+    )

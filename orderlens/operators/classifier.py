@@ -1,9 +1,9 @@
 """A review-star classifier trained on the ratings, usable as a scorer.
 
-Text is split into letter tokens, hashed into a fixed-width term-frequency vector
-(no vocabulary is gathered on the driver), weighted by IDF and fed to a
-multinomial logistic regression labelled with the review score. Prediction is a
-narrow projection, so it scales with the reviews.
+Text is split into letter tokens and hashed into a fixed-width term-frequency
+vector (no vocabulary is gathered on the driver), and a multinomial naive Bayes
+model labelled with the review score is fitted in one aggregate pass. Prediction
+is a narrow projection, so it scales with the reviews.
 """
 
 from __future__ import annotations
@@ -16,18 +16,17 @@ from orderlens.functions.expressions import rating_label, tokens
 HELD_OUT_SUFFIXES = ("0", "1")
 
 
-def star_pipeline(num_features: int = 1 << 18, reg: float = 0.01, max_iter: int = 100):
+def star_pipeline(num_features: int = 1 << 16, smoothing: float = 1.0):
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IDF, HashingTF
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF
 
     return Pipeline(stages=[
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="_features"),
-        LogisticRegression(
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features),
+        NaiveBayes(
             featuresCol="_features", labelCol="_label", predictionCol="_pred",
-            probabilityCol="_prob", rawPredictionCol="_raw", family="multinomial",
-            regParam=reg, maxIter=max_iter,
+            probabilityCol="_prob", rawPredictionCol="_raw", modelType="multinomial",
+            smoothing=smoothing,
         ),
     ])
 

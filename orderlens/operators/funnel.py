@@ -16,6 +16,7 @@ from orderlens.functions.expressions import (
     month_start,
     round_half_even,
 )
+from orderlens.operators.warehouse import DIM_CUSTOMER_SQL, FACT_ORDERS_SQL
 
 # Funnel stages in order, with the fact column whose non-null value marks each one.
 STAGES = (
@@ -253,3 +254,104 @@ def time_to_convert(fact: DataFrame) -> DataFrame:
         F.col("mean_hours").cast("double"),
         F.col("median_hours").cast("double"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the raw tables, for checking with DuckDB.
+
+_FACT = f"fact_orders AS ({FACT_ORDERS_SQL})"
+_STAGE_COUNTS = """count(*) AS purchased, count(order_approved_at) AS approved,
+  count(order_delivered_carrier_date) AS shipped, count(order_delivered_customer_date) AS delivered,
+  count(review_score) AS reviewed"""
+
+FUNNEL_STAGE_COUNTS_SQL = f"WITH {_FACT} SELECT {_STAGE_COUNTS} FROM fact_orders"
+
+FUNNEL_DROP_OFF_SQL = f"""
+WITH {_FACT}, c AS (SELECT {_STAGE_COUNTS} FROM fact_orders),
+s AS (
+  SELECT 1 AS stage_no, 'purchased' AS stage, purchased AS orders, NULL AS prev FROM c
+  UNION ALL SELECT 2, 'approved', approved, purchased FROM c
+  UNION ALL SELECT 3, 'shipped', shipped, approved FROM c
+  UNION ALL SELECT 4, 'delivered', delivered, shipped FROM c
+  UNION ALL SELECT 5, 'reviewed', reviewed, delivered FROM c)
+SELECT stage_no, stage, orders,
+  CASE WHEN stage_no = 1 THEN 0.0 WHEN prev = 0 THEN NULL
+       ELSE round_even((1 - orders / prev) * 100 * 10, 0) / 10 END AS drop_off_pct
+FROM s
+"""
+
+MONTHLY_FUNNEL_STAGE_COUNTS_SQL = f"""
+WITH {_FACT}
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, {_STAGE_COUNTS}
+FROM fact_orders GROUP BY 1
+"""
+
+FUNNEL_BY_ORDER_STATUS_SQL = f"""
+WITH {_FACT} SELECT order_status, {_STAGE_COUNTS} FROM fact_orders GROUP BY 1
+"""
+
+DELIVERY_DAYS_BY_REVIEW_SCORE_SQL = f"""
+WITH {_FACT}, d AS (
+  SELECT review_score, date_diff('day', CAST(order_purchase_timestamp AS DATE),
+                                 CAST(order_delivered_customer_date AS DATE)) AS days
+  FROM fact_orders
+  WHERE order_delivered_customer_date IS NOT NULL AND review_score IS NOT NULL)
+SELECT review_score, round_even(avg(days) * 10, 0) / 10 AS delivery_days
+FROM d WHERE days BETWEEN 0 AND 60 GROUP BY 1
+"""
+
+DELIVERY_VS_ESTIMATE_BY_REVIEW_SCORE_SQL = f"""
+WITH {_FACT}, d AS (
+  SELECT review_score, date_diff('day', CAST(order_estimated_delivery_date AS DATE),
+                                 CAST(order_delivered_customer_date AS DATE)) AS late_days
+  FROM fact_orders
+  WHERE review_score IS NOT NULL AND order_delivered_customer_date IS NOT NULL
+    AND order_estimated_delivery_date IS NOT NULL)
+SELECT review_score, count(*) AS delivered_orders, count(*) FILTER (WHERE late_days > 0) AS late_orders,
+  (count(*) FILTER (WHERE late_days > 0)) / count(*) AS late_share,
+  avg(late_days) FILTER (WHERE late_days > 0) AS mean_days_late
+FROM d GROUP BY 1
+"""
+
+TIME_TO_CONVERT_SQL = f"""
+WITH {_FACT}, t AS (
+  SELECT 1 AS transition_no, 'purchased_to_approved' AS transition,
+    date_diff('second', order_purchase_timestamp, order_approved_at) / 3600.0 AS h FROM fact_orders
+  UNION ALL SELECT 2, 'approved_to_shipped',
+    date_diff('second', order_approved_at, order_delivered_carrier_date) / 3600.0 FROM fact_orders
+  UNION ALL SELECT 3, 'shipped_to_delivered',
+    date_diff('second', order_delivered_carrier_date, order_delivered_customer_date) / 3600.0
+    FROM fact_orders)
+SELECT transition_no, transition, count(h) AS n_orders, avg(h) AS mean_hours, median(h) AS median_hours
+FROM t GROUP BY 1, 2
+"""
+
+
+def _cohort_sql(key: str, orders: str) -> str:
+    return f"""
+WITH {_FACT}, o AS ({orders}),
+m AS (SELECT DISTINCT k, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS om FROM o
+      WHERE k IS NOT NULL),
+f AS (SELECT k, min(om) AS cohort_month FROM m GROUP BY k)
+SELECT f.cohort_month,
+  CAST((year(m.om) - year(f.cohort_month)) * 12 + month(m.om) - month(f.cohort_month) AS BIGINT)
+    AS month_number,
+  count(DISTINCT m.k) AS active_customers
+FROM m JOIN f USING (k) GROUP BY 1, 2
+"""
+
+
+_PERSON_ORDERS = (
+    f"SELECT d.customer_unique_id AS k, fo.* FROM fact_orders fo "
+    f"JOIN ({DIM_CUSTOMER_SQL}) d USING (customer_id)"
+)
+COHORT_RETENTION_SQL = _cohort_sql("customer_id", "SELECT customer_id AS k, * FROM fact_orders")
+COHORT_RETENTION_BY_PERSON_SQL = _cohort_sql("customer_unique_id", _PERSON_ORDERS)
+COHORT_RETENTION_RATES_SQL = f"""
+WITH c AS ({COHORT_RETENTION_BY_PERSON_SQL}),
+x AS (SELECT * FROM c WHERE cohort_month IS NOT NULL AND month_number IS NOT NULL)
+SELECT x.cohort_month, x.month_number, x.active_customers, z.active_customers AS cohort_size,
+  x.active_customers / z.active_customers AS retention
+FROM x LEFT JOIN (SELECT cohort_month, active_customers FROM x WHERE month_number = 0) z
+  USING (cohort_month)
+"""

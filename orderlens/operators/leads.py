@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import month_start
+from orderlens.operators.warehouse import FACT_MARKETING_FUNNEL_SQL
 
 
 def _days_to_win():
@@ -39,3 +40,22 @@ def lead_conversion_by_month(funnel: DataFrame) -> DataFrame:
         (F.count("won_date") / n).cast("double").alias("win_rate"),
         F.median(_days_to_win()).cast("double").alias("median_days_to_win"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the raw tables, for checking with DuckDB.
+
+LEAD_CONVERSION_SQL = f"""
+WITH f AS ({FACT_MARKETING_FUNNEL_SQL})
+SELECT origin, count(*) AS leads, count(won_date) AS wins, count(won_date) / count(*) AS win_rate,
+  avg(date_diff('day', first_contact_date, won_date)) AS mean_days_to_win
+FROM f GROUP BY 1
+"""
+
+LEAD_CONVERSION_BY_MONTH_SQL = f"""
+WITH f AS ({FACT_MARKETING_FUNNEL_SQL})
+SELECT CAST(date_trunc('month', first_contact_date) AS DATE) AS contact_month, count(*) AS leads,
+  count(won_date) AS wins, count(won_date) / count(*) AS win_rate,
+  median(date_diff('day', first_contact_date, won_date)) AS median_days_to_win
+FROM f GROUP BY 1
+"""

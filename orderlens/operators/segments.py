@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import MONEY, money_sum, round_half_even, whole_days
 from orderlens.functions.kmeans import KMeansResult, assign_expr, fit_kmeans
 from orderlens.operators.funnel import customer_orders
+from orderlens.operators.warehouse import DIM_CUSTOMER_SQL, FACT_ORDERS_SQL
 
 RFM_FEATURES = ("recency_days", "frequency", "monetary")
 Z_FEATURES = ("recency_z", "frequency_z", "monetary_z")
@@ -124,3 +125,40 @@ def segment_complaint_topics(
         F.col("n_reviews").cast("long"),
         (F.col("n_reviews") / F.col("_total")).cast("double").alias("share"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the raw tables, for checking with DuckDB.
+
+
+def _rfm_sql(key: str, orders: str) -> str:
+    return f"""
+WITH fact_orders AS ({FACT_ORDERS_SQL}),
+dated AS (SELECT * FROM fact_orders WHERE order_purchase_timestamp IS NOT NULL),
+snap AS (SELECT max(order_purchase_timestamp) AS t FROM dated),
+o AS ({orders})
+SELECT k AS {key},
+  CAST(floor(date_diff('second', max(order_purchase_timestamp), (SELECT t FROM snap)) / 86400)
+       AS BIGINT) AS recency_days,
+  count(DISTINCT order_id) AS frequency,
+  CAST(COALESCE(sum(CAST(payment_value AS DECIMAL(20,2))), 0) AS DOUBLE) AS monetary
+FROM o WHERE k IS NOT NULL GROUP BY k
+"""
+
+
+CUSTOMER_RFM_SQL = _rfm_sql("customer_id", "SELECT customer_id AS k, * FROM dated")
+CUSTOMER_RFM_BY_PERSON_SQL = _rfm_sql(
+    "customer_unique_id",
+    f"SELECT d.customer_unique_id AS k, x.* FROM dated x JOIN ({DIM_CUSTOMER_SQL}) d USING (customer_id)",
+)
+RFM_SCALED_SQL = f"""
+WITH r AS ({CUSTOMER_RFM_SQL}),
+s AS (SELECT avg(recency_days) AS mr, stddev_pop(recency_days) AS sr,
+        avg(frequency) AS mf, stddev_pop(frequency) AS sf,
+        avg(monetary) AS mm, stddev_pop(monetary) AS sm FROM r)
+SELECT r.*,
+  CASE WHEN sr > 0 THEN (recency_days - mr) / sr ELSE 0.0 END AS recency_z,
+  CASE WHEN sf > 0 THEN (frequency - mf) / sf ELSE 0.0 END AS frequency_z,
+  CASE WHEN sm > 0 THEN (monetary - mm) / sm ELSE 0.0 END AS monetary_z
+FROM r, s
+"""

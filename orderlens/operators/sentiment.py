@@ -22,6 +22,7 @@ from orderlens.functions.expressions import (
     rating_label,
     tokens,
 )
+from orderlens.operators.warehouse import FACT_ORDERS_SQL
 
 WRITTEN_COLUMNS = (
     "order_id", "customer_id", "review_score", "review_comment_message", "rating_sentiment",
@@ -206,3 +207,56 @@ def monthly_review_sentiment(scored: DataFrame, fact: DataFrame) -> DataFrame:
             "model_negative_share"
         ),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the raw tables, for checking with DuckDB.
+
+_LABEL = ("CASE WHEN {s} >= 4 THEN 'positive' WHEN {s} = 3 THEN 'neutral' "
+          "ELSE 'negative' END")
+
+WRITTEN_REVIEWS_SQL = rf"""
+WITH fact_orders AS ({FACT_ORDERS_SQL})
+SELECT order_id, customer_id, review_score, review_comment_message,
+  {_LABEL.format(s='review_score')} AS rating_sentiment
+FROM fact_orders
+WHERE review_comment_message IS NOT NULL AND regexp_matches(review_comment_message, '[^\p{{Zs}}]')
+"""
+
+LEXICON_SENTIMENT_SQL = rf"""
+WITH w AS ({WRITTEN_REVIEWS_SQL}),
+lex AS (SELECT lower(term) AS term, sum(weight) AS weight FROM sentiment_lexicon GROUP BY 1),
+tok AS (SELECT order_id, lower(unnest(regexp_extract_all(review_comment_message, '\p{{L}}+'))) AS t
+        FROM w),
+s AS (SELECT tok.order_id, sum(lex.weight) AS ssum FROM tok JOIN lex ON tok.t = lex.term
+      GROUP BY 1),
+x AS (SELECT w.*, COALESCE(s.ssum, 0) AS ssum FROM w LEFT JOIN s USING (order_id))
+SELECT order_id, customer_id, review_score, review_comment_message, rating_sentiment,
+  CAST(least(greatest(3 + ssum, 1), 5) AS INTEGER) AS model_stars,
+  least(1.0, abs(ssum) / 3.0) AS model_confidence,
+  {_LABEL.format(s='least(greatest(3 + ssum, 1), 5)')} AS model_sentiment
+FROM x
+"""
+
+SENTIMENT_AGREEMENT_SQL = f"""
+WITH s AS ({LEXICON_SENTIMENT_SQL})
+SELECT count(*) AS n_reviews,
+  CASE WHEN count(*) = 0 THEN NULL
+       ELSE (count(*) FILTER (WHERE rating_sentiment = model_sentiment)) / count(*) END AS agreement
+FROM s
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+WITH s AS ({LEXICON_SENTIMENT_SQL})
+SELECT model_sentiment, count(*) AS n_reviews, count(*) / (SELECT count(*) FROM s) AS share
+FROM s GROUP BY 1
+"""
+
+MONTHLY_REVIEW_SENTIMENT_SQL = f"""
+WITH fact_orders AS ({FACT_ORDERS_SQL}), s AS ({LEXICON_SENTIMENT_SQL})
+SELECT CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS purchase_month,
+  count(*) AS written_reviews, avg(s.review_score) AS mean_score,
+  (count(*) FILTER (WHERE s.rating_sentiment = 'negative')) / count(*) AS rating_negative_share,
+  (count(*) FILTER (WHERE s.model_sentiment = 'negative')) / count(*) AS model_negative_share
+FROM s LEFT JOIN fact_orders f USING (order_id) GROUP BY 1
+"""

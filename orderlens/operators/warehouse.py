@@ -335,3 +335,204 @@ def dim_date(spark, start_col: Column | None = None, end_col: Column | None = No
         F.dayofmonth("date_key").alias("day"),
         F.date_format("date_key", "EEEE").alias("weekday"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the raw tables, for checking with DuckDB.
+
+_MISSING_SQL = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '<NA>')"
+
+
+def sql_clean(c: str) -> str:
+    """SQL for the missing-token rule on text column ``c``."""
+    return f"(CASE WHEN {c} IN {_MISSING_SQL} THEN NULL ELSE {c} END)"
+
+
+def sql_time(c: str) -> str:
+    """SQL for the strict time parse of text column ``c`` (missing tokens first)."""
+    v = sql_clean(c)
+    return (
+        rf"(CASE WHEN regexp_full_match({v}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}') "
+        rf"THEN try_strptime({v}, '%Y-%m-%d %H:%M:%S') END)"
+    )
+
+
+def sql_date(c: str) -> str:
+    v = sql_clean(c)
+    return (
+        rf"(CASE WHEN regexp_full_match({v}, '\d{{4}}-\d{{2}}-\d{{2}}') "
+        rf"THEN CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) END)"
+    )
+
+
+FACT_ORDERS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT {sql_clean('order_id')} AS order_id, {sql_clean('customer_id')} AS customer_id,
+    {sql_clean('order_status')} AS order_status,
+    {sql_time('order_purchase_timestamp')} AS order_purchase_timestamp,
+    {sql_time('order_approved_at')} AS order_approved_at,
+    {sql_time('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+    {sql_time('order_delivered_customer_date')} AS order_delivered_customer_date,
+    {sql_time('order_estimated_delivery_date')} AS order_estimated_delivery_date
+  FROM purchases
+), pu AS (
+  SELECT * FROM p WHERE order_id IN (
+    SELECT order_id FROM p WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) = 1)
+), pay AS (
+  SELECT order_id, COALESCE(SUM(CAST(payment_value AS DECIMAL(20,2))), 0) AS payment_value
+  FROM (SELECT DISTINCT {sql_clean('order_id')} AS order_id, payment_sequential,
+          {sql_clean('payment_type')} AS payment_type, payment_installments, payment_value
+        FROM order_payments)
+  GROUP BY order_id
+), rv AS (
+  SELECT order_id, review_score, msg FROM (
+    SELECT DISTINCT {sql_clean('review_id')} AS review_id, {sql_clean('order_id')} AS order_id,
+      review_score, {sql_clean('review_comment_title')} AS title,
+      {sql_clean('review_comment_message')} AS msg,
+      {sql_clean('review_creation_date')} AS d, {sql_clean('review_answer_timestamp')} AS a
+    FROM order_reviews)
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY d DESC NULLS FIRST, review_id DESC) = 1
+)
+SELECT pu.order_id, pu.customer_id, pu.order_status, pu.order_purchase_timestamp,
+  pu.order_approved_at, pu.order_delivered_carrier_date, pu.order_delivered_customer_date,
+  pu.order_estimated_delivery_date, CAST(pay.payment_value AS DOUBLE) AS payment_value,
+  rv.review_score, rv.msg AS review_comment_message
+FROM pu LEFT JOIN pay USING (order_id) LEFT JOIN rv USING (order_id)
+"""
+
+DIM_CUSTOMER_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT {sql_clean('customer_id')} AS customer_id,
+    {sql_clean('customer_unique_id')} AS customer_unique_id,
+    {sql_clean('customer_city')} AS customer_city, {sql_clean('customer_state')} AS customer_state
+  FROM shoppers)
+SELECT * FROM d WHERE customer_id IN (
+  SELECT customer_id FROM d WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1)
+"""
+
+DIM_SELLER_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT {sql_clean('seller_id')} AS seller_id, {sql_clean('seller_city')} AS seller_city,
+    {sql_clean('seller_state')} AS seller_state
+  FROM sellers)
+SELECT * FROM d WHERE seller_id IN (
+  SELECT seller_id FROM d WHERE seller_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1)
+"""
+
+DIM_PRODUCT_SQL = f"""
+WITH t AS (
+  SELECT {sql_clean('product_category_name')} AS k,
+    max({sql_clean('product_category_name_english')}) AS product_category
+  FROM category_names GROUP BY 1),
+d AS (
+  SELECT DISTINCT {sql_clean('product_id')} AS product_id, t.product_category,
+    product_weight_g, product_photos_qty
+  FROM products LEFT JOIN t ON {sql_clean('products.product_category_name')} = t.k)
+SELECT * FROM d WHERE product_id IN (
+  SELECT product_id FROM d WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1)
+"""
+
+FACT_MARKETING_FUNNEL_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT {sql_clean('mql_id')} AS mql_id, {sql_date('first_contact_date')} AS first_contact_date,
+    {sql_clean('landing_page_id')} AS landing_page_id, {sql_clean('origin')} AS origin
+  FROM marketing_leads),
+lu AS (SELECT * FROM l WHERE mql_id IN (
+  SELECT mql_id FROM l WHERE mql_id IS NOT NULL GROUP BY 1 HAVING count(*) = 1)),
+d AS (
+  SELECT mql_id, max({{'s': seller_id, 'w': won_date, 'b': business_segment, 't': lead_type}}) AS r
+  FROM (SELECT DISTINCT {sql_clean('mql_id')} AS mql_id, {sql_clean('seller_id')} AS seller_id,
+          CAST({sql_time('won_date')} AS DATE) AS won_date,
+          {sql_clean('business_segment')} AS business_segment, {sql_clean('lead_type')} AS lead_type
+        FROM closed_deals)
+  WHERE mql_id IS NOT NULL GROUP BY 1)
+SELECT lu.mql_id, lu.first_contact_date, lu.landing_page_id, lu.origin,
+  d.r.s AS seller_id, d.r.w AS won_date, d.r.b AS business_segment, d.r.t AS lead_type
+FROM lu LEFT JOIN d USING (mql_id)
+"""
+
+ORDER_PAYMENT_TOTALS_SQL = f"""
+SELECT order_id, count(*) AS payment_rows,
+  CAST(COALESCE(SUM(CAST(payment_value AS DECIMAL(20,2))), 0) AS DOUBLE) AS payment_value,
+  count(*) FILTER (WHERE payment_value IS NULL) AS null_values
+FROM (SELECT DISTINCT {sql_clean('order_id')} AS order_id, payment_sequential,
+        {sql_clean('payment_type')} AS payment_type, payment_installments, payment_value
+      FROM order_payments)
+GROUP BY order_id
+"""
+
+LATEST_REVIEW_PER_ORDER_SQL = f"""
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+  review_creation_date, review_answer_timestamp
+FROM (SELECT DISTINCT {sql_clean('review_id')} AS review_id, {sql_clean('order_id')} AS order_id,
+        review_score, {sql_clean('review_comment_title')} AS review_comment_title,
+        {sql_clean('review_comment_message')} AS review_comment_message,
+        {sql_clean('review_creation_date')} AS review_creation_date,
+        {sql_clean('review_answer_timestamp')} AS review_answer_timestamp
+      FROM order_reviews)
+WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id
+  ORDER BY review_creation_date DESC NULLS FIRST, review_id DESC) = 1
+"""
+
+ORDER_FUNNEL_STAGES_SQL = f"""
+WITH fact_orders AS ({FACT_ORDERS_SQL})
+SELECT order_id, customer_id, order_purchase_timestamp AS stage_1_purchased,
+  order_approved_at AS stage_2_approved, order_delivered_carrier_date AS stage_3_shipped,
+  order_delivered_customer_date AS stage_4_delivered,
+  CAST(review_score IS NOT NULL AS INTEGER) AS stage_5_reviewed, review_score, review_comment_message
+FROM fact_orders
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = f"""
+WITH p AS (SELECT DISTINCT {sql_clean('product_id')} AS product_id,
+             {sql_clean('product_category_name')} AS c FROM products),
+m AS (SELECT * FROM p WHERE c IS NOT NULL AND c NOT IN (
+        SELECT {sql_clean('product_category_name')} FROM category_names
+        WHERE {sql_clean('product_category_name')} IS NOT NULL)),
+pc AS (SELECT DISTINCT product_id, c FROM m)
+SELECT c AS product_category_name, count(DISTINCT product_id) AS n_products,
+  (SELECT count(*) FROM order_lines l JOIN pc pc2 ON {sql_clean('l.product_id')} = pc2.product_id
+   WHERE pc2.c = pc.c) AS n_order_lines
+FROM pc GROUP BY c
+"""
+
+DIM_DATE_SQL = f"""
+WITH b AS (SELECT CAST(min({sql_time('order_purchase_timestamp')}) AS DATE) AS s,
+                  CAST(max({sql_time('order_purchase_timestamp')}) AS DATE) AS e FROM purchases)
+SELECT CAST(d AS DATE) AS date_key, CAST(year(d) AS INTEGER) AS year,
+  CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day, dayname(d) AS weekday
+FROM b, generate_series(b.s, b.e, INTERVAL 1 DAY) AS g(d)
+"""
+
+KEY_VIOLATIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT {sql_clean('customer_id')} AS k, {sql_clean('customer_unique_id')},
+             {sql_clean('customer_city')}, {sql_clean('customer_state')} FROM shoppers),
+t AS (SELECT {sql_clean('product_category_name')} AS tk,
+        max({sql_clean('product_category_name_english')}) AS pc FROM category_names GROUP BY 1),
+p AS (SELECT DISTINCT {sql_clean('product_id')} AS k, t.pc, product_weight_g, product_photos_qty
+      FROM products LEFT JOIN t ON {sql_clean('products.product_category_name')} = t.tk),
+s AS (SELECT DISTINCT {sql_clean('seller_id')} AS k, {sql_clean('seller_city')},
+        {sql_clean('seller_state')} FROM sellers),
+o AS (SELECT DISTINCT {sql_clean('order_id')} AS k, {sql_clean('customer_id')},
+        {sql_clean('order_status')}, {sql_time('order_purchase_timestamp')},
+        {sql_time('order_approved_at')}, {sql_time('order_delivered_carrier_date')},
+        {sql_time('order_delivered_customer_date')}, {sql_time('order_estimated_delivery_date')}
+      FROM purchases),
+l AS (SELECT DISTINCT {sql_clean('mql_id')} AS k, {sql_date('first_contact_date')},
+        {sql_clean('landing_page_id')}, {sql_clean('origin')} FROM marketing_leads),
+pk AS (
+  SELECT 'dim_customer' AS table_name, k, count(*) AS n FROM c GROUP BY k
+  UNION ALL SELECT 'dim_product', k, count(*) FROM p GROUP BY k
+  UNION ALL SELECT 'dim_seller', k, count(*) FROM s GROUP BY k
+  UNION ALL SELECT 'fact_orders', k, count(*) FROM o GROUP BY k
+  UNION ALL SELECT 'fact_marketing_funnel', k, count(*) FROM l GROUP BY k)
+SELECT table_name, 'primary_key' AS rule, k AS key_value, n AS n_rows FROM pk
+WHERE n > 1 OR k IS NULL
+UNION ALL
+SELECT 'fact_orders', 'foreign_key', cid, count(DISTINCT oid)
+FROM (SELECT {sql_clean('customer_id')} AS cid, {sql_clean('order_id')} AS oid FROM purchases)
+WHERE cid IS NOT NULL AND cid NOT IN (
+  SELECT {sql_clean('customer_id')} FROM shoppers WHERE {sql_clean('customer_id')} IS NOT NULL)
+GROUP BY cid
+"""

@@ -43,3 +43,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
