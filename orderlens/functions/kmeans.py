@@ -66,16 +66,33 @@ def _sql_centers(v) -> str:
     ) + ")"
 
 
-def _sql_distances(x: str, centers: str) -> str:
-    return (
-        f"transform({centers}, c -> aggregate(zip_with({x}, c, (a, b) -> (a - b) * (a - b)), "
-        f"0D, (acc, v) -> acc + v))"
-    )
+def _sql_distances(k: int, d: int, centers: str) -> list[str]:
+    """Squared distance from the point (columns x0..) to each of ``k`` centers in ``centers``.
+
+    Written out term by term with constant indexes, so it compiles to plain arithmetic
+    inside whole-stage code generation.
+    """
+    out = []
+    for j in range(k):
+        terms = [f"(x{i} - {centers}[{j}][{i}]) * (x{i} - {centers}[{j}][{i}])" for i in range(d)]
+        out.append("(" + " + ".join(terms) + ")")
+    return out
 
 
-def _sql_nearest(dists: str) -> str:
+def _sql_nearest(dists: list[str]) -> str:
     """0-based index of the smallest distance; the first one on ties."""
-    return f"CAST(array_position({dists}, array_min({dists})) - 1 AS INT)"
+    k = len(dists)
+    if k == 1:
+        return "0"
+    cases = []
+    for j in range(k - 1):
+        cond = " AND ".join(f"{dists[j]} <= {dists[m]}" for m in range(j + 1, k))
+        cases.append(f"WHEN {cond} THEN {j}")
+    return "CASE " + " ".join(cases) + f" ELSE {k - 1} END"
+
+
+def _sql_min(dists: list[str]) -> str:
+    return dists[0] if len(dists) == 1 else "least(" + ", ".join(dists) + ")"
 
 
 def _sql_uniform(seed: int, rnd: int) -> str:
@@ -96,23 +113,25 @@ def _with_centers(points: DataFrame, rows) -> DataFrame:
         f"named_struct('s', {int(s)}, 'c', {_sql_centers(c)}, 'p', {_sql_centers(p)})"
         for s, c, p in rows
     ) + ")"
-    return points.selectExpr("_key", "x", f"inline({table})")
+    return points.selectExpr("*", f"inline({table})")
 
 
-def _seed_centers(points, k, seed, n_init) -> list[list[list[float]]]:
+def _seed_centers(points, k, d, seed, n_init) -> list[list[list[float]]]:
     """k-means++ seeding for every start, one aggregate job per round."""
+    xs = ", ".join(f"x{i}" for i in range(d))
     first = (
-        points.selectExpr("_key", "x", f"explode(sequence(0, {n_init - 1})) AS s")
+        points.selectExpr("*", f"explode(sequence(0, {n_init - 1})) AS s")
         .groupBy("s")
-        .agg(F.expr(f"min_by(x, {_sql_uniform(seed, 0)})").alias("x"))
+        .agg(F.expr(f"min_by(array({xs}), {_sql_uniform(seed, 0)})").alias("x"))
         .collect()
     )
     centers = {r["s"]: [list(r["x"])] for r in first}
     for rnd in range(1, k):
+        chosen_so_far = len(centers[0])
         pairs = _with_centers(points, [(s, centers[s], None) for s in range(n_init)])
-        w = f"array_min({_sql_distances('x', 'c')})"
+        w = _sql_min(_sql_distances(chosen_so_far, d, "c"))
         race = f"CASE WHEN {w} > 0 THEN -ln({_sql_uniform(seed, rnd)}) / {w} END"
-        rows = pairs.groupBy("s").agg(F.expr(f"min_by(x, {race})").alias("x")).collect()
+        rows = pairs.groupBy("s").agg(F.expr(f"min_by(array({xs}), {race})").alias("x")).collect()
         chosen = {r["s"]: r["x"] for r in rows}
         for s in range(n_init):
             x = chosen.get(s)
@@ -121,11 +140,39 @@ def _seed_centers(points, k, seed, n_init) -> list[list[list[float]]]:
     return [centers[s] for s in range(n_init)]
 
 
-def _farthest_point(points: DataFrame, s: int, centers) -> list[float]:
+def _farthest_point(points: DataFrame, s: int, centers, d: int) -> list[float]:
     """The point farthest from its nearest center (restarts an empty segment)."""
     pairs = _with_centers(points, [(s, centers, None)])
-    d = f"array_min({_sql_distances('x', 'c')})"
-    return list(pairs.agg(F.expr(f"max_by(x, {d})")).collect()[0][0])
+    dist = _sql_min(_sql_distances(len(centers), d, "c"))
+    xs = ", ".join(f"x{i}" for i in range(d))
+    return list(pairs.agg(F.expr(f"max_by(array({xs}), {dist})")).collect()[0][0])
+
+
+def _lloyd_pass(points: DataFrame, k: int, d: int, rows) -> dict[int, list]:
+    """One assignment and mean pass for the given ``(start, centers, previous)`` rows."""
+    pairs = _with_centers(points, rows)
+    dists = _sql_distances(k, d, "c")
+    seg = _sql_nearest(dists)
+    changed = (
+        f"CASE WHEN p IS NULL THEN 1 "
+        f"ELSE CAST(({_sql_nearest(_sql_distances(k, d, 'p'))}) != ({seg}) AS INT) END"
+    )
+    out = (
+        pairs.selectExpr("s", *[f"x{i}" for i in range(d)], f"{seg} AS seg",
+                         f"{changed} AS changed", f"{_sql_min(dists)} AS dist")
+        .groupBy("s", "seg")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("changed").alias("changed"),
+            F.sum("dist").alias("sse"),
+            *[F.sum(f"x{i}").alias(f"sum{i}") for i in range(d)],
+        )
+        .collect()
+    )
+    by_start: dict[int, list] = {r[0]: [] for r in rows}
+    for r in out:
+        by_start[r["s"]].append(r)
+    return by_start
 
 
 def fit_kmeans(
@@ -136,54 +183,41 @@ def fit_kmeans(
     seed: int = 42,
     n_init: int = 10,
     max_iter: int = 300,
+    tol: float = 1e-4,
 ) -> KMeansResult:
     """Fit k-means on ``features`` of ``df`` (one row per ``key``); keep the best start.
 
-    The best start has the lowest total within-segment squared distance (ties to the
-    earlier start). Its centers are returned sorted ascending by feature values.
+    All starts iterate together until each either stops changing or moves its
+    centers by less than ``tol`` of the data's total variance (the usual k-means
+    tolerance). The start with the lowest total within-segment squared distance
+    (ties to the earlier start) is then iterated alone until no point changes
+    segment, which makes it an exact fixed point. Its centers are returned sorted
+    ascending by feature values.
     """
     features = tuple(features)
+    d = len(features)
     points = materialize(
         df.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("_key"), F.array(*[F.col(f).cast("double") for f in features]).alias("x")
+            F.col(key).alias("_key"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
         )
     )
-    d = len(features)
-    centers = _seed_centers(points, k, seed, n_init)
+    stats = points.agg(*[F.var_pop(f"x{i}") for i in range(d)]).collect()[0]
+    threshold = tol * sum(v or 0.0 for v in stats)
+    centers = _seed_centers(points, k, d, seed, n_init)
     prev: list = [None] * n_init
-    done: dict[int, tuple[list[list[float]], float, int]] = {}
+    done: dict[int, tuple[list[list[float]], float, bool]] = {}
     iters = 0
-    while len(done) < n_init and iters < max_iter:
-        active = [s for s in range(n_init) if s not in done]
-        pairs = _with_centers(points, [(s, centers[s], prev[s]) for s in active])
-        dists = _sql_distances("x", "c")
-        seg = _sql_nearest(dists)
-        changed = (
-            f"CASE WHEN p IS NULL THEN 1 "
-            f"ELSE CAST({_sql_nearest(_sql_distances('x', 'p'))} != {seg} AS INT) END"
-        )
-        rows = (
-            pairs.selectExpr("s", "x", f"{seg} AS seg", f"{changed} AS changed",
-                             f"array_min({dists}) AS dist")
-            .groupBy("s", "seg")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("changed").alias("changed"),
-                F.sum("dist").alias("sse"),
-                *[F.sum(F.col("x")[i]).alias(f"sum{i}") for i in range(d)],
-            )
-            .collect()
-        )
+
+    def step(active):
+        nonlocal iters
+        by_start = _lloyd_pass(points, k, d, [(s, centers[s], prev[s]) for s in active])
         iters += 1
-        by_start: dict[int, list] = {s: [] for s in active}
-        for r in rows:
-            by_start[r["s"]].append(r)
         for s in active:
             rs = by_start[s]
             changed_n = sum(r["changed"] for r in rs)
             sse = sum(r["sse"] for r in rs)
             if prev[s] is not None and changed_n == 0:
-                done[s] = (centers[s], sse, iters)
+                done[s] = (centers[s], sse, True)
                 continue
             new = [list(c) for c in centers[s]]
             seen = set()
@@ -193,16 +227,28 @@ def fit_kmeans(
             missing = [j for j in range(k) if j not in seen]
             if missing and rs:
                 # An empty segment restarts at the point farthest from its center.
-                new[missing[0]] = _farthest_point(points, s, centers[s])
+                new[missing[0]] = _farthest_point(points, s, centers[s], d)
+            shift = sum((a - b) ** 2 for c0, c1 in zip(centers[s], new) for a, b in zip(c0, c1))
             prev[s], centers[s] = centers[s], new
+            if early and shift <= threshold:
+                done[s] = (centers[s], sse, False)
+
+    early = True
+    while len(done) < n_init and iters < max_iter:
+        step([s for s in range(n_init) if s not in done])
     for s in range(n_init):
         if s not in done:
-            done[s] = (centers[s], float("inf"), iters)
+            done[s] = (centers[s], float("inf"), False)
     costs = [done[s][1] for s in range(n_init)]
     best = min(range(n_init), key=lambda s: (costs[s], s))
+    early = False
+    if not done[best][2]:
+        del done[best]
+        while best not in done and iters < max_iter:
+            step([best])
     best_centers = sorted(done[best][0], key=lambda c: tuple(c))
     points.unpersist()
-    return KMeansResult(best_centers, costs[best], done[best][2], best, costs)
+    return KMeansResult(best_centers, done[best][1], iters, best, costs)
 
 
 def total_cost(df: DataFrame, features, centers) -> float:
