@@ -248,6 +248,17 @@ def monthly_review_sentiment(spark, raw_dir):
     return st.monthly_review_sentiment(s.scored, s.fact)
 
 
+def reviews_with_sentiment(spark, raw_dir):
+    """Written reviews scored by a model the caller supplies.
+
+    Run from a raw folder alone there is no pretrained model to load, so the model
+    here is the naive Bayes classifier fitted on the ratings of the same reviews;
+    ``sentiment.batch_model_scores`` takes a real pretrained model instead.
+    """
+    written = Sources(spark, raw_dir).written
+    return st.reviews_with_sentiment(written, clf.trained_scorer(written))
+
+
 def review_star_classifier(spark, raw_dir):
     return clf.review_star_classifier(Sources(spark, raw_dir).written)
 

@@ -39,16 +39,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder for job outputs: ``spark.orderlens.output.dir``, else under the checkpoint folder."""
+    """Folder for job outputs.
+
+    ``spark.orderlens.output.dir`` when set; else beside the session's checkpoint
+    folder; else under the session's table warehouse (``spark.sql.warehouse.dir``),
+    which a cluster points at shared storage.
+    """
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
     if d:
         return d
     cp = checkpoint_dir(spark)
     if cp:
         return os.path.join(os.path.dirname(cp.rstrip("/")), "orderlens-output")
-    raise RuntimeError(
-        f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs"
-    )
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "orderlens-output")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

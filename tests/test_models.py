@@ -133,3 +133,26 @@ def test_classifier_agrees_on_held_out(spark, sf001):
     assert len(j) >= 100
     assert (j.predicted_sentiment == j.rating_sentiment).mean() >= 0.7
     assert j.order_id.str[-1].isin(["0", "1"]).all()
+
+
+def test_batch_model_scorer_runs_a_callers_model(spark):
+    from orderlens.operators import sentiment as st
+
+    def make_predict():
+        # A stand-in model: five stars for texts with "bom", one star otherwise.
+        import numpy as np
+
+        def predict(texts):
+            stars = np.array([5 if "bom" in t else 1 for t in texts])
+            return stars, np.full(len(texts), 0.9)
+
+        return predict
+
+    reviews = spark.createDataFrame(
+        [(f"o{i}", "muito bom" if i % 2 else "ruim") for i in range(130)],
+        "order_id string, review_comment_message string")
+    out = st.batch_model_scores(reviews, make_predict).toPandas()
+    assert len(out) == 130
+    assert set(out.loc[out.review_comment_message == "muito bom", "model_sentiment"]) == {"positive"}
+    assert set(out.loc[out.review_comment_message == "ruim", "model_stars"]) == {1}
+    assert (out.model_confidence == 0.9).all()
