@@ -6,7 +6,7 @@ earlier one (more orders reviewed than delivered) and nothing is clamped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import (
@@ -170,17 +170,19 @@ def cohort_retention(
 ) -> DataFrame:
     """Active customers per (first purchase month, month offset).
 
-    Each customer's months are first reduced to distinct (customer, month) pairs, the
-    cohort month is their minimum, and the pairs are joined to it. Orders without a
-    purchase time give a NULL offset; customers without any give a NULL cohort.
+    Orders are first reduced to distinct (customer, month) pairs by a partial
+    aggregate, so a customer with very many orders shrinks map-side to at most one
+    row per month. The cohort month is then the minimum over the customer's pairs, a
+    window whose partitions hold at most one row per calendar month. Orders without
+    a purchase time give a NULL offset; customers without any give a NULL cohort.
     """
     orders = customer_orders(fact, customer_key, customers)
     months = orders.select(
         customer_key, month_start("order_purchase_timestamp").alias("order_month")
     ).where(F.col(customer_key).isNotNull())
     pairs = months.distinct()
-    first = pairs.groupBy(customer_key).agg(F.min("order_month").alias("cohort_month"))
-    cells = pairs.join(first, customer_key).select(
+    first = F.min("order_month").over(Window.partitionBy(customer_key))
+    cells = pairs.select(customer_key, "order_month", first.alias("cohort_month")).select(
         customer_key, "cohort_month", month_offset("cohort_month", "order_month").alias(
             "month_number"
         )
