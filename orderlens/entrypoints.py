@@ -28,8 +28,7 @@ TOPIC_COUNT = 6
 SEGMENT_COUNT = 4
 SEGMENT_SEED = 42
 SEGMENT_STARTS = 10
-# A stem shared by the Portuguese words for a late delivery (atraso, atrasou, atrasada).
-LATE_PHRASE = "atras"
+LATE_PHRASE = rp.LATE_PHRASE
 
 
 class Sources:

@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import calendar_days
+from orderlens.operators.sentiment import LEXICON_SENTIMENT_SQL, WRITTEN_REVIEWS_SQL
+from orderlens.operators.warehouse import DIM_CUSTOMER_SQL, FACT_ORDERS_SQL
+
+# A stem shared by the Portuguese words for a late delivery (atraso, atrasou, atrasada).
+LATE_PHRASE = "atras"
 
 
 def first_orders(
@@ -110,3 +115,65 @@ def repeat_by_phrase(persons: DataFrame, written: DataFrame, phrase: str) -> Dat
     mentions = F.instr(F.lower("review_comment_message"), phrase.lower()) > 0
     driver = F.when(mentions, F.lit("mentions")).otherwise(F.lit("silent"))
     return repeat_rates(rows, driver)
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the raw tables, for checking with DuckDB.
+
+_PERSONS_SQL = f"""
+fact_orders AS ({FACT_ORDERS_SQL}),
+snap AS (SELECT max(order_purchase_timestamp) AS t FROM fact_orders),
+o AS (SELECT f.*, d.customer_unique_id AS person
+      FROM fact_orders f JOIN ({DIM_CUSTOMER_SQL}) d USING (customer_id)
+      WHERE f.order_purchase_timestamp IS NOT NULL),
+firsts AS (SELECT * FROM o QUALIFY row_number() OVER (
+             PARTITION BY person ORDER BY order_purchase_timestamp, order_id) = 1),
+persons AS (
+  SELECT f.*, EXISTS (
+      SELECT 1 FROM o o2 WHERE o2.person = f.person
+        AND o2.order_purchase_timestamp > f.order_purchase_timestamp
+        AND o2.order_purchase_timestamp <= f.order_purchase_timestamp + INTERVAL 2160 HOUR
+    ) AS repeated
+  FROM firsts f
+  WHERE f.order_purchase_timestamp <= (SELECT t FROM snap) - INTERVAL 2160 HOUR)
+"""
+
+_RATES_SQL = """
+per AS (SELECT driver, count(*) AS persons, count(*) FILTER (WHERE repeated) AS repeaters
+        FROM labelled GROUP BY driver),
+tot AS (SELECT sum(persons) AS p, sum(repeaters) AS r FROM per)
+SELECT driver, persons, repeaters, repeaters / persons AS repeat_rate,
+  CASE WHEN tot.p - persons > 0 AND tot.r - repeaters > 0
+       THEN (repeaters / persons) / ((tot.r - repeaters) / (tot.p - persons)) END AS rate_vs_rest
+FROM per, tot
+"""
+
+REPEAT_PURCHASE_BY_LATE_DELIVERY_SQL = f"""
+WITH {_PERSONS_SQL},
+labelled AS (
+  SELECT CASE WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL
+              THEN 'not_delivered'
+              WHEN CAST(order_delivered_customer_date AS DATE) > CAST(order_estimated_delivery_date AS DATE)
+              THEN 'late' ELSE 'on_time' END AS driver, repeated
+  FROM persons),
+{_RATES_SQL}
+"""
+
+REPEAT_PURCHASE_BY_REVIEW_SENTIMENT_SQL = f"""
+WITH {_PERSONS_SQL},
+s AS ({LEXICON_SENTIMENT_SQL}),
+labelled AS (
+  SELECT COALESCE(s.model_sentiment, 'no_text') AS driver, p.repeated
+  FROM persons p LEFT JOIN s ON s.order_id = p.order_id),
+{_RATES_SQL}
+"""
+
+REPEAT_PURCHASE_BY_COMPLAINT_PHRASE_SQL = f"""
+WITH {_PERSONS_SQL},
+w AS ({WRITTEN_REVIEWS_SQL}),
+labelled AS (
+  SELECT CASE WHEN contains(lower(w.review_comment_message), lower('{LATE_PHRASE}'))
+              THEN 'mentions' ELSE 'silent' END AS driver, p.repeated
+  FROM persons p JOIN w ON w.order_id = p.order_id),
+{_RATES_SQL}
+"""

@@ -7,7 +7,7 @@ The statements live beside their operators; this module only lists them.
 
 from __future__ import annotations
 
-from orderlens.operators import funnel, leads, segments, sentiment, warehouse
+from orderlens.operators import funnel, leads, repeat, segments, sentiment, warehouse
 
 
 def queries() -> dict[str, str]:
@@ -43,4 +43,8 @@ def queries() -> dict[str, str]:
         "rfm_scaled": segments.RFM_SCALED_SQL,
         "lead_conversion": leads.LEAD_CONVERSION_SQL,
         "lead_conversion_by_month": leads.LEAD_CONVERSION_BY_MONTH_SQL,
+        "repeat_purchase_by_late_delivery": repeat.REPEAT_PURCHASE_BY_LATE_DELIVERY_SQL,
+        "repeat_purchase_by_review_sentiment": repeat.REPEAT_PURCHASE_BY_REVIEW_SENTIMENT_SQL,
+        "repeat_purchase_by_complaint_phrase": repeat.REPEAT_PURCHASE_BY_COMPLAINT_PHRASE_SQL,
+        "funnel_report": funnel.FUNNEL_DROP_OFF_SQL,
     }
