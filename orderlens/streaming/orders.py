@@ -103,53 +103,45 @@ def latest_by_key(spark: SparkSession, log_dir: str, key: str, schema: str) -> D
 # Order facts
 
 
-def order_state_stream(spark: SparkSession, raw_dir: str, with_payments=True, with_reviews=True):
-    """Keyed streaming aggregate holding, per order, what the fact row needs.
+def order_rows_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keyed streaming aggregate: every distinct export row of an order, first arrival.
 
-    - the order's export rows with their arrival (an order has a handful), from which
-      the latest distinct row is taken, an exact copy counting at its first arrival,
-    - the exact total of distinct payment rows and how many there are,
-    - the latest review by (creation date, NULL latest; review id).
+    The state is keyed by the whole parsed row, so exact copies of a row collapse into
+    one entry however many arrive; the latest distinct row of an order is chosen
+    when the table is read.
     """
     purchases = read_stream(spark, raw_dir, "purchases")
     parsed = purchases.select(
         "order_id", "customer_id", "order_status",
         *[parse_time(c).alias(c) for c in MILESTONES], "_arrival",
     )
-    parts = [parsed.select(
+    return parsed.where(F.col("order_id").isNotNull()).groupBy(*ORDER_COLUMNS).agg(
+        F.min("_arrival").alias("_arrival")
+    )
+
+
+def order_extras_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keyed streaming aggregate per order: exact payment total and the latest review.
+
+    Payment rows are de-duplicated first (state keyed by the whole row), so copies
+    count once; the total, the number of distinct payment rows and the latest review
+    by (creation date, NULL latest; review id) are kept per order.
+    """
+    pay = read_stream(spark, raw_dir, "order_payments").drop("_arrival")
+    pay = pay.dropDuplicates(RAW_SCHEMAS["order_payments"].names)
+    rev = read_stream(spark, raw_dir, "order_reviews")
+    events = pay.select(
+        "order_id",
+        F.col("payment_value").cast(MONEY).alias("_pay"),
+        F.lit(1).alias("_pay_row"),
+        F.lit(None).cast(_review_type()).alias("_review"),
+    ).unionByName(rev.select(
         "order_id",
-        F.struct(F.col("_arrival"), F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("row")).alias(
-            "_order"
-        ),
         F.lit(None).cast(MONEY).alias("_pay"),
         F.lit(None).cast("int").alias("_pay_row"),
-        F.lit(None).cast(_review_type()).alias("_review"),
-    )]
-    if with_payments:
-        pay = read_stream(spark, raw_dir, "order_payments")
-        pay_cols = RAW_SCHEMAS["order_payments"].names
-        pay = pay.dropDuplicates(pay_cols)
-        parts.append(pay.select(
-            "order_id",
-            F.lit(None).cast(parts[0].schema["_order"].dataType).alias("_order"),
-            F.col("payment_value").cast(MONEY).alias("_pay"),
-            F.lit(1).alias("_pay_row"),
-            F.lit(None).cast(_review_type()).alias("_review"),
-        ))
-    if with_reviews:
-        rev = read_stream(spark, raw_dir, "order_reviews")
-        parts.append(rev.select(
-            "order_id",
-            F.lit(None).cast(parts[0].schema["_order"].dataType).alias("_order"),
-            F.lit(None).cast(MONEY).alias("_pay"),
-            F.lit(None).cast("int").alias("_pay_row"),
-            _review_key().alias("_review"),
-        ))
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
+        _review_key().alias("_review"),
+    ))
     return events.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.collect_list("_order").alias("_order"),
         F.sum("_pay").alias("_pay"),
         F.count("_pay_row").alias("_pay_rows"),
         F.max("_review").alias("_review"),
@@ -170,31 +162,29 @@ def _review_type() -> str:
     return "struct<undated:boolean,date:string,id:string,score:int,message:string>"
 
 
-ORDER_STATE_SCHEMA = (
-    "order_id string, _order array<struct<_arrival:struct<t:timestamp,f:string,r:bigint>,"
-    "row:struct<order_id:string,customer_id:string,order_status:string,"
-    "order_purchase_timestamp:timestamp_ntz,order_approved_at:timestamp_ntz,"
-    "order_delivered_carrier_date:timestamp_ntz,order_delivered_customer_date:timestamp_ntz,"
-    "order_estimated_delivery_date:timestamp_ntz>>>, _pay decimal(30,2), _pay_rows bigint, "
-    f"_review {_review_type()}"
-)
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def latest_distinct_row(rows: Column) -> Column:
-    """From (arrival, row) pairs: the distinct row whose first arrival is latest.
+def latest_orders(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Per order, the distinct export row whose first arrival is latest."""
+    row = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
+    if not _exists(spark, log_dir):
+        return spark.createDataFrame([], FACT_ORDERS).select(*ORDER_COLUMNS)
+    rows = spark.read.parquet(log_dir).groupBy(*ORDER_COLUMNS).agg(F.min("_arrival").alias("_arrival"))
+    latest = rows.groupBy("order_id").agg(F.max_by(row, F.col("_arrival")).alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS])
 
-    Sorting by arrival and keeping the first copy of each row (``array_distinct``
-    keeps first occurrences in order) lists distinct rows by first arrival.
-    """
-    in_order = F.transform(F.array_sort(rows), lambda x: x["row"])
-    return F.element_at(F.array_distinct(in_order), -1)
+
+EXTRAS_SCHEMA = f"order_id string, _pay decimal(30,2), _pay_rows bigint, _review {_review_type()}"
 
 
-def facts_from_state(state: DataFrame) -> DataFrame:
-    """Fact rows of orders that have an export row."""
-    latest = state.where(F.size("_order") > 0).withColumn("_row", latest_distinct_row(F.col("_order")))
-    return latest.select(
-        *[F.col(f"_row.{c}").alias(c) for c in ORDER_COLUMNS],
+def facts(orders: DataFrame, extras: DataFrame) -> DataFrame:
+    """Fact rows: order columns with the payment total and the latest review."""
+    return orders.join(extras, "order_id", "left").select(
+        *ORDER_COLUMNS,
         F.when(F.col("_pay_rows") > 0, F.coalesce(F.col("_pay"), F.lit(0).cast(MONEY)))
         .cast("double").alias("payment_value"),
         F.col("_review.score").alias("review_score"),
@@ -203,20 +193,21 @@ def facts_from_state(state: DataFrame) -> DataFrame:
 
 
 def streaming_fact_orders(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Run the order-state stream to the end of its input and return the fact table."""
-    log = os.path.join(out_dir, "order_state_log")
-    run_to_log(order_state_stream(spark, raw_dir), log, os.path.join(out_dir, "_checkpoint"))
-    return facts_from_state(latest_by_key(spark, log, "order_id", ORDER_STATE_SCHEMA))
+    """Run the order streams to the end of their input and return the fact table."""
+    rows_log = os.path.join(out_dir, "order_rows_log")
+    extras_log = os.path.join(out_dir, "order_extras_log")
+    run_to_log(order_rows_stream(spark, raw_dir), rows_log, os.path.join(out_dir, "_checkpoint_rows"))
+    run_to_log(order_extras_stream(spark, raw_dir), extras_log,
+               os.path.join(out_dir, "_checkpoint_extras"))
+    extras = latest_by_key(spark, extras_log, "order_id", EXTRAS_SCHEMA)
+    return facts(latest_orders(spark, rows_log), extras)
 
 
 def streaming_daily_orders(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Orders, delivered and canceled per purchase date, from the order stream alone."""
-    log = os.path.join(out_dir, "order_state_log")
-    run_to_log(
-        order_state_stream(spark, raw_dir, with_payments=False, with_reviews=False),
-        log, os.path.join(out_dir, "_checkpoint"),
-    )
-    orders = facts_from_state(latest_by_key(spark, log, "order_id", ORDER_STATE_SCHEMA))
+    rows_log = os.path.join(out_dir, "order_rows_log")
+    run_to_log(order_rows_stream(spark, raw_dir), rows_log, os.path.join(out_dir, "_checkpoint_rows"))
+    orders = latest_orders(spark, rows_log)
     return (
         orders.where(F.col("order_purchase_timestamp").isNotNull())
         .groupBy(F.col("order_purchase_timestamp").cast("date").alias("purchase_date"))
