@@ -225,36 +225,65 @@ def monthly_active_persons(
     )
 
 
+def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``group``, the mean of the two middle values if even.
+
+    Rows are first counted per distinct (group, value), a partial aggregate, so the
+    work after the shuffle is bounded by the number of distinct values, not rows.
+    Running counts over the values in order (a window per group, which sorts and
+    spills rather than holding a map in memory) locate the middle rank(s).
+    """
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(group).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy(group)
+    ranked = counts.select(
+        group, value, "_c",
+        F.sum("_c").over(upto).alias("_hi"),
+        F.sum("_c").over(whole).alias("_n"),
+    ).withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+    low_rank = F.floor((F.col("_n") + 1) / 2)
+    high_rank = F.floor(F.col("_n") / 2) + 1
+
+    def at(rank):
+        return F.min(F.when((F.col("_lo") <= rank) & (rank <= F.col("_hi")), F.col(value)))
+
+    return ranked.groupBy(group).agg(
+        ((at(low_rank) + at(high_rank)) / F.lit(2.0)).alias("median")
+    )
+
+
 def time_to_convert(fact: DataFrame) -> DataFrame:
     """Count, mean and median hours between adjacent milestones where both exist.
 
-    The three transitions are unpivoted into rows and aggregated in one pass. The
-    median is Spark's exact percentile, whose state is a count per distinct value;
-    values are whole seconds, so that state is bounded by the range of durations.
+    The three transitions are unpivoted into rows and aggregated in one pass; the
+    median is exact, computed on whole seconds by ``exact_median``.
     """
     spans = F.array(*[
         F.struct(
             F.lit(no).alias("transition_no"),
-            F.lit(name).alias("transition"),
-            (elapsed_seconds(a, b) / F.lit(3600.0)).alias("hours"),
+            elapsed_seconds(a, b).alias("seconds"),
         )
-        for no, name, a, b in TRANSITIONS
+        for no, _, a, b in TRANSITIONS
     ])
-    rows = fact.select(F.explode(spans).alias("t")).select("t.*").where(F.col("hours").isNotNull())
+    rows = fact.select(F.explode(spans).alias("t")).select("t.*").where(
+        F.col("seconds").isNotNull()
+    )
     labels = fact.sparkSession.createDataFrame(
         [(no, name) for no, name, _, _ in TRANSITIONS], "transition_no int, transition string"
     )
     stats = rows.groupBy("transition_no").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.avg("hours").alias("mean_hours"),
-        F.median("hours").alias("median_hours"),
+        F.avg(F.col("seconds") / F.lit(3600.0)).alias("mean_hours"),
     )
-    return labels.join(stats, "transition_no", "left").select(
+    medians = exact_median(rows, "transition_no", "seconds")
+    return labels.join(stats, "transition_no", "left").join(medians, "transition_no", "left").select(
         "transition_no",
         "transition",
         F.coalesce(F.col("n_orders"), F.lit(0)).cast("long").alias("n_orders"),
         F.col("mean_hours").cast("double"),
-        F.col("median_hours").cast("double"),
+        (F.col("median") / F.lit(3600.0)).cast("double").alias("median_hours"),
     )
 
 

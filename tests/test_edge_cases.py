@@ -210,3 +210,10 @@ def test_missing_marketing_input_gives_empty_table(spark):
     leads = spark.createDataFrame([("m1", "2021-01-01", "lp", "organic")], RAW_SCHEMAS["marketing_leads"])
     out, _ = wh.fact_marketing_funnel(leads, None, spark=spark)
     assert out.count() == 0 and out.columns == wh.FACT_MARKETING_FUNNEL.names
+
+
+def test_exact_median_odd_even_and_skewed(spark):
+    rows = [("a", v) for v in (5, 1, 3)] + [("b", v) for v in (4, 1, 3, 2)] + [("c", 7)] * 1000 + [("c", 9)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: r["median"] for r in fn.exact_median(df, "g", "v").collect()}
+    assert got == {"a": 3.0, "b": 2.5, "c": 7.0}
