@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators import catalog as ct
 from orderlens.operators import classifier as clf
 from orderlens.operators import funnel as fn
 from orderlens.operators import leads as ld
@@ -157,6 +158,17 @@ def dim_date(spark, raw_dir):
     return wh.dim_date(spark, bounds=bounds)
 
 
+def category_review_scores(spark, raw_dir):
+    s = Sources(spark, raw_dir)
+    products = wh.dim_product(s.clean("products"), s.clean("category_names"))[0]
+    return ct.category_review_scores(s.fact, s.clean("order_lines"), products)
+
+
+def seller_delivery_scores(spark, raw_dir):
+    s = Sources(spark, raw_dir)
+    return ct.seller_delivery_scores(s.fact, s.clean("order_lines"))
+
+
 # --- funnel ------------------------------------------------------------------
 
 def funnel_stage_counts(spark, raw_dir):
@@ -306,6 +318,15 @@ def person_rfm_segments(spark, raw_dir):
     )[0]
 
 
+def segment_repeat_rates(spark, raw_dir):
+    s = Sources(spark, raw_dir)
+    segments = sg.rfm_segments(
+        sg.rfm_scaled(s.person_rfm), "customer_unique_id", SEGMENT_COUNT, SEGMENT_SEED,
+        SEGMENT_STARTS,
+    )[0]
+    return rp.repeat_by_segment(s.first_orders, segments)
+
+
 def segment_profiles(spark, raw_dir):
     return sg.segment_profiles(Sources(spark, raw_dir).segments)
 

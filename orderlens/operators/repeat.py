@@ -117,6 +117,16 @@ def repeat_by_phrase(persons: DataFrame, written: DataFrame, phrase: str) -> Dat
     return repeat_rates(rows, driver)
 
 
+def repeat_by_segment(persons: DataFrame, segments: DataFrame) -> DataFrame:
+    """90-day repeat rate per person segment (persons without a segment are left out).
+
+    ``segments`` has ``customer_unique_id`` and ``segment``; one row per segment with
+    persons, repeaters, rate and the rate against all other segmented persons.
+    """
+    rows = persons.join(segments.select("customer_unique_id", "segment"), "customer_unique_id")
+    return repeat_rates(rows, F.col("segment")).withColumnRenamed("driver", "segment")
+
+
 # ---------------------------------------------------------------------------
 # The same results as plain SQL over the raw tables, for checking with DuckDB.
 

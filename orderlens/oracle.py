@@ -7,7 +7,7 @@ The statements live beside their operators; this module only lists them.
 
 from __future__ import annotations
 
-from orderlens.operators import funnel, leads, repeat, segments, sentiment, warehouse
+from orderlens.operators import catalog, funnel, leads, repeat, segments, sentiment, warehouse
 
 
 def queries() -> dict[str, str]:
@@ -47,4 +47,6 @@ def queries() -> dict[str, str]:
         "repeat_purchase_by_review_sentiment": repeat.REPEAT_PURCHASE_BY_REVIEW_SENTIMENT_SQL,
         "repeat_purchase_by_complaint_phrase": repeat.REPEAT_PURCHASE_BY_COMPLAINT_PHRASE_SQL,
         "funnel_report": funnel.FUNNEL_DROP_OFF_SQL,
+        "category_review_scores": catalog.CATEGORY_REVIEW_SCORES_SQL,
+        "seller_delivery_scores": catalog.SELLER_DELIVERY_SCORES_SQL,
     }

@@ -76,3 +76,22 @@ def has_marker(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def register_warehouse_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the warehouse tables of ``root`` to SQL as temporary views.
+
+    Registers ``dim_customer``, ``dim_product``, ``dim_seller``, ``fact_orders`` and
+    ``fact_marketing_funnel`` (each bound to its declared schema) and the per-order
+    funnel view ``v_order_funnel_stages``. Returns the names registered.
+    """
+    from orderlens.operators.warehouse import order_funnel_stages
+    from orderlens.sources.schemas import WAREHOUSE_SCHEMAS
+
+    names = []
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        read_table(spark, root, name, schema).createOrReplaceTempView(name)
+        names.append(name)
+    order_funnel_stages(spark.table("fact_orders")).createOrReplaceTempView("v_order_funnel_stages")
+    names.append("v_order_funnel_stages")
+    return names

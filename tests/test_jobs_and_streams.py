@@ -177,3 +177,13 @@ def test_lead_conversion_by_origin_keeps_null_origin(spark, odd_dir):
     funnel = E.fact_marketing_funnel(spark, odd_dir)
     got = ld.lead_conversion(funnel).toPandas()
     assert got.leads.sum() == funnel.count()
+
+
+def test_warehouse_views_answer_sql(spark, sf0001, out_dir):
+    from orderlens.sources.warehouse_io import register_warehouse_views
+
+    jobs.build_warehouse(spark, RawInputs(spark, sf0001), out_dir)
+    names = register_warehouse_views(spark, out_dir)
+    assert "v_order_funnel_stages" in names
+    n = spark.sql("SELECT count(*) FROM v_order_funnel_stages WHERE stage_5_reviewed = 1").first()[0]
+    assert n == E.fact_orders(spark, sf0001).where("review_score IS NOT NULL").count()

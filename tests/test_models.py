@@ -156,3 +156,11 @@ def test_batch_model_scorer_runs_a_callers_model(spark):
     assert set(out.loc[out.review_comment_message == "muito bom", "model_sentiment"]) == {"positive"}
     assert set(out.loc[out.review_comment_message == "ruim", "model_stars"]) == {1}
     assert (out.model_confidence == 0.9).all()
+
+
+def test_segment_repeat_rates_cover_segmented_persons(spark, sf001):
+    out = E.segment_repeat_rates(spark, sf001).toPandas()
+    persons = E.Sources(spark, sf001).first_orders.count()
+    assert out.persons.sum() == persons
+    assert set(out.segment) <= {0, 1, 2, 3}
+    assert ((out.repeaters <= out.persons) & (out.repeat_rate == out.repeaters / out.persons)).all()
