@@ -29,15 +29,33 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+MISSING_TOKENS_SQL = "(" + ", ".join(_quote(t) for t in MISSING_TOKENS) + ")"
+
+
+def null_missing_sql(name: str) -> str:
+    """SQL text of ``null_missing`` for column ``name``."""
+    c = f"`{name}`"
+    return f"CASE WHEN {c} IN {MISSING_TOKENS_SQL} THEN CAST(NULL AS STRING) ELSE {c} END"
+
+
 def null_missing(c: str | Column) -> Column:
     """NULL for a whole-value missing token, the text itself otherwise."""
-    c = col(c)
+    if isinstance(c, str):
+        return F.expr(null_missing_sql(c))
     return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def parse_time(c: str | Column) -> Column:
     """`YYYY-MM-DD HH:MM:SS` naming a real calendar time, as ``timestamp_ntz``; else NULL."""
-    c = col(c)
+    if isinstance(c, str):
+        n = f"`{c}`"
+        return F.expr(
+            f"CASE WHEN {n} RLIKE {_quote(TIME_PATTERN)} THEN try_cast({n} AS TIMESTAMP_NTZ) END"
+        )
     return F.when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from orderlens.functions.expressions import null_missing
+from orderlens.functions.expressions import null_missing_sql
 from orderlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -38,18 +38,19 @@ CSV_READ_OPTIONS = {
 
 
 def _cast_by_name(df: DataFrame, schema: T.StructType, from_text: bool) -> DataFrame:
-    cols = []
+    exprs = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
+        c = f"`{f.name}`"
+        t = f.dataType.simpleString()
         if from_text and isinstance(f.dataType, T.IntegerType):
             # '2.0' is a valid integer in an export but not a valid Spark int cast.
-            c = F.rint(c.try_cast("double")).cast("int")
+            e = f"CAST(rint(try_cast({c} AS DOUBLE)) AS INT)"
         elif from_text and not isinstance(f.dataType, T.StringType):
-            c = c.try_cast(f.dataType)
+            e = f"try_cast({c} AS {t})"
         else:
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+            e = f"CAST({c} AS {t})"
+        exprs.append(f"{e} AS `{f.name}`")
+    return df.selectExpr(*exprs)
 
 
 def read_table(
@@ -117,11 +118,11 @@ class RawInputs:
 
 
 def null_missing_tokens(df: DataFrame) -> DataFrame:
-    """Apply the missing-token rule to every text column."""
-    cols = []
+    """Apply the missing-token rule to every text column (one projection)."""
+    exprs = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            c = null_missing(c)
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+            exprs.append(f"{null_missing_sql(f.name)} AS `{f.name}`")
+        else:
+            exprs.append(f"`{f.name}`")
+    return df.selectExpr(*exprs)
