@@ -187,3 +187,11 @@ def test_warehouse_views_answer_sql(spark, sf0001, out_dir):
     assert "v_order_funnel_stages" in names
     n = spark.sql("SELECT count(*) FROM v_order_funnel_stages WHERE stage_5_reviewed = 1").first()[0]
     assert n == E.fact_orders(spark, sf0001).where("review_score IS NOT NULL").count()
+
+
+def test_review_scoring_rerun_appends_nothing(spark, sf0001, out_dir):
+    lexicon = RawInputs(spark, sf0001).table("sentiment_lexicon")
+    first = so.streaming_review_scoring(spark, sf0001, lexicon, out_dir).count()
+    again = so.streaming_review_scoring(spark, sf0001, lexicon, out_dir)
+    assert again.count() == first
+    assert again.select("review_id", "order_id").distinct().count() == first

@@ -164,3 +164,13 @@ def test_segment_repeat_rates_cover_segmented_persons(spark, sf001):
     assert out.persons.sum() == persons
     assert set(out.segment) <= {0, 1, 2, 3}
     assert ((out.repeaters <= out.persons) & (out.repeat_rate == out.repeaters / out.persons)).all()
+
+
+def test_top_themes_follow_the_summary(spark, sf001):
+    s = E.Sources(spark, sf001)
+    summary = tp.topic_summary(s.topics, s.written).toPandas()
+    top = tp.top_complaint_themes(tp.topic_summary(s.topics, s.written)).toPandas()
+    want = summary[summary.topic != -1].sort_values(["n_reviews", "topic"], ascending=[False, True]).head(10)
+    assert top["rank"].tolist() == list(range(1, len(want) + 1))
+    assert top.topic.tolist() == want.topic.tolist()
+    assert top.name.tolist() == want.name.tolist()
