@@ -151,11 +151,7 @@ def untranslated_categories(spark, raw_dir):
 
 def dim_date(spark, raw_dir):
     s = Sources(spark, raw_dir)
-    from orderlens.functions.expressions import parse_time
-
-    ts = parse_time("order_purchase_timestamp").cast("date")
-    bounds = s.clean("purchases").agg(F.min(ts).alias("start"), F.max(ts).alias("end"))
-    return wh.dim_date(spark, bounds=bounds)
+    return wh.dim_date(wh.purchase_date_bounds(s.clean("purchases")))
 
 
 def category_review_scores(spark, raw_dir):

@@ -35,7 +35,7 @@ TRANSITIONS = (
 )
 
 
-def stage_counts(prefix_cols: tuple[Column, ...] = ()) -> list[Column]:
+def stage_counts() -> list[Column]:
     out = []
     for name, column in STAGES:
         c = F.count(F.lit(1)) if column is None else F.count(column)

@@ -11,7 +11,7 @@ holds a large share of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import MONEY, money_sum, parse_date, parse_time
@@ -317,11 +317,22 @@ def untranslated_categories(
     )
 
 
-def dim_date(spark, start_col: Column | None = None, end_col: Column | None = None,
-             bounds: DataFrame | None = None) -> DataFrame:
+def purchase_date_bounds(purchases: DataFrame) -> DataFrame:
+    """One row: the earliest and latest calendar dates of parsed purchase times."""
+    ts = parse_time("order_purchase_timestamp").cast("date")
+    return purchases.agg(F.min(ts).alias("start"), F.max(ts).alias("end"))
+
+
+def date_bounds(spark, start, end) -> DataFrame:
+    """One row with the given ``start`` and ``end`` dates."""
+    return spark.createDataFrame([(start, end)], "start date, end date")
+
+
+def dim_date(bounds: DataFrame) -> DataFrame:
     """One row per calendar day from ``bounds.start`` to ``bounds.end``, both included.
 
-    ``bounds`` is a one-row ``DataFrame`` with date columns ``start`` and ``end``.
+    ``bounds`` is a one-row ``DataFrame`` with date columns ``start`` and ``end``
+    (``purchase_date_bounds`` or ``date_bounds``); weekday names are English.
     """
     days = bounds.select(
         F.explode(F.sequence(F.col("start"), F.col("end"), F.expr("INTERVAL 1 DAY"))).alias(
