@@ -47,9 +47,11 @@ def negative_review_topics(
     neg = negative_reviews(scored).select(
         "order_id", tokens("review_comment_message").alias("tokens")
     )
+    # The negative reviews are cut from their lineage once; the size gate and every
+    # model fit below then read that copy instead of recomputing the scoring plan.
+    neg = materialize(neg)
     if neg.limit(min_reviews).count() < min_reviews:
         return spark.createDataFrame([], TOPIC_SCHEMA)
-    neg = materialize(neg)
     try:
         with_tokens = neg.where(F.size("tokens") > 0)
         empty = neg.where(F.size("tokens") == 0).select("order_id", F.lit(-1).alias("topic"))
