@@ -165,6 +165,11 @@ def seller_delivery_scores(spark, raw_dir):
     return ct.seller_delivery_scores(s.fact, s.clean("order_lines"))
 
 
+def state_delivery_scores(spark, raw_dir):
+    s = Sources(spark, raw_dir)
+    return ct.state_delivery_scores(s.fact, s.customers)
+
+
 # --- funnel ------------------------------------------------------------------
 
 def funnel_stage_counts(spark, raw_dir):

@@ -1,4 +1,4 @@
-"""Reviews and delivery by product category and by seller, through the order lines.
+"""Reviews and delivery by product category, by seller and by customer state.
 
 An order can hold several lines of one product or of one seller, so lines are first
 reduced to distinct (order, product) or (order, seller) pairs by a partial
@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import calendar_days
-from orderlens.operators.warehouse import DIM_PRODUCT_SQL, FACT_ORDERS_SQL, sql_clean
+from orderlens.operators.warehouse import (
+    DIM_CUSTOMER_SQL,
+    DIM_PRODUCT_SQL,
+    FACT_ORDERS_SQL,
+    sql_clean,
+)
 
 
 def _order_measures(fact: DataFrame) -> DataFrame:
@@ -60,6 +65,17 @@ def seller_delivery_scores(fact: DataFrame, order_lines: DataFrame) -> DataFrame
     return _report(rows, F.col("seller_id"), "seller_id")
 
 
+def state_delivery_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state (from ``dim_customer``): orders, reviews and late deliveries.
+
+    Orders whose customer has no ``dim_customer`` row are left out.
+    """
+    rows = fact.select("order_id", "customer_id").join(
+        customers.select("customer_id", "customer_state"), "customer_id"
+    ).join(_order_measures(fact), "order_id")
+    return _report(rows, F.col("customer_state"), "customer_state")
+
+
 # ---------------------------------------------------------------------------
 # The same results as plain SQL over the raw tables, for checking with DuckDB.
 
@@ -93,3 +109,10 @@ s AS (SELECT DISTINCT {sql_clean('order_id')} AS order_id, {sql_clean('seller_id
 SELECT s.seller_id, {_REPORT_SQL}
 FROM s JOIN m USING (order_id) GROUP BY 1
 """
+
+STATE_DELIVERY_SCORES_SQL = f"""
+WITH fact_orders AS ({FACT_ORDERS_SQL}), d AS ({DIM_CUSTOMER_SQL}), {_MEASURES_SQL}
+SELECT d.customer_state, {_REPORT_SQL}
+FROM (SELECT order_id, customer_id FROM fact_orders) f JOIN d USING (customer_id)
+  JOIN m USING (order_id) GROUP BY 1
+"""

@@ -49,4 +49,5 @@ def queries() -> dict[str, str]:
         "funnel_report": funnel.FUNNEL_DROP_OFF_SQL,
         "category_review_scores": catalog.CATEGORY_REVIEW_SCORES_SQL,
         "seller_delivery_scores": catalog.SELLER_DELIVERY_SCORES_SQL,
+        "state_delivery_scores": catalog.STATE_DELIVERY_SCORES_SQL,
     }
