@@ -98,39 +98,48 @@ class Sources:
 # --- warehouse ---------------------------------------------------------------
 
 def fact_orders(spark, raw_dir):
+    """Order facts: one row per order, parsed milestones, payment total, latest review."""
     return Sources(spark, raw_dir).fact
 
 
 def dim_customer(spark, raw_dir):
+    """Customer dimension: one row per per-order customer id with its person id, city and state."""
     return Sources(spark, raw_dir).customers
 
 
 def dim_product(spark, raw_dir):
+    """Product dimension with the English category name looked up exactly."""
     s = Sources(spark, raw_dir)
     return wh.dim_product(s.clean("products"), s.clean("category_names"))[0]
 
 
 def dim_seller(spark, raw_dir):
+    """Seller dimension: one row per seller with city and state."""
     return wh.dim_seller(Sources(spark, raw_dir).clean("sellers"))[0]
 
 
 def fact_marketing_funnel(spark, raw_dir):
+    """Every marketing-qualified lead with its closed deal, if any."""
     return Sources(spark, raw_dir).marketing
 
 
 def order_funnel_stages(spark, raw_dir):
+    """Per-order funnel view: four milestone times, a reviewed flag and the review."""
     return wh.order_funnel_stages(Sources(spark, raw_dir).fact)
 
 
 def order_payment_totals(spark, raw_dir):
+    """Total paid per order, keeping no payment rows apart from only missing values."""
     return wh.order_payment_totals(Sources(spark, raw_dir).clean("order_payments"))
 
 
 def latest_review_per_order(spark, raw_dir):
+    """The whole latest review row of each order; a missing date counts as latest."""
     return wh.latest_review_per_order(Sources(spark, raw_dir).clean("order_reviews"))
 
 
 def key_violations(spark, raw_dir):
+    """Primary-key and foreign-key breaches the warehouse tables would contain."""
     s = Sources(spark, raw_dir)
     leads = s.raw.optional("marketing_leads")
     from orderlens.sources.raw import null_missing_tokens
@@ -143,6 +152,7 @@ def key_violations(spark, raw_dir):
 
 
 def untranslated_categories(spark, raw_dir):
+    """Product categories without an English name, with the products and order lines they cover."""
     s = Sources(spark, raw_dir)
     return wh.untranslated_categories(
         s.clean("products"), s.clean("category_names"), s.clean("order_lines")
@@ -150,22 +160,26 @@ def untranslated_categories(spark, raw_dir):
 
 
 def dim_date(spark, raw_dir):
+    """Calendar dimension over the purchases' date span."""
     s = Sources(spark, raw_dir)
     return wh.dim_date(wh.purchase_date_bounds(s.clean("purchases")))
 
 
 def category_review_scores(spark, raw_dir):
+    """Orders, review scores and late deliveries per English product category."""
     s = Sources(spark, raw_dir)
     products = wh.dim_product(s.clean("products"), s.clean("category_names"))[0]
     return ct.category_review_scores(s.fact, s.clean("order_lines"), products)
 
 
 def seller_delivery_scores(spark, raw_dir):
+    """Orders, review scores and late deliveries per seller."""
     s = Sources(spark, raw_dir)
     return ct.seller_delivery_scores(s.fact, s.clean("order_lines"))
 
 
 def state_delivery_scores(spark, raw_dir):
+    """Orders, review scores and late deliveries per customer state."""
     s = Sources(spark, raw_dir)
     return ct.state_delivery_scores(s.fact, s.customers)
 
@@ -173,56 +187,69 @@ def state_delivery_scores(spark, raw_dir):
 # --- funnel ------------------------------------------------------------------
 
 def funnel_stage_counts(spark, raw_dir):
+    """How many orders reached each funnel stage, each counted on its own."""
     return fn.funnel_stage_counts(Sources(spark, raw_dir).fact)
 
 
 def funnel_drop_off(spark, raw_dir):
+    """The five stages in order with the percentage lost against the previous one."""
     return fn.funnel_drop_off(fn.funnel_stage_counts(Sources(spark, raw_dir).fact))
 
 
 def monthly_funnel_stage_counts(spark, raw_dir):
+    """Funnel stage counts per purchase month."""
     return fn.monthly_funnel_stage_counts(Sources(spark, raw_dir).fact)
 
 
 def funnel_by_order_status(spark, raw_dir):
+    """Funnel stage counts per order status."""
     return fn.funnel_by_order_status(Sources(spark, raw_dir).fact)
 
 
 def delivery_days_by_review_score(spark, raw_dir):
+    """Mean delivery days (midnights crossed, 0 to 60) per review score."""
     return fn.delivery_days_by_review_score(Sources(spark, raw_dir).fact)
 
 
 def delivery_vs_estimate_by_review_score(spark, raw_dir):
+    """Share of orders delivered after their estimate, per review score."""
     return fn.delivery_vs_estimate_by_review_score(Sources(spark, raw_dir).fact)
 
 
 def approx_delivery_days_quantiles(spark, raw_dir):
+    """Approximate delivery-day quartiles and 90th percentile per review score."""
     return fn.delivery_days_quantiles(Sources(spark, raw_dir).fact)
 
 
 def time_to_convert(spark, raw_dir):
+    """Count, mean and exact median hours between adjacent milestones."""
     return fn.time_to_convert(Sources(spark, raw_dir).fact)
 
 
 def cohort_retention(spark, raw_dir):
+    """Active customers per first-purchase month and month offset, by per-order customer id."""
     return fn.cohort_retention(Sources(spark, raw_dir).fact)
 
 
 def cohort_retention_by_person(spark, raw_dir):
+    """The cohort table keyed by the person, so repeat purchases show."""
     s = Sources(spark, raw_dir)
     return fn.cohort_retention(s.fact, "customer_unique_id", s.customers)
 
 
 def approx_cohort_retention_by_person(spark, raw_dir):
+    """The person cohort table with approximate distinct counts."""
     s = Sources(spark, raw_dir)
     return fn.cohort_retention(s.fact, "customer_unique_id", s.customers, approximate=True)
 
 
 def cohort_retention_rates(spark, raw_dir):
+    """Person cohorts as retention rates over each cohort's size."""
     return fn.cohort_retention_rates(cohort_retention_by_person(spark, raw_dir))
 
 
 def approx_monthly_active_persons(spark, raw_dir):
+    """Orders and approximate distinct persons per purchase month."""
     s = Sources(spark, raw_dir)
     return fn.monthly_active_persons(s.fact, s.customers)
 
@@ -230,32 +257,39 @@ def approx_monthly_active_persons(spark, raw_dir):
 # --- leads -------------------------------------------------------------------
 
 def lead_conversion(spark, raw_dir):
+    """Leads, wins, win rate and mean days to win per traffic origin."""
     return ld.lead_conversion(Sources(spark, raw_dir).marketing)
 
 
 def lead_conversion_by_month(spark, raw_dir):
+    """Leads, wins, win rate and median days to win per month of first contact."""
     return ld.lead_conversion_by_month(Sources(spark, raw_dir).marketing)
 
 
 # --- review text ---------------------------------------------------------------
 
 def written_reviews(spark, raw_dir):
+    """Reviews with text, labelled by their star rating."""
     return Sources(spark, raw_dir).written
 
 
 def lexicon_sentiment(spark, raw_dir):
+    """Written reviews scored by the sentiment lexicon."""
     return Sources(spark, raw_dir).scored
 
 
 def sentiment_agreement(spark, raw_dir):
+    """Share of lexicon-scored reviews whose model label equals the rating label."""
     return st.sentiment_agreement(Sources(spark, raw_dir).scored)
 
 
 def sentiment_distribution(spark, raw_dir):
+    """How lexicon-scored reviews split over negative, neutral and positive."""
     return st.sentiment_distribution(Sources(spark, raw_dir).scored)
 
 
 def monthly_review_sentiment(spark, raw_dir):
+    """Written reviews, mean score and negative shares per purchase month."""
     s = Sources(spark, raw_dir)
     return st.monthly_review_sentiment(s.scored, s.fact)
 
@@ -272,23 +306,28 @@ def reviews_with_sentiment(spark, raw_dir):
 
 
 def review_star_classifier(spark, raw_dir):
+    """Stars learnt from review text on the ratings, predicted for held-out reviews."""
     return clf.review_star_classifier(Sources(spark, raw_dir).written)
 
 
 def approx_complaint_terms(spark, raw_dir):
+    """Frequent terms of negative reviews with approximate counts, in one pass."""
     return tp.frequent_terms(tp.negative_reviews(Sources(spark, raw_dir).scored))
 
 
 def negative_review_topics(spark, raw_dir):
+    """Complaint topic of each negative review (k = 6, seeded)."""
     return Sources(spark, raw_dir).topics
 
 
 def topic_summary(spark, raw_dir):
+    """Size, name, top terms and sample texts of each complaint topic."""
     s = Sources(spark, raw_dir)
     return tp.topic_summary(s.topics, s.written)
 
 
 def top_complaint_themes(spark, raw_dir):
+    """The ten largest complaint topics, outliers left out."""
     s = Sources(spark, raw_dir)
     return tp.top_complaint_themes(tp.topic_summary(s.topics, s.written))
 
@@ -296,22 +335,27 @@ def top_complaint_themes(spark, raw_dir):
 # --- segments ------------------------------------------------------------------
 
 def customer_rfm(spark, raw_dir):
+    """Recency, frequency and spend per customer id against the latest purchase."""
     return Sources(spark, raw_dir).rfm
 
 
 def customer_rfm_by_person(spark, raw_dir):
+    """Recency, frequency and spend per person."""
     return Sources(spark, raw_dir).person_rfm
 
 
 def rfm_scaled(spark, raw_dir):
+    """The customer features as z-scores with the population deviation."""
     return sg.rfm_scaled(Sources(spark, raw_dir).rfm)
 
 
 def customer_rfm_segments(spark, raw_dir):
+    """K-means segments of customers (k 4, seed 42, best of 10 starts)."""
     return Sources(spark, raw_dir).segments
 
 
 def person_rfm_segments(spark, raw_dir):
+    """K-means segments of persons, where repeat buying shows."""
     s = Sources(spark, raw_dir)
     return sg.rfm_segments(
         sg.rfm_scaled(s.person_rfm), "customer_unique_id", SEGMENT_COUNT, SEGMENT_SEED,
@@ -320,6 +364,7 @@ def person_rfm_segments(spark, raw_dir):
 
 
 def segment_repeat_rates(spark, raw_dir):
+    """90-day repeat rate per person segment."""
     s = Sources(spark, raw_dir)
     segments = sg.rfm_segments(
         sg.rfm_scaled(s.person_rfm), "customer_unique_id", SEGMENT_COUNT, SEGMENT_SEED,
@@ -329,15 +374,18 @@ def segment_repeat_rates(spark, raw_dir):
 
 
 def segment_profiles(spark, raw_dir):
+    """Mean recency, frequency and spend and the size of each customer segment."""
     return sg.segment_profiles(Sources(spark, raw_dir).segments)
 
 
 def segment_sentiment_crosstab(spark, raw_dir):
+    """Model sentiment shares of each segment's reviews."""
     s = Sources(spark, raw_dir)
     return sg.segment_sentiment_crosstab(s.scored, s.segments)
 
 
 def segment_complaint_topics(spark, raw_dir):
+    """Complaint-topic shares of each segment's negative reviews."""
     s = Sources(spark, raw_dir)
     return sg.segment_complaint_topics(s.topics, s.written, s.segments)
 
@@ -345,16 +393,19 @@ def segment_complaint_topics(spark, raw_dir):
 # --- repeat purchase -------------------------------------------------------------
 
 def repeat_purchase_by_review_sentiment(spark, raw_dir):
+    """90-day repeat rate split by the sentiment of the first order's review."""
     s = Sources(spark, raw_dir)
     return rp.repeat_by_review_sentiment(s.first_orders, s.scored)
 
 
 def repeat_purchase_by_late_delivery(spark, raw_dir):
+    """90-day repeat rate split by whether the first order arrived late."""
     s = Sources(spark, raw_dir)
     return rp.repeat_by_late_delivery(s.first_orders, s.fact)
 
 
 def repeat_purchase_by_complaint_phrase(spark, raw_dir, phrase: str = LATE_PHRASE):
+    """90-day repeat rate of persons whose first review mentions a late delivery."""
     s = Sources(spark, raw_dir)
     return rp.repeat_by_phrase(s.first_orders, s.written, phrase)
 
@@ -368,12 +419,15 @@ def _run_dir(spark, name):
 
 
 def build_warehouse(spark, raw_dir):
+    """Load every raw input, check keys and write the star schema; rows written per table."""
     from orderlens.plans import jobs
 
-    return jobs.build_warehouse(spark, RawInputs(spark, raw_dir), _run_dir(spark, "build_warehouse"))
+    out = _run_dir(spark, "build_warehouse")
+    return jobs.build_warehouse(spark, RawInputs(spark, raw_dir), out)
 
 
 def funnel_report(spark, raw_dir):
+    """Load the warehouse, then write the funnel results; returns the drop-off rows."""
     import os
 
     from orderlens.plans import jobs
@@ -384,6 +438,10 @@ def funnel_report(spark, raw_dir):
 
 
 def review_sentiment_report(spark, raw_dir):
+    """Load the warehouse, then score, measure agreement and find topics.
+
+    Returns the scored reviews.
+    """
     import os
 
     from orderlens.plans import jobs
@@ -396,6 +454,7 @@ def review_sentiment_report(spark, raw_dir):
 
 
 def customer_segmentation_report(spark, raw_dir):
+    """Load the warehouse, then segment customers and profile them; returns the profiles."""
     import os
 
     from orderlens.plans import jobs
@@ -412,18 +471,21 @@ def customer_segmentation_report(spark, raw_dir):
 
 
 def run_all_stages(spark, raw_dir):
+    """Run load, funnel, review and segmentation jobs in order, resuming a stopped run."""
     from orderlens.plans import jobs
 
     return jobs.run_all_stages(spark, RawInputs(spark, raw_dir), _run_dir(spark, "run_all_stages"))
 
 
 def warehouse_csv_export(spark, raw_dir):
+    """Export the order facts as CSV and read them back unchanged."""
     from orderlens.plans import jobs
 
     return jobs.warehouse_csv_export(Sources(spark, raw_dir).fact, _run_dir(spark, "csv_export"))
 
 
 def raw_input_validation(spark, raw_dir):
+    """Values and repeated rows that break the input rules, per table and column."""
     import os
 
     from orderlens.plans import jobs
@@ -433,6 +495,7 @@ def raw_input_validation(spark, raw_dir):
 
 
 def fact_orders_upsert(spark, raw_dir):
+    """Order facts maintained by merging the order feed in batches (one batch delivered twice)."""
     from orderlens.plans import upsert
 
     s = Sources(spark, raw_dir)
@@ -450,12 +513,14 @@ def fact_orders_upsert(spark, raw_dir):
 # --- streaming -------------------------------------------------------------------
 
 def streaming_fact_orders(spark, raw_dir):
+    """Order facts kept current from the order, payment and review streams."""
     from orderlens.streaming import orders
 
     return orders.streaming_fact_orders(spark, raw_dir, _run_dir(spark, "streaming_fact_orders"))
 
 
 def streaming_funnel_stage_counts(spark, raw_dir):
+    """Funnel stage counts over the streamed order facts."""
     from orderlens.streaming import orders
 
     facts = orders.streaming_fact_orders(
@@ -465,12 +530,14 @@ def streaming_funnel_stage_counts(spark, raw_dir):
 
 
 def streaming_daily_orders(spark, raw_dir):
+    """Orders, delivered and canceled per purchase day from the order stream."""
     from orderlens.streaming import orders
 
     return orders.streaming_daily_orders(spark, raw_dir, _run_dir(spark, "streaming_daily_orders"))
 
 
 def streaming_review_scoring(spark, raw_dir):
+    """Written reviews scored by the lexicon as they arrive."""
     from orderlens.streaming import orders
 
     lexicon = RawInputs(spark, raw_dir).table("sentiment_lexicon")
@@ -480,6 +547,7 @@ def streaming_review_scoring(spark, raw_dir):
 
 
 def streaming_lead_conversion(spark, raw_dir):
+    """Lead conversion by origin kept current from the lead and deal streams."""
     from orderlens.streaming import orders
 
     return orders.streaming_lead_conversion(
