@@ -195,3 +195,19 @@ def test_review_scoring_rerun_appends_nothing(spark, sf0001, out_dir):
     again = so.streaming_review_scoring(spark, sf0001, lexicon, out_dir)
     assert again.count() == first
     assert again.select("review_id", "order_id").distinct().count() == first
+
+
+def test_monthly_active_persons_within_bounds(spark, sf001):
+    s = E.Sources(spark, sf001)
+    got = {r["purchase_month"]: (r["orders"], r["persons_approx"])
+           for r in E.approx_monthly_active_persons(spark, sf001).collect()}
+    rows = s.fact.join(s.customers, "customer_id").where("order_purchase_timestamp IS NOT NULL") \
+        .select(F.trunc(F.col("order_purchase_timestamp").cast("date"), "month").alias("m"),
+                "customer_unique_id").toPandas()
+    exact = rows.groupby("m").agg(orders=("customer_unique_id", "size"),
+                                  persons=("customer_unique_id", "nunique"))
+    assert set(got) == set(exact.index)
+    for m, row in exact.iterrows():
+        orders, approx = got[m]
+        assert orders == row.orders
+        assert abs(approx - row.persons) <= (3 if row.persons < 100 else 0.03 * row.persons)
