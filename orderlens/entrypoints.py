@@ -520,13 +520,10 @@ def streaming_fact_orders(spark, raw_dir):
 
 
 def streaming_funnel_stage_counts(spark, raw_dir):
-    """Funnel stage counts over the streamed order facts."""
-    from orderlens.streaming import orders
+    """Live funnel stage counts kept by a stateful stream over the order exports."""
+    from orderlens.streaming import funnel as live
 
-    facts = orders.streaming_fact_orders(
-        spark, raw_dir, _run_dir(spark, "streaming_funnel_stage_counts")
-    )
-    return fn.funnel_stage_counts(facts)
+    return live.live_funnel_counts(spark, raw_dir, _run_dir(spark, "streaming_funnel_stage_counts"))
 
 
 def streaming_daily_orders(spark, raw_dir):

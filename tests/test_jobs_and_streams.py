@@ -57,14 +57,21 @@ def test_stream_resumes_after_stop(spark, sf001, out_dir):
                        os.path.join(src, f"{name}.parquet", "part-0.parquet"))
     half = full.num_rows // 2
     pq.write_table(full.slice(0, half), os.path.join(src, "purchases.parquet", "part-0.parquet"))
+    from orderlens.streaming import funnel as live
+
     state = os.path.join(out_dir, "state")
+    counts = os.path.join(out_dir, "counts")
     so.streaming_fact_orders(spark, src, state)
+    first_counts = live.live_funnel_counts(spark, src, counts).first()
     time.sleep(1.1)
     pq.write_table(full.slice(half), os.path.join(src, "purchases.parquet", "part-1.parquet"))
     resumed = so.streaming_fact_orders(spark, src, state)
     again = so.streaming_fact_orders(spark, src, state)
     single = so.streaming_fact_orders(spark, sf001, os.path.join(out_dir, "single"))
     assert rows(resumed) == rows(single) == rows(again)
+    resumed_counts = live.live_funnel_counts(spark, src, counts)
+    assert 0 < first_counts["purchased"] <= half
+    assert rows(resumed_counts) == rows(fn.funnel_stage_counts(single))
 
 
 def test_stream_lead_conversion_equals_batch(spark, odd_dir):
