@@ -184,6 +184,12 @@ def state_delivery_scores(spark, raw_dir):
     return ct.state_delivery_scores(s.fact, s.customers)
 
 
+def approval_by_payment_type(spark, raw_dir):
+    """Orders and hours from purchase to approval per payment type."""
+    s = Sources(spark, raw_dir)
+    return ct.approval_by_payment_type(s.fact, s.clean("order_payments"))
+
+
 # --- funnel ------------------------------------------------------------------
 
 def funnel_stage_counts(spark, raw_dir):

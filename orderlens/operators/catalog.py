@@ -1,4 +1,5 @@
-"""Reviews and delivery by product category, by seller and by customer state.
+"""Reviews and delivery by product category, seller and customer state; approval by
+payment type.
 
 An order can hold several lines of one product or of one seller, so lines are first
 reduced to distinct (order, product) or (order, seller) pairs by a partial
@@ -76,6 +77,39 @@ def state_delivery_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return _report(rows, F.col("customer_state"), "customer_state")
 
 
+def approval_by_payment_type(fact: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per payment type: orders paid with it, approved ones, and mean and exact median
+    hours from purchase to approval (negative gaps kept).
+
+    An order paying with several types counts once under each; (order, type) pairs are
+    made distinct by a partial aggregate before meeting the facts.
+    """
+    from orderlens.functions.expressions import elapsed_seconds
+    from orderlens.operators.funnel import exact_median
+
+    pairs = payments.where(F.col("payment_type").isNotNull()).select(
+        "order_id", "payment_type"
+    ).distinct()
+    rows = pairs.join(
+        fact.select(
+            "order_id",
+            elapsed_seconds("order_purchase_timestamp", "order_approved_at").alias("seconds"),
+        ),
+        "order_id",
+    )
+    stats = rows.groupBy("payment_type").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.count("seconds").cast("long").alias("approved_orders"),
+        F.avg(F.col("seconds") / F.lit(3600.0)).alias("mean_hours_to_approve"),
+    )
+    medians = exact_median(rows.where(F.col("seconds").isNotNull()), "payment_type", "seconds")
+    return stats.join(medians, "payment_type", "left").select(
+        "payment_type", "orders", "approved_orders",
+        F.col("mean_hours_to_approve").cast("double"),
+        (F.col("median") / F.lit(3600.0)).cast("double").alias("median_hours_to_approve"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results as plain SQL over the raw tables, for checking with DuckDB.
 
@@ -116,3 +150,15 @@ SELECT d.customer_state, {_REPORT_SQL}
 FROM (SELECT order_id, customer_id FROM fact_orders) f JOIN d USING (customer_id)
   JOIN m USING (order_id) GROUP BY 1
 """
+
+APPROVAL_BY_PAYMENT_TYPE_SQL = f"""
+WITH fact_orders AS ({FACT_ORDERS_SQL}),
+p AS (SELECT DISTINCT {sql_clean('order_id')} AS order_id, {sql_clean('payment_type')} AS payment_type
+      FROM order_payments WHERE {sql_clean('payment_type')} IS NOT NULL),
+x AS (SELECT p.payment_type,
+        date_diff('second', f.order_purchase_timestamp, f.order_approved_at) AS secs
+      FROM p JOIN fact_orders f USING (order_id))
+SELECT payment_type, count(*) AS orders, count(secs) AS approved_orders,
+  avg(secs / 3600.0) AS mean_hours_to_approve, median(secs) / 3600.0 AS median_hours_to_approve
+FROM x GROUP BY 1
+"""

@@ -50,4 +50,5 @@ def queries() -> dict[str, str]:
         "category_review_scores": catalog.CATEGORY_REVIEW_SCORES_SQL,
         "seller_delivery_scores": catalog.SELLER_DELIVERY_SCORES_SQL,
         "state_delivery_scores": catalog.STATE_DELIVERY_SCORES_SQL,
+        "approval_by_payment_type": catalog.APPROVAL_BY_PAYMENT_TYPE_SQL,
     }
