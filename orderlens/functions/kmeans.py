@@ -44,7 +44,7 @@ def _sqdist(features, center) -> Column:
 
 def assign_expr(features, centers) -> Column:
     """Index of the nearest of a few literal centers, ties to the lower index."""
-    if len(centers) == 1:
+    if len(centers) <= 1:
         return F.lit(0)
     dists = [_sqdist(features, c) for c in centers]
     best = F.least(*dists)
@@ -201,8 +201,10 @@ def fit_kmeans(
             F.col(key).alias("_key"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
         )
     )
-    stats = points.agg(*[F.var_pop(f"x{i}") for i in range(d)]).collect()[0]
-    threshold = tol * sum(v or 0.0 for v in stats)
+    stats = points.agg(F.count(F.lit(1)), *[F.var_pop(f"x{i}") for i in range(d)]).collect()[0]
+    if stats[0] == 0:
+        return KMeansResult([], 0.0, 0, 0, [])
+    threshold = tol * sum(v or 0.0 for v in stats[1:])
     centers = _seed_centers(points, k, d, seed, n_init)
     prev: list = [None] * n_init
     done: dict[int, tuple[list[list[float]], float, bool]] = {}

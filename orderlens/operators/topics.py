@@ -55,6 +55,8 @@ def negative_review_topics(
     try:
         with_tokens = neg.where(F.size("tokens") > 0)
         empty = neg.where(F.size("tokens") == 0).select("order_id", F.lit(-1).alias("topic"))
+        if with_tokens.limit(1).count() == 0:
+            return empty.select("order_id", F.col("topic").cast("int").alias("topic"))
         counts = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0).fit(with_tokens)
         tf = counts.transform(with_tokens)
         idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)

@@ -174,3 +174,14 @@ def test_top_themes_follow_the_summary(spark, sf001):
     assert top["rank"].tolist() == list(range(1, len(want) + 1))
     assert top.topic.tolist() == want.topic.tolist()
     assert top.name.tolist() == want.name.tolist()
+
+
+def test_empty_inputs_give_empty_results(spark):
+    empty = spark.createDataFrame([], "customer_id string, recency_days long, frequency long, monetary double")
+    out, fit = sg.rfm_segments(sg.rfm_scaled(empty), "customer_id")
+    assert out.count() == 0 and fit.centers == []
+    # Made-up reviews without any letters.
+    rows = [(f"o{i:03d}", "!!! 123", "negative") for i in range(60)]
+    scored = spark.createDataFrame(rows, "order_id string, review_comment_message string, model_sentiment string")
+    topics = tp.negative_review_topics(scored, k=3).toPandas()
+    assert len(topics) == 60 and set(topics.topic) == {-1}
