@@ -68,22 +68,26 @@ def _clean_with_arrival(df: DataFrame, name: str, arrival: Column) -> DataFrame:
     return df.select(*cols, arrival.alias("_arrival"))
 
 
-def run_to_log(
-    stream: DataFrame, log_dir: str, checkpoint: str, output_mode: str = "update"
-) -> None:
-    """Run ``stream`` over everything available, logging each micro-batch by batch id."""
+def start_to_log(stream: DataFrame, log_dir: str, checkpoint: str, output_mode: str = "update"):
+    """Start ``stream`` over everything available, logging each micro-batch by batch id."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(log_dir, f"_batch={batch_id}"))
 
-    q = (
+    return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    q.awaitTermination()
+
+
+def run_to_log(
+    stream: DataFrame, log_dir: str, checkpoint: str, output_mode: str = "update"
+) -> None:
+    """Run ``stream`` to the end of its input (see ``start_to_log``)."""
+    start_to_log(stream, log_dir, checkpoint, output_mode).awaitTermination()
 
 
 def latest_by_key(spark: SparkSession, log_dir: str, key: str, schema: str) -> DataFrame:
@@ -196,9 +200,15 @@ def streaming_fact_orders(spark: SparkSession, raw_dir: str, out_dir: str) -> Da
     """Run the order streams to the end of their input and return the fact table."""
     rows_log = os.path.join(out_dir, "order_rows_log")
     extras_log = os.path.join(out_dir, "order_extras_log")
-    run_to_log(order_rows_stream(spark, raw_dir), rows_log, os.path.join(out_dir, "_checkpoint_rows"))
-    run_to_log(order_extras_stream(spark, raw_dir), extras_log,
-               os.path.join(out_dir, "_checkpoint_extras"))
+    # The two keyed streams are independent, so they run side by side.
+    queries = [
+        start_to_log(order_rows_stream(spark, raw_dir), rows_log,
+                     os.path.join(out_dir, "_checkpoint_rows")),
+        start_to_log(order_extras_stream(spark, raw_dir), extras_log,
+                     os.path.join(out_dir, "_checkpoint_extras")),
+    ]
+    for q in queries:
+        q.awaitTermination()
     extras = latest_by_key(spark, extras_log, "order_id", EXTRAS_SCHEMA)
     return facts(latest_orders(spark, rows_log), extras)
 
