@@ -57,6 +57,20 @@ def _count_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+def run_side_by_side(tasks: list[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads.
+
+    Each action is its own Spark job; submitting them together lets the scheduler
+    fill idle executors with one job's tasks while another job waits on a stage.
+    Results come back in the order of ``tasks``; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def build_warehouse(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
     """Load every raw input, check keys, write the star schema; one row per table.
 
@@ -102,13 +116,17 @@ def build_warehouse(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
         raw.clean("category_names"), raw.clean("sellers"), leads,
     )
 
-    counts = []
-    for name in WAREHOUSE_TABLES:
-        path = write_table(tables[name], out, name)
-        counts.append((name, _count_rows(spark, path)))
-    for name, rows in quarantine.items():
-        write_table(rows.distinct(), os.path.join(out, "quarantine"), name)
-    write_table(violations, out, "key_violations")
+    def load(name):
+        return lambda: (name, _count_rows(spark, write_table(tables[name], out, name)))
+
+    def keep(name, rows):
+        return lambda: write_table(rows.distinct(), os.path.join(out, "quarantine"), name)
+
+    counts = run_side_by_side([load(name) for name in WAREHOUSE_TABLES])
+    run_side_by_side(
+        [keep(name, rows) for name, rows in quarantine.items()]
+        + [lambda: write_table(violations, out, "key_violations")]
+    )
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
@@ -124,17 +142,21 @@ def funnel_report(spark: SparkSession, warehouse: str, out: str) -> DataFrame:
     fact = read_fact_orders(spark, warehouse)
     counts = materialize(fn.funnel_stage_counts(fact))
     drop = fn.funnel_drop_off(counts)
-    write_csv(counts, os.path.join(out, "funnel_stage_counts"), single_file=True)
-    write_csv(drop, os.path.join(out, "funnel_drop_off"), single_file=True)
-    write_csv(fn.delivery_days_by_review_score(fact).orderBy("review_score"),
-              os.path.join(out, "delivery_days_by_review_score"), single_file=True)
-    write_csv(
-        fn.cohort_retention(fact).orderBy(
+    results = {
+        "funnel_stage_counts": counts,
+        "funnel_drop_off": drop,
+        "delivery_days_by_review_score": fn.delivery_days_by_review_score(fact).orderBy(
+            "review_score"
+        ),
+        "cohort_retention": fn.cohort_retention(fact).orderBy(
             F.asc_nulls_last("cohort_month"), F.asc_nulls_last("month_number")
         ),
-        os.path.join(out, "cohort_retention"),
-        single_file=True,
-    )
+    }
+
+    def save(name, df):
+        return lambda: write_csv(df, os.path.join(out, name), single_file=True)
+
+    run_side_by_side([save(name, df) for name, df in results.items()])
     return drop
 
 
