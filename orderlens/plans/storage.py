@@ -32,7 +32,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut ``df`` from its lineage: a reliable checkpoint if possible, else persist."""
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Cached first, so the checkpoint writes what one pass computed instead of
+        # running the plan a second time for the write.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
