@@ -8,6 +8,7 @@ The statements live beside their operators; this module only lists them.
 from __future__ import annotations
 
 from orderlens.operators import catalog, funnel, leads, repeat, segments, sentiment, warehouse
+from orderlens.plans import jobs
 
 
 def queries() -> dict[str, str]:
@@ -51,4 +52,8 @@ def queries() -> dict[str, str]:
         "seller_delivery_scores": catalog.SELLER_DELIVERY_SCORES_SQL,
         "state_delivery_scores": catalog.STATE_DELIVERY_SCORES_SQL,
         "approval_by_payment_type": catalog.APPROVAL_BY_PAYMENT_TYPE_SQL,
+        "build_warehouse": jobs.BUILD_WAREHOUSE_SQL,
+        "raw_input_validation": jobs.RAW_INPUT_VALIDATION_SQL,
+        "warehouse_csv_export": warehouse.FACT_ORDERS_SQL,
+        "streaming_lead_conversion": leads.LEAD_CONVERSION_SQL,
     }

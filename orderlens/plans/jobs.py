@@ -324,3 +324,69 @@ def raw_input_validation(raw: RawInputs, quarantine: str | None = None) -> DataF
     return out.where(F.col("n_bad") > 0).select(
         "table_name", "column_name", "rule", F.col("n_bad").cast("long")
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results as plain SQL over the raw tables, for checking with DuckDB.
+
+def _build_warehouse_sql() -> str:
+    from orderlens.operators.warehouse import (
+        DIM_CUSTOMER_SQL,
+        DIM_PRODUCT_SQL,
+        DIM_SELLER_SQL,
+        FACT_MARKETING_FUNNEL_SQL,
+        FACT_ORDERS_SQL,
+    )
+
+    parts = {
+        "dim_customer": DIM_CUSTOMER_SQL, "dim_product": DIM_PRODUCT_SQL,
+        "dim_seller": DIM_SELLER_SQL, "fact_orders": FACT_ORDERS_SQL,
+        "fact_marketing_funnel": FACT_MARKETING_FUNNEL_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})"
+        for name, sql in parts.items()
+    )
+
+
+def _raw_input_validation_sql() -> str:
+    from orderlens.functions.expressions import DATE_PATTERN, MISSING_TOKENS, TIME_PATTERN
+    from orderlens.sources.schemas import DATE_COLUMNS, TIME_COLUMNS
+
+    tokens = "(" + ", ".join("'" + t + "'" for t in MISSING_TOKENS) + ")"
+    time_re = TIME_PATTERN.strip("^$")
+    date_re = DATE_PATTERN.strip("^$")
+    selects = []
+    for name in REQUIRED_INPUTS + OPTIONAL_INPUTS:
+        for f in RAW_SCHEMAS[name].fields:
+            if f.dataType.simpleString() != "string":
+                continue
+            c = f.name
+            selects.append(
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, 'missing_token' AS rule, "
+                f"count(*) FILTER (WHERE {c} IN {tokens}) AS n_bad FROM {name}"
+            )
+            if c in TIME_COLUMNS.get(name, ()):
+                good = (f"(regexp_full_match({c}, '{time_re}') "
+                        f"AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+                selects.append(
+                    f"SELECT '{name}', '{c}', 'bad_timestamp', count(*) FILTER (WHERE {c} IS NOT NULL "
+                    f"AND {c} NOT IN {tokens} AND NOT {good}) FROM {name}"
+                )
+            if c in DATE_COLUMNS.get(name, ()):
+                good = (f"(regexp_full_match({c}, '{date_re}') "
+                        f"AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)")
+                selects.append(
+                    f"SELECT '{name}', '{c}', 'bad_date', count(*) FILTER (WHERE {c} IS NOT NULL "
+                    f"AND {c} NOT IN {tokens} AND NOT {good}) FROM {name}"
+                )
+        cols = ", ".join(RAW_SCHEMAS[name].names)
+        selects.append(
+            f"SELECT '{name}', '*', 'repeated_row', CAST(COALESCE(sum(n - 1), 0) AS BIGINT) FROM "
+            f"(SELECT count(*) AS n FROM {name} GROUP BY {cols})"
+        )
+    return ("SELECT * FROM (\n" + "\nUNION ALL\n".join(selects) + "\n) WHERE n_bad > 0")
+
+
+BUILD_WAREHOUSE_SQL = _build_warehouse_sql()
+RAW_INPUT_VALIDATION_SQL = _raw_input_validation_sql()

@@ -15,7 +15,9 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["fact_orders", "key_violations", "lexicon_sentiment",
-                                  "customer_rfm_by_person", "cohort_retention_by_person"])
+                                  "customer_rfm_by_person", "cohort_retention_by_person",
+                                  "raw_input_validation", "build_warehouse",
+                                  "fact_marketing_funnel", "dim_product"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(entrypoints, name)(spark, odd_dir)
     assert_same(df, odd_dir, oracle.queries()[name])
