@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from orderlens.operators import catalog, funnel, leads, repeat, segments, sentiment, warehouse
 from orderlens.plans import jobs
+from orderlens.streaming import orders as streams
 
 
 def queries() -> dict[str, str]:
@@ -56,4 +57,5 @@ def queries() -> dict[str, str]:
         "raw_input_validation": jobs.RAW_INPUT_VALIDATION_SQL,
         "warehouse_csv_export": warehouse.FACT_ORDERS_SQL,
         "streaming_lead_conversion": leads.LEAD_CONVERSION_SQL,
+        "streaming_review_scoring": streams.STREAMING_REVIEW_SCORING_SQL,
     }

@@ -308,3 +308,36 @@ def streaming_lead_conversion(spark: SparkSession, raw_dir: str, out_dir: str) -
         "mql_id", "_lo.*", "_deal.*"
     ).select(*[F.col(f.name).cast(f.dataType) for f in FACT_MARKETING_FUNNEL.fields])
     return ld.lead_conversion(funnel)
+
+
+# ---------------------------------------------------------------------------
+# The same result as plain SQL over the raw tables, for checking with DuckDB.
+
+def _review_scoring_sql() -> str:
+    from orderlens.operators.warehouse import sql_clean
+
+    label = ("CASE WHEN {s} >= 4 THEN 'positive' WHEN {s} = 3 THEN 'neutral' "
+             "ELSE 'negative' END")
+    return rf"""
+WITH r AS (
+  SELECT DISTINCT {sql_clean('review_id')} AS review_id, {sql_clean('order_id')} AS order_id,
+    review_score, {sql_clean('review_comment_message')} AS review_comment_message
+  FROM order_reviews),
+w AS (SELECT *, {label.format(s='review_score')} AS rating_sentiment FROM r
+      WHERE review_comment_message IS NOT NULL
+        AND regexp_matches(review_comment_message, '[^\p{{Zs}}]')),
+lex AS (SELECT lower(term) AS term, sum(weight) AS weight FROM sentiment_lexicon GROUP BY 1),
+tok AS (SELECT review_id, order_id,
+          lower(unnest(regexp_extract_all(review_comment_message, '\p{{L}}+'))) AS t FROM w),
+s AS (SELECT tok.review_id, tok.order_id, sum(lex.weight) AS ssum
+      FROM tok JOIN lex ON tok.t = lex.term GROUP BY 1, 2),
+x AS (SELECT w.*, COALESCE(s.ssum, 0) AS ssum FROM w LEFT JOIN s USING (review_id, order_id))
+SELECT review_id, order_id, review_score, review_comment_message, rating_sentiment,
+  CAST(least(greatest(3 + ssum, 1), 5) AS INTEGER) AS model_stars,
+  least(1.0, abs(ssum) / 3.0) AS model_confidence,
+  {label.format(s='least(greatest(3 + ssum, 1), 5)')} AS model_sentiment
+FROM x
+"""
+
+
+STREAMING_REVIEW_SCORING_SQL = _review_scoring_sql()
