@@ -43,8 +43,13 @@ def _source_path(spark: SparkSession, raw_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_stream(spark: SparkSession, raw_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream one export with its declared schema, missing tokens as NULL, and arrival."""
+def read_stream(spark: SparkSession, raw_dir: str, name: str, max_files: int = 1000) -> DataFrame:
+    """Stream one export with its declared schema, missing tokens as NULL, and arrival.
+
+    ``max_files`` bounds a micro-batch. Results do not depend on it: every row
+    carries its own arrival position (file time, file path, row index), and the
+    keyed state orders rows by that position rather than by micro-batch.
+    """
     df = (
         spark.readStream.schema(RAW_SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files)
