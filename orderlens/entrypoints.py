@@ -212,6 +212,12 @@ def funnel_by_order_status(spark, raw_dir):
     return fn.funnel_by_order_status(Sources(spark, raw_dir).fact)
 
 
+def funnel_by_customer_state(spark, raw_dir):
+    """Funnel stage counts per customer state."""
+    s = Sources(spark, raw_dir)
+    return fn.funnel_by_customer_state(s.fact, s.customers)
+
+
 def delivery_days_by_review_score(spark, raw_dir):
     """Mean delivery days (midnights crossed, 0 to 60) per review score."""
     return fn.delivery_days_by_review_score(Sources(spark, raw_dir).fact)

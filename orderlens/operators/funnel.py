@@ -61,6 +61,12 @@ def funnel_by_order_status(fact: DataFrame) -> DataFrame:
     return funnel_stage_counts_by(fact, F.col("order_status"), "order_status")
 
 
+def funnel_by_customer_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stage counts per customer state; orders without a customer row are left out."""
+    rows = fact.join(customers.select("customer_id", "customer_state"), "customer_id")
+    return funnel_stage_counts_by(rows, F.col("customer_state"), "customer_state")
+
+
 def funnel_drop_off(counts: DataFrame) -> DataFrame:
     """Five ordered stages with the percentage lost against the previous stage.
 
@@ -317,6 +323,12 @@ SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_m
 FROM fact_orders GROUP BY 1
 """
 
+FUNNEL_BY_CUSTOMER_STATE_SQL = f"""
+WITH {_FACT}
+SELECT d.customer_state, {_STAGE_COUNTS}
+FROM fact_orders JOIN ({DIM_CUSTOMER_SQL}) d USING (customer_id) GROUP BY 1
+"""
+
 FUNNEL_BY_ORDER_STATUS_SQL = f"""
 WITH {_FACT} SELECT order_status, {_STAGE_COUNTS} FROM fact_orders GROUP BY 1
 """

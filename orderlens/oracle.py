@@ -29,6 +29,7 @@ def queries() -> dict[str, str]:
         "funnel_drop_off": funnel.FUNNEL_DROP_OFF_SQL,
         "monthly_funnel_stage_counts": funnel.MONTHLY_FUNNEL_STAGE_COUNTS_SQL,
         "funnel_by_order_status": funnel.FUNNEL_BY_ORDER_STATUS_SQL,
+        "funnel_by_customer_state": funnel.FUNNEL_BY_CUSTOMER_STATE_SQL,
         "delivery_days_by_review_score": funnel.DELIVERY_DAYS_BY_REVIEW_SCORE_SQL,
         "delivery_vs_estimate_by_review_score": funnel.DELIVERY_VS_ESTIMATE_BY_REVIEW_SCORE_SQL,
         "time_to_convert": funnel.TIME_TO_CONVERT_SQL,
