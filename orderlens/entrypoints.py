@@ -317,6 +317,11 @@ def reviews_with_sentiment(spark, raw_dir):
     return st.reviews_with_sentiment(written, clf.trained_scorer(written))
 
 
+def review_answer_hours(spark, raw_dir):
+    """Hours from review creation to the seller's answer per review score."""
+    return st.review_answer_hours(Sources(spark, raw_dir).clean("order_reviews"))
+
+
 def review_star_classifier(spark, raw_dir):
     """Stars learnt from review text on the ratings, predicted for held-out reviews."""
     return clf.review_star_classifier(Sources(spark, raw_dir).written)

@@ -209,6 +209,35 @@ def monthly_review_sentiment(scored: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def review_answer_hours(reviews: DataFrame) -> DataFrame:
+    """Per review score: distinct reviews, answered ones, and mean and exact median
+    hours from review creation to the seller's answer.
+
+    ``reviews`` are raw review rows after the missing-token rule; exact repeated rows
+    count once, and a review is answered when both times parse.
+    """
+    from orderlens.functions.expressions import elapsed_seconds, parse_time
+    from orderlens.operators.funnel import exact_median
+
+    rows = reviews.distinct().select(
+        "review_score",
+        elapsed_seconds(
+            parse_time("review_creation_date"), parse_time("review_answer_timestamp")
+        ).alias("seconds"),
+    )
+    stats = rows.groupBy("review_score").agg(
+        F.count(F.lit(1)).cast("long").alias("reviews"),
+        F.count("seconds").cast("long").alias("answered"),
+        F.avg(F.col("seconds") / F.lit(3600.0)).cast("double").alias("mean_hours_to_answer"),
+    )
+    medians = exact_median(rows.where(F.col("seconds").isNotNull()), "review_score", "seconds")
+    return stats.join(medians, stats["review_score"].eqNullSafe(medians["review_score"]), "left") \
+        .select(
+            stats["review_score"], "reviews", "answered", "mean_hours_to_answer",
+            (F.col("median") / F.lit(3600.0)).cast("double").alias("median_hours_to_answer"),
+        )
+
+
 # ---------------------------------------------------------------------------
 # The same results as plain SQL over the raw tables, for checking with DuckDB.
 
@@ -260,3 +289,22 @@ SELECT CAST(date_trunc('month', f.order_purchase_timestamp) AS DATE) AS purchase
   (count(*) FILTER (WHERE s.model_sentiment = 'negative')) / count(*) AS model_negative_share
 FROM s LEFT JOIN fact_orders f USING (order_id) GROUP BY 1
 """
+
+
+def _review_answer_hours_sql() -> str:
+    from orderlens.operators.warehouse import sql_clean, sql_time
+
+    cols = ("review_id", "order_id", "review_comment_title", "review_comment_message",
+            "review_creation_date", "review_answer_timestamp")
+    distinct = ", ".join([f"{sql_clean(c)} AS {c}" for c in cols] + ["review_score"])
+    return f"""
+WITH r AS (SELECT DISTINCT {distinct} FROM order_reviews),
+x AS (SELECT review_score, date_diff('second', {sql_time('review_creation_date')},
+                                     {sql_time('review_answer_timestamp')}) AS secs FROM r)
+SELECT review_score, count(*) AS reviews, count(secs) AS answered,
+  avg(secs / 3600.0) AS mean_hours_to_answer, median(secs) / 3600.0 AS median_hours_to_answer
+FROM x GROUP BY 1
+"""
+
+
+REVIEW_ANSWER_HOURS_SQL = _review_answer_hours_sql()

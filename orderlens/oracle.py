@@ -41,6 +41,7 @@ def queries() -> dict[str, str]:
         "sentiment_agreement": sentiment.SENTIMENT_AGREEMENT_SQL,
         "sentiment_distribution": sentiment.SENTIMENT_DISTRIBUTION_SQL,
         "monthly_review_sentiment": sentiment.MONTHLY_REVIEW_SENTIMENT_SQL,
+        "review_answer_hours": sentiment.REVIEW_ANSWER_HOURS_SQL,
         "customer_rfm": segments.CUSTOMER_RFM_SQL,
         "customer_rfm_by_person": segments.CUSTOMER_RFM_BY_PERSON_SQL,
         "rfm_scaled": segments.RFM_SCALED_SQL,
