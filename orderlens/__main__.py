@@ -45,9 +45,14 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(_names()))
         return 0
 
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName("orderlens").getOrCreate()
+    builder = SparkSession.builder.appName("orderlens")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # A batch run needs no web page; spark-submit --conf can still turn it on.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     if args.command == "run-all":
         from orderlens.plans import jobs
         from orderlens.sources.raw import RawInputs
