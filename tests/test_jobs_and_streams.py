@@ -218,3 +218,15 @@ def test_monthly_active_persons_within_bounds(spark, sf001):
         orders, approx = got[m]
         assert orders == row.orders
         assert abs(approx - row.persons) <= (3 if row.persons < 100 else 0.03 * row.persons)
+
+
+def test_review_report_writes_topics_only_above_fifty_negatives(spark, sf0001, sf001, out_dir):
+    for folder in (sf0001, sf001):
+        run = os.path.join(out_dir, os.path.basename(folder))
+        jobs.build_warehouse(spark, RawInputs(spark, folder), os.path.join(run, "warehouse"))
+        scored = jobs.review_sentiment_report(spark, os.path.join(run, "warehouse"),
+                                              os.path.join(run, "reviews"))
+        negatives = scored.where("model_sentiment = 'negative'").count()
+        wrote = os.path.exists(os.path.join(run, "reviews", "topic_summary"))
+        assert wrote == (negatives > 50)
+        assert os.path.exists(os.path.join(run, "reviews", "agreement"))
