@@ -230,3 +230,13 @@ def test_review_report_writes_topics_only_above_fifty_negatives(spark, sf0001, s
         wrote = os.path.exists(os.path.join(run, "reviews", "topic_summary"))
         assert wrote == (negatives > 50)
         assert os.path.exists(os.path.join(run, "reviews", "agreement"))
+
+
+def test_raw_validation_quarantines_bad_rows(spark, odd_dir, out_dir):
+    raw = RawInputs(spark, odd_dir)
+    report = jobs.raw_input_validation(raw, os.path.join(out_dir, "quarantine")).toPandas()
+    value_rules = report[report.rule != "repeated_row"]
+    for table in set(value_rules.table_name):
+        kept = spark.read.parquet(os.path.join(out_dir, "quarantine", table))
+        worst = value_rules[value_rules.table_name == table].n_bad.max()
+        assert kept.count() >= worst
