@@ -1,34 +1,42 @@
 """Token counts of documents without encoding them: each distinct pre-token is counted once.
 
-Pre-tokens are joined with their token counts and summed per document. The most frequent ones,
-a bounded number, are looked up in a broadcast table; the others are shuffled as one row per
-pre-token and batch of documents, so the shuffle holds few bytes for each document they are in.
+Pre-tokens are dealt by hash to buckets. Every batch of documents sends each bucket its distinct
+pre-tokens and where they stand; a bucket counts the tokens of each of its pre-tokens once, joins
+them with the places, and returns sums per document. Neither ids nor a row per word arise.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.pieces import tokenizer
-from orderlens.llm.storage import store
-
-#: Most frequent pre-tokens whose counts every worker gets.
-FREQUENT = 100_000
-#: Rows whose pre-tokens are gathered together.
-BATCH = 16_384
-#: Characters after which a worker hands on what it has gathered, whatever the rows.
-BATCH_CHARS = 64_000_000
-#: Begin the join keys of tokens that are counted already, and of pre-tokens.
-_COUNTED = "#"
-#: Keys that such batches are spread over.
-SALTS = 1024
-_PIECE = "p"
+from orderlens.llm.pieces import KEPT, PieceTokenizer, tokenizer
+
+BUCKETS = 1024
+#: Documents and characters of a batch; places fit in 16 bits.
+BATCH, BATCH_CHARS = 16_384, 48_000_000
+#: A pre-token that stands more than once in so many documents of a batch is counted on the spot,
+#: so no bucket gets much more than the others.
+HOT = 64
+#: Batches whose sums a bucket's task holds at once.
+OPEN = 256
+
+_SENT = pa.schema(
+    [
+        ("bucket", pa.int32()), ("block", pa.int64()), ("pieces", pa.list_(pa.string())), ("times", pa.binary()), ("places", pa.binary()),
+        ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("sums", pa.binary()),
+    ]
+)
+_SENT_SQL = "bucket int, block long, pieces array<string>, times binary, places binary, ids array<long>, sizes array<long>, sums binary"
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | None, str]]]:
@@ -45,126 +53,136 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int | Non
         yield rows
 
 
-def _narrow(values: np.ndarray) -> tuple[bytes, int]:
-    """Non-negative numbers in as few bytes each as the largest needs."""
-    width = next(w for w in (1, 2, 4, 8) if int(values.max(initial=0)) < 1 << (8 * w - (w == 8)))
-    return values.astype(f"<u{width}").tobytes(), width
-
-
-def piece_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(piece, times, tokens) of every distinct pre-token of the column text."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_path)
-        for rows in _batches(batches):
-            counts: Counter[str] = Counter()
-            for _, text in rows:
-                counts.update(encoder.pieces(text) or ())
-            yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["piece", "times"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_path)
-        for batch in batches:
-            tokens = [len(encoder.piece_ids(p)) for p in batch.column(0).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(tokens, pa.int32())], names=["piece", "times", "tokens"])
-
-    pieces = docs.select("id", "text").mapInArrow(cut, "piece string, times long")
-    return pieces.groupBy("piece").agg(F.sum("times").alias("times")).mapInArrow(count, "piece string, times long, tokens int")
-
-
-#: What a batch of documents hands to the join: where a pre-token stands (ids as offsets from
-#: base, one for each time), or under a key of its own the tokens and bytes counted already.
-_PLACES = pa.schema(
-    [("key", pa.string()), ("base", pa.int64()), ("at", pa.binary()), ("width", pa.int32()), ("counted", pa.list_(pa.int64())), ("bytes", pa.list_(pa.int64()))]
-)
-_SUMS = ["id", "tokens", "bytes", "rows"]
-
-
-def _summed(parts: list[np.ndarray]) -> pa.RecordBatch:
-    """One row per id with the sums of the other columns."""
-    table = np.concatenate(parts, axis=1)
-    ids, which = np.unique(table[0], return_inverse=True)
-    sums = [np.bincount(which, weights=column, minlength=len(ids)).astype(np.int64) for column in table[1:]]
-    return pa.record_batch([pa.array(c) for c in (ids, *sums)], names=_SUMS)
+def _parts(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Consecutive slices of an array as binary values."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
+
+
+class _Counter:
+    """Tokens per pre-token, remembered up to a bound."""
+
+    def __init__(self, encoder: PieceTokenizer):
+        self.encoder, self.known = encoder, {}
+
+    def __call__(self, pieces: list[str]) -> np.ndarray:
+        known = self.known
+        if len(known) > KEPT:
+            known.clear()
+        for p in pieces:
+            if p not in known:
+                known[p] = len(self.encoder.piece_ids(p))
+        return np.fromiter((known[p] for p in pieces), np.int64, len(pieces))
+
+
+def _send(rows: list[tuple[int | None, str]], block: int, encoder: PieceTokenizer, tokens: _Counter) -> Iterator[pa.RecordBatch]:
+    """One row per bucket with the batch's pre-tokens, and one with what is counted already."""
+    code: dict[str, int] = defaultdict(count().__next__)
+    codes, sums = [], np.zeros(len(rows), np.int64)
+    for i, (_, text) in enumerate(rows):
+        pieces = encoder.pieces(text)
+        if pieces is None:
+            sums[i], pieces = len(encoder.library_ids(text)), ()
+        codes.append(np.fromiter(map(code.__getitem__, pieces), np.int32, len(pieces)))
+    places = np.repeat(np.arange(len(rows), dtype=np.uint16), [len(c) for c in codes])
+    codes = np.concatenate(codes)
+    names = np.array(list(code), dtype=object)
+    times = np.bincount(codes, minlength=len(names))
+    hot = times > max(len(rows) / HOT, 1)
+    counts = np.zeros(len(names), np.int64)
+    counts[hot] = tokens(names[hot].tolist())
+    sums += np.bincount(places, weights=counts[codes], minlength=len(rows)).astype(np.int64)
+    sizes = [len(text.encode()) for _, text in rows]
+    first = [block % BUCKETS], [block], [[]], [b""], [b""], [[key for key, _ in rows]], [sizes], [sums.tobytes()]
+    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(first, _SENT, strict=True)], schema=_SENT)
+    if hot.all():
+        return
+    bucket = np.where(hot, BUCKETS, pd.util.hash_array(names, categorize=False) % BUCKETS).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")[: len(names) - int(hot.sum())]
+    rank = np.full(len(names), len(order))
+    rank[order] = np.arange(len(order))
+    ranks = rank[codes]
+    cold = np.flatnonzero(ranks < len(order))
+    places = places[cold[np.argsort(ranks[cold], kind="stable")]]
+    times = times[order].astype(np.int32)
+    used, starts = np.unique(bucket[order], return_index=True)
+    ends = np.append(starts[1:], len(order))
+    pieces = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), pa.array(names[order], pa.string()))
+    empty = [pa.nulls(len(used), f.type) for f in list(_SENT)[5:]]
+    columns = [pa.array(used, pa.int32()), pa.array([block] * len(used)), pieces, _parts(times, ends), _parts(places, np.cumsum(times)[ends - 1])]
+    yield pa.record_batch([*columns, *empty], schema=_SENT)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_tokens) per row, without begin, end or other added special tokens.
 
     Null texts are empty and have no tokens. Texts that can't be cut outside the tokenizers
-    library (other scripts, special tokens written out) are counted by it whole. An id names
-    one text: rows that repeat an id each get the mean of its rows, which for repeated rows is
-    their own figure. Rows without an id are counted each for itself.
+    library (other scripts, special tokens written out) are counted by it whole. Rows are counted
+    each for itself, so repeated rows and rows without an id are like any other.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces, _ = store(piece_counts(texts, tokenizer_path), "pieces")
-    top = pieces.orderBy(F.desc("times"), "piece").limit(FREQUENT).select("piece", "tokens").collect()
-    frequent = docs.sparkSession.sparkContext.broadcast({r["piece"]: r["tokens"] for r in top})
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, common = tokenizer(tokenizer_path), frequent.value
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, task = tokenizer(tokenizer_path), TaskContext.get().partitionId()
+        tokens = _Counter(encoder)
         for number, rows in enumerate(_batches(batches)):
-            ids = np.array([key for key, _ in rows], np.int64)
-            base = int(ids.min())
-            offsets = ids - base
-            counted, places = [], defaultdict(list)
-            for offset, (_, text) in zip(offsets.tolist(), rows, strict=True):
-                cut = encoder.pieces(text)
-                if cut is None:
-                    counted.append(len(encoder.library_ids(text)))
-                    continue
-                found = [common.get(p, 0) for p in cut]
-                counted.append(sum(found))
-                if 0 in found:
-                    for p, n in zip(cut, found, strict=True):
-                        if not n:
-                            places[p].append(offset)
-            sizes = [len(text.encode()) for _, text in rows]
-            yield _place_rows([(f"{_COUNTED}{number % SALTS}", offsets, counted, sizes)], base)
-            items = [(_PIECE + p, np.array(at), None, None) for p, at in places.items()]
-            for i in range(0, len(items), BATCH):
-                yield _place_rows(items[i : i + BATCH], base)
+            yield from _send(rows, (task << 24) + number, encoder, tokens)
+
+    result = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("sums", pa.binary())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+        """Sums per batch of documents over the buckets of this task."""
+        tokens, held = _Counter(tokenizer(tokenizer_path)), {}
+
+        def closed() -> pa.RecordBatch:
+            rows = [{"block": b, "sums": s.tobytes()} for b, s in held.items()]
+            held.clear()
+            return pa.RecordBatch.from_pylist(rows, result)
+
         for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["at"], f"<u{row['width']}").astype(np.int64) + row["base"]
-                if row["counted"] is None:
-                    parts.append(np.stack([ids, np.full_like(ids, row["tokens"]), *np.zeros((2, len(ids)), np.int64)]))
+            ready = batch.filter(pc.is_valid(batch["sums"]))
+            if ready.num_rows:
+                yield ready.select(result.names)
+            for bucket in batch.filter(pc.is_null(batch["sums"])).select(["block", "pieces", "times", "places"]).to_pylist():
+                counts = tokens(bucket["pieces"])
+                places = np.frombuffer(bucket["places"], np.uint16)
+                weights = np.repeat(counts, np.frombuffer(bucket["times"], np.int32))
+                own = np.bincount(places, weights=weights).astype(np.int32)
+                sums = held.get(bucket["block"])
+                if sums is None or len(sums) < len(own):
+                    held[bucket["block"]] = own if sums is None else own + np.pad(sums, (0, len(own) - len(sums)))
                 else:
-                    parts.append(np.stack([ids, row["counted"], row["bytes"], np.ones_like(ids)]))
-                held += len(ids)
-                if held >= 1 << 21:
-                    yield _summed(parts)
-                    parts, held = [], 0
+                    sums[: len(own)] += own
+                if len(held) > OPEN:
+                    yield closed()
         if held:
-            yield _summed(parts)
-
-    def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_path)
-        for batch in batches:
-            rows = [t.as_py() or "" for t in batch.column(1)]
-            columns = [[None] * len(rows), [len(encoder.encode(t)) // 4 for t in rows], [len(t.encode()) for t in rows], [1] * len(rows)]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=_SUMS)
+            yield closed()
 
-    known = pieces.select(F.concat(F.lit(_PIECE), "piece").alias("key"), "tokens").union(
-        docs.sparkSession.range(SALTS).select(F.concat(F.lit(_COUNTED), F.col("id").cast("string")), F.lit(1))
-    )
-    schema = "id long, tokens long, bytes long, rows long"
-    places = texts.where("id is not null").mapInArrow(
-        spread, "key string, base long, at binary, width int, counted array<long>, bytes array<long>"
-    )
-    sums = places.join(known, "key").drop("key").mapInArrow(add, schema).groupBy("id").agg(*(F.sum(c).alias(c) for c in _SUMS[1:]))
-    return (
-        sums.union(texts.where("id is null").mapInArrow(alone, schema))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "rows")))
-        .select(F.col("id").alias(id_col), F.expr("bytes div rows").alias("n_bytes"), F.expr("tokens div rows").alias("n_tokens"))
-    )
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each batch's documents with their sums; its rows follow each other."""
+        block, ids, sizes, total = None, [], [], np.zeros(1 << 16, np.int64)
 
+        def done() -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c, pa.int64()) for c in (ids, sizes, total[: len(ids)])], names=["id", "n_bytes", "n_tokens"])
 
-def _place_rows(rows: list[tuple], base: int) -> pa.RecordBatch:
-    keys, at, counted, sizes = zip(*rows, strict=True)
-    packed, widths = zip(*map(_narrow, at), strict=True)
-    columns = [keys, [base] * len(rows), packed, widths, counted, sizes]
-    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _PLACES, strict=True)], schema=_PLACES)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["block"] != block:
+                    if block is not None:
+                        yield done()
+                    block, total = row["block"], np.zeros(1 << 16, np.int64)
+                if row["ids"] is not None:
+                    ids, sizes = row["ids"], row["sizes"]
+                own = np.frombuffer(row["sums"], np.int32 if row["ids"] is None else np.int64)
+                total[: len(own)] += own
+        if block is not None:
+            yield done()
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    sums = (
+        rows.mapInArrow(send, _SENT_SQL)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(add, "block long, ids array<long>, sizes array<long>, sums binary")
+    )
+    counted = sums.repartition("block").sortWithinPartitions("block").mapInArrow(finish, "id long, n_bytes long, n_tokens long")
+    return counted.withColumnRenamed("id", id_col)
