@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pre-tokens whose ids a worker keeps; beyond it starts anew.
-KEPT = 400_000
+KEPT = 800_000
 
 _LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
 #: Characters of which this module knows class and lower case: Latin ones and usual punctuation.
@@ -36,6 +38,19 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _Ids(dict):
+    """The ids of pre-tokens as bytes, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= KEPT:
+            self.clear()
+        ids = self[piece] = array("I", self.encode(piece)).tobytes()
+        return ids
+
+
 class PieceTokenizer:
     """Encodes texts as the tokenizers library does without added special tokens."""
 
@@ -53,7 +68,8 @@ class PieceTokenizer:
             str((["Split", "ByteLevel"], False, ["NFC", "Replace", "Lowercase"])): _LOWER_WORDS.findall,
         }.get(str(kind))
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.model = self.library.model
+        self.known = _Ids(self.piece_ids)
 
     def pieces(self, text: str) -> list[str] | None:
         """The text's pre-tokens, or None if only the library can cut it."""
@@ -62,7 +78,9 @@ class PieceTokenizer:
         return self.cut(text.lower() if self.lower else text)
 
     def piece_ids(self, piece: str) -> list[int]:
-        return [t.id for t in self.library.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
+        if piece.isascii() and piece.isprintable():  # only a blank is written differently
+            return [t.id for t in self.model.tokenize(piece.replace(" ", self.letters[32]))]
+        return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
 
     def library_ids(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
@@ -72,15 +90,7 @@ class PieceTokenizer:
         pieces = self.pieces(text)
         if pieces is None:
             return np.array(self.library_ids(text), "<u4").tobytes()
-        known = self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            if len(known) > KEPT:
-                known.clear()
-            for p in set(pieces).difference(known):
-                known[p] = b"".join([i.to_bytes(4, "little") for i in self.piece_ids(p)])
-            return b"".join([known[p] for p in pieces])
+        return b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
