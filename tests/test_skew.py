@@ -23,7 +23,7 @@ TABLES = ("shoppers", "purchases", "order_lines", "order_payments", "order_revie
 def skewed_dir(sf001):
     out = tempfile.mkdtemp(prefix="run-skew-", dir="/tmp")
     for t in TABLES:
-        shutil.copy(os.path.join(sf001, f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(sf001, f"{t}.parquet"), os.path.join(out, f"{t}.parquet"))
     # Made-up skew for the test: a third of the buyer records belong to one person.
     shoppers = pq.read_table(os.path.join(sf001, "shoppers.parquet"))
     n = shoppers.num_rows
