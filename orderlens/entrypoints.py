@@ -99,28 +99,27 @@ class Sources:
 
 def fact_orders(spark, raw_dir):
     """Order facts: one row per order, parsed milestones, payment total, latest review."""
-    return Sources(spark, raw_dir).fact
+    return _load(spark, raw_dir, "fact_orders")
 
 
 def dim_customer(spark, raw_dir):
     """Customer dimension: one row per per-order customer id with its person id, city and state."""
-    return Sources(spark, raw_dir).customers
+    return _load(spark, raw_dir, "dim_customer")
 
 
 def dim_product(spark, raw_dir):
     """Product dimension with the English category name looked up exactly."""
-    s = Sources(spark, raw_dir)
-    return wh.dim_product(s.clean("products"), s.clean("category_names"))[0]
+    return _load(spark, raw_dir, "dim_product")
 
 
 def dim_seller(spark, raw_dir):
     """Seller dimension: one row per seller with city and state."""
-    return wh.dim_seller(Sources(spark, raw_dir).clean("sellers"))[0]
+    return _load(spark, raw_dir, "dim_seller")
 
 
 def fact_marketing_funnel(spark, raw_dir):
     """Every marketing-qualified lead with its closed deal, if any."""
-    return Sources(spark, raw_dir).marketing
+    return _load(spark, raw_dir, "fact_marketing_funnel")
 
 
 def order_funnel_stages(spark, raw_dir):
@@ -135,7 +134,7 @@ def order_payment_totals(spark, raw_dir):
 
 def latest_review_per_order(spark, raw_dir):
     """The whole latest review row of each order; a missing date counts as latest."""
-    return wh.latest_review_per_order(Sources(spark, raw_dir).clean("order_reviews"))
+    return wh.latest_review_per_order(Sources(spark, raw_dir).raw.table("order_reviews"))
 
 
 def key_violations(spark, raw_dir):
@@ -159,10 +158,13 @@ def untranslated_categories(spark, raw_dir):
     )
 
 
-def dim_date(spark, raw_dir):
-    """Calendar dimension over the purchases' date span."""
-    s = Sources(spark, raw_dir)
-    return wh.dim_date(wh.purchase_date_bounds(s.clean("purchases")))
+def dim_date(spark, raw_dir, start: str | None = None, end: str | None = None):
+    """Calendar dimension over the purchases' date span, or from ``start`` to ``end`` where given."""
+    bounds = wh.purchase_date_bounds(Sources(spark, raw_dir).clean("purchases"))
+    for name, day in zip(bounds.columns, (start, end)):
+        if day is not None:
+            bounds = bounds.withColumn(name, F.lit(day).cast("date"))
+    return _stored(spark, raw_dir, "dim_date", wh.dim_date(bounds))
 
 
 def category_review_scores(spark, raw_dir):
@@ -368,7 +370,7 @@ def rfm_scaled(spark, raw_dir):
 
 def customer_rfm_segments(spark, raw_dir):
     """K-means segments of customers (k 4, seed 42, best of 10 starts)."""
-    return Sources(spark, raw_dir).segments
+    return _stored(spark, raw_dir, "customer_rfm_segments", Sources(spark, raw_dir).segments)
 
 
 def person_rfm_segments(spark, raw_dir):
@@ -392,13 +394,18 @@ def segment_repeat_rates(spark, raw_dir):
 
 def segment_profiles(spark, raw_dir):
     """Mean recency, frequency and spend and the size of each customer segment."""
-    return sg.segment_profiles(Sources(spark, raw_dir).segments)
+    return _stored(
+        spark, raw_dir, "segment_profiles", sg.segment_profiles(Sources(spark, raw_dir).segments)
+    )
 
 
 def segment_sentiment_crosstab(spark, raw_dir):
     """Model sentiment shares of each segment's reviews."""
     s = Sources(spark, raw_dir)
-    return sg.segment_sentiment_crosstab(s.scored, s.segments)
+    return _stored(
+        spark, raw_dir, "segment_sentiment_crosstab",
+        sg.segment_sentiment_crosstab(s.scored, s.segments),
+    )
 
 
 def segment_complaint_topics(spark, raw_dir):
@@ -427,19 +434,33 @@ def repeat_purchase_by_complaint_phrase(spark, raw_dir, phrase: str = LATE_PHRAS
     return rp.repeat_by_phrase(s.first_orders, s.written, phrase)
 
 
-# --- whole jobs: each writes under a fresh run folder ---------------------------
+# --- whole jobs: each has its own folder for every raw folder ---------------------------
+
+def _run_dir(spark, name, raw_dir):
+    from orderlens.plans.storage import run_dir
+
+    return run_dir(spark, name, raw_dir)
+
 
-def _run_dir(spark, name):
-    from orderlens.plans.storage import new_run_dir
+def _load(spark, raw_dir, name):
+    """Write a warehouse table with its quarantine, overwriting an earlier load, and return it."""
+    from orderlens.plans import jobs
+
+    return jobs.load_table(spark, RawInputs(spark, raw_dir), _run_dir(spark, "warehouse", raw_dir), name)
+
+
+def _stored(spark, raw_dir, name, df):
+    """Write a result beside the warehouse tables, overwriting an earlier one, and return it."""
+    from orderlens.sources.warehouse_io import write_table
 
-    return new_run_dir(spark, name)
+    return spark.read.schema(df.schema).parquet(write_table(df, _run_dir(spark, "warehouse", raw_dir), name))
 
 
 def build_warehouse(spark, raw_dir):
     """Load every raw input, check keys and write the star schema; rows written per table."""
     from orderlens.plans import jobs
 
-    out = _run_dir(spark, "build_warehouse")
+    out = _run_dir(spark, "build_warehouse", raw_dir)
     return jobs.build_warehouse(spark, RawInputs(spark, raw_dir), out)
 
 
@@ -449,7 +470,7 @@ def funnel_report(spark, raw_dir):
 
     from orderlens.plans import jobs
 
-    out = _run_dir(spark, "funnel_report")
+    out = _run_dir(spark, "funnel_report", raw_dir)
     jobs.build_warehouse(spark, RawInputs(spark, raw_dir), os.path.join(out, "warehouse"))
     return jobs.funnel_report(spark, os.path.join(out, "warehouse"), os.path.join(out, "funnel"))
 
@@ -463,7 +484,7 @@ def review_sentiment_report(spark, raw_dir):
 
     from orderlens.plans import jobs
 
-    out = _run_dir(spark, "review_sentiment_report")
+    out = _run_dir(spark, "review_sentiment_report", raw_dir)
     jobs.build_warehouse(spark, RawInputs(spark, raw_dir), os.path.join(out, "warehouse"))
     return jobs.review_sentiment_report(
         spark, os.path.join(out, "warehouse"), os.path.join(out, "reviews")
@@ -476,11 +497,13 @@ def customer_segmentation_report(spark, raw_dir):
 
     from orderlens.plans import jobs
 
-    out = _run_dir(spark, "customer_segmentation_report")
+    out = _run_dir(spark, "customer_segmentation_report", raw_dir)
     raw = RawInputs(spark, raw_dir)
     jobs.build_warehouse(spark, raw, os.path.join(out, "warehouse"))
     fact = jobs.read_fact_orders(spark, os.path.join(out, "warehouse"))
-    scored = st.lexicon_sentiment(st.written_reviews(fact), raw.table("sentiment_lexicon"))
+    scored = None
+    if raw.has("sentiment_lexicon"):
+        scored = st.lexicon_sentiment(st.written_reviews(fact), raw.table("sentiment_lexicon"))
     return jobs.customer_segmentation_report(
         spark, os.path.join(out, "warehouse"), os.path.join(out, "segments"), scored=scored,
         k=SEGMENT_COUNT, seed=SEGMENT_SEED, n_init=SEGMENT_STARTS,
@@ -491,14 +514,14 @@ def run_all_stages(spark, raw_dir):
     """Run load, funnel, review and segmentation jobs in order, resuming a stopped run."""
     from orderlens.plans import jobs
 
-    return jobs.run_all_stages(spark, RawInputs(spark, raw_dir), _run_dir(spark, "run_all_stages"))
+    return jobs.run_all_stages(spark, RawInputs(spark, raw_dir), _run_dir(spark, "run_all_stages", raw_dir))
 
 
 def warehouse_csv_export(spark, raw_dir):
     """Export the order facts as CSV and read them back unchanged."""
     from orderlens.plans import jobs
 
-    return jobs.warehouse_csv_export(Sources(spark, raw_dir).fact, _run_dir(spark, "csv_export"))
+    return jobs.warehouse_csv_export(Sources(spark, raw_dir).fact, _run_dir(spark, "csv_export", raw_dir))
 
 
 def raw_input_validation(spark, raw_dir):
@@ -507,23 +530,20 @@ def raw_input_validation(spark, raw_dir):
 
     from orderlens.plans import jobs
 
-    out = _run_dir(spark, "raw_input_validation")
+    out = _run_dir(spark, "raw_input_validation", raw_dir)
     return jobs.raw_input_validation(RawInputs(spark, raw_dir), os.path.join(out, "quarantine"))
 
 
 def fact_orders_upsert(spark, raw_dir):
-    """Order facts maintained by merging the order feed in batches (one batch delivered twice)."""
+    """Order facts kept in a stored table into which every run merges the new order exports."""
     from orderlens.plans import upsert
-
-    s = Sources(spark, raw_dir)
     from orderlens.sources.raw import null_missing_tokens
 
-    # The feed's row position within its file is its arrival order.
-    feed = s.raw.table("purchases").select("*", F.col("_metadata.row_index").alias("_row"))
-    cleaned = null_missing_tokens(feed)
-    return upsert.upsert_in_batches(
-        spark, cleaned, s.clean("order_payments"), s.clean("order_reviews"),
-        _run_dir(spark, "fact_orders_upsert"),
+    s = Sources(spark, raw_dir)
+    feed = null_missing_tokens(s.raw.table("purchases").select("*", upsert.arrival().alias("_arrival")))
+    return upsert.update_facts(
+        spark, feed, s.clean("order_payments"), s.clean("order_reviews"),
+        _run_dir(spark, "fact_orders_upsert", raw_dir),
     )
 
 
@@ -533,21 +553,21 @@ def streaming_fact_orders(spark, raw_dir):
     """Order facts kept current from the order, payment and review streams."""
     from orderlens.streaming import orders
 
-    return orders.streaming_fact_orders(spark, raw_dir, _run_dir(spark, "streaming_fact_orders"))
+    return orders.streaming_fact_orders(spark, raw_dir, _run_dir(spark, "streaming_fact_orders", raw_dir))
 
 
 def streaming_funnel_stage_counts(spark, raw_dir):
     """Live funnel stage counts kept by a stateful stream over the order exports."""
     from orderlens.streaming import funnel as live
 
-    return live.live_funnel_counts(spark, raw_dir, _run_dir(spark, "streaming_funnel_stage_counts"))
+    return live.live_funnel_counts(spark, raw_dir, _run_dir(spark, "streaming_funnel_stage_counts", raw_dir))
 
 
 def streaming_daily_orders(spark, raw_dir):
     """Orders, delivered and canceled per purchase day from the order stream."""
     from orderlens.streaming import orders
 
-    return orders.streaming_daily_orders(spark, raw_dir, _run_dir(spark, "streaming_daily_orders"))
+    return orders.streaming_daily_orders(spark, raw_dir, _run_dir(spark, "streaming_daily_orders", raw_dir))
 
 
 def streaming_review_scoring(spark, raw_dir):
@@ -556,7 +576,7 @@ def streaming_review_scoring(spark, raw_dir):
 
     lexicon = RawInputs(spark, raw_dir).table("sentiment_lexicon")
     return orders.streaming_review_scoring(
-        spark, raw_dir, lexicon, _run_dir(spark, "streaming_review_scoring")
+        spark, raw_dir, lexicon, _run_dir(spark, "streaming_review_scoring", raw_dir)
     )
 
 
@@ -565,5 +585,5 @@ def streaming_lead_conversion(spark, raw_dir):
     from orderlens.streaming import orders
 
     return orders.streaming_lead_conversion(
-        spark, raw_dir, _run_dir(spark, "streaming_lead_conversion")
+        spark, raw_dir, _run_dir(spark, "streaming_lead_conversion", raw_dir)
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Whole text values that exports use for "missing"; they are read as SQL NULL.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>")
 
-# The only accepted time and date text forms.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# The only accepted time and date text forms; unlike $, \z allows no final line break.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 # A message is written when it holds a character that is not a Unicode space separator.
 WRITTEN_TEXT_PATTERN = r"[^\p{Zs}]"

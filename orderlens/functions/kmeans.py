@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from orderlens.plans.storage import materialize
 
-
+# Passes without a lower cost after which a start counts as settled.
+STALE_PASSES = 20
 
 @dataclass
 class KMeansResult:
@@ -122,15 +123,15 @@ def _seed_centers(points, k, d, seed, n_init) -> list[list[list[float]]]:
     first = (
         points.selectExpr("*", f"explode(sequence(0, {n_init - 1})) AS s")
         .groupBy("s")
-        .agg(F.expr(f"min_by(array({xs}), {_sql_uniform(seed, 0)})").alias("x"))
+        .agg(F.expr(f"min_by(array({xs}), -ln({_sql_uniform(seed, 0)}) / w)").alias("x"))
         .collect()
     )
     centers = {r["s"]: [list(r["x"])] for r in first}
     for rnd in range(1, k):
         chosen_so_far = len(centers[0])
         pairs = _with_centers(points, [(s, centers[s], None) for s in range(n_init)])
-        w = _sql_min(_sql_distances(chosen_so_far, d, "c"))
-        race = f"CASE WHEN {w} > 0 THEN -ln({_sql_uniform(seed, rnd)}) / {w} END"
+        far = _sql_min(_sql_distances(chosen_so_far, d, "c"))
+        race = f"CASE WHEN {far} > 0 THEN -ln({_sql_uniform(seed, rnd)}) / (w * {far}) END"
         rows = pairs.groupBy("s").agg(F.expr(f"min_by(array({xs}), {race})").alias("x")).collect()
         chosen = {r["s"]: r["x"] for r in rows}
         for s in range(n_init):
@@ -158,14 +159,14 @@ def _lloyd_pass(points: DataFrame, k: int, d: int, rows) -> dict[int, list]:
         f"ELSE CAST(({_sql_nearest(_sql_distances(k, d, 'p'))}) != ({seg}) AS INT) END"
     )
     out = (
-        pairs.selectExpr("s", *[f"x{i}" for i in range(d)], f"{seg} AS seg",
+        pairs.selectExpr("s", "w", *[f"x{i}" for i in range(d)], f"{seg} AS seg",
                          f"{changed} AS changed", f"{_sql_min(dists)} AS dist")
         .groupBy("s", "seg")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.sum("w").alias("n"),
             F.sum("changed").alias("changed"),
-            F.sum("dist").alias("sse"),
-            *[F.sum(f"x{i}").alias(f"sum{i}") for i in range(d)],
+            F.sum(F.col("w") * F.col("dist")).alias("sse"),
+            *[F.sum(F.col("w") * F.col(f"x{i}")).alias(f"sum{i}") for i in range(d)],
         )
         .collect()
     )
@@ -182,7 +183,6 @@ def fit_kmeans(
     k: int = 4,
     seed: int = 42,
     n_init: int = 10,
-    max_iter: int = 300,
     tol: float = 1e-4,
 ) -> KMeansResult:
     """Fit k-means on ``features`` of ``df`` (one row per ``key``); keep the best start.
@@ -193,22 +193,32 @@ def fit_kmeans(
     (ties to the earlier start) is then iterated alone until no point changes
     segment, which makes it an exact fixed point. Its centers are returned sorted
     ascending by feature values.
+
+    Rows with equal features are one point with their number as weight, so a pass costs
+    what the distinct points cost. There is no limit on the passes: they end when the
+    cost can fall no further.
     """
     features = tuple(features)
     d = len(features)
+    xs = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
     points = materialize(
-        df.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("_key"), *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
-        )
-    )
-    stats = points.agg(F.count(F.lit(1)), *[F.var_pop(f"x{i}") for i in range(d)]).collect()[0]
-    if stats[0] == 0:
+        df.where(F.col(key).isNotNull())
+        .groupBy(*xs)
+        .agg(F.min(key).alias("_key"), F.count(F.lit(1)).cast("double").alias("w"))
+    ).persist()
+    sums = [F.sum(F.col("w") * F.col(f"x{i}") ** p) for i in range(d) for p in (1, 2)]
+    total, *sums = points.agg(F.sum("w"), *sums).collect()[0]
+    if not total:
         return KMeansResult([], 0.0, 0, 0, [])
-    threshold = tol * sum(v or 0.0 for v in stats[1:])
+    threshold = tol * sum(
+        max((b or 0.0) / total - ((a or 0.0) / total) ** 2, 0.0) for a, b in zip(sums[::2], sums[1::2])
+    )
     centers = _seed_centers(points, k, d, seed, n_init)
     prev: list = [None] * n_init
     done: dict[int, tuple[list[list[float]], float, bool]] = {}
     iters = 0
+    lowest = [float("inf")] * n_init
+    stale = [0] * n_init
 
     def step(active):
         nonlocal iters
@@ -218,7 +228,10 @@ def fit_kmeans(
             rs = by_start[s]
             changed_n = sum(r["changed"] for r in rs)
             sse = sum(r["sse"] for r in rs)
-            if prev[s] is not None and changed_n == 0:
+            # Equal costs with points still moving are rounding noise, not progress.
+            stale[s] = 0 if sse < lowest[s] else stale[s] + 1
+            lowest[s] = min(lowest[s], sse)
+            if prev[s] is not None and (changed_n == 0 or stale[s] > STALE_PASSES):
                 done[s] = (centers[s], sse, True)
                 continue
             new = [list(c) for c in centers[s]]
@@ -236,17 +249,14 @@ def fit_kmeans(
                 done[s] = (centers[s], sse, False)
 
     early = True
-    while len(done) < n_init and iters < max_iter:
+    while len(done) < n_init:
         step([s for s in range(n_init) if s not in done])
-    for s in range(n_init):
-        if s not in done:
-            done[s] = (centers[s], float("inf"), False)
     costs = [done[s][1] for s in range(n_init)]
     best = min(range(n_init), key=lambda s: (costs[s], s))
     early = False
     if not done[best][2]:
         del done[best]
-        while best not in done and iters < max_iter:
+        while best not in done:
             step([best])
     best_centers = sorted(done[best][0], key=lambda c: tuple(c))
     points.unpersist()

@@ -35,13 +35,17 @@ def fit_star_model(train: DataFrame, text_col: str = "review_comment_message"):
     rows = train.where(F.col("review_score").isNotNull()).select(
         tokens(text_col).alias("_tokens"), F.col("review_score").cast("double").alias("_label")
     )
-    return star_pipeline().fit(rows)
+    return star_pipeline().fit(rows) if rows.take(1) else None
 
 
 def predict_stars(model, reviews: DataFrame, text_col: str = "review_comment_message") -> DataFrame:
     """Add ``model_stars`` and ``model_confidence`` (the winning class probability)."""
     from pyspark.ml.functions import vector_to_array
 
+    if model is None:  # nothing to learn from: no row can be scored
+        return reviews.limit(0).select(
+            "*", F.lit(1).alias("model_stars"), F.lit(0.0).alias("model_confidence")
+        )
     scored = model.transform(reviews.withColumn("_tokens", tokens(text_col)))
     prob = vector_to_array(F.col("_prob"))
     stars = F.col("_pred").cast("int")

@@ -63,7 +63,6 @@ def rfm_segments(
     k: int = 4,
     seed: int = 42,
     n_init: int = 10,
-    max_iter: int = 300,
 ) -> tuple[DataFrame, KMeansResult]:
     """K-means on the three z-scores: the best of ``n_init`` seeded starts.
 
@@ -71,7 +70,7 @@ def rfm_segments(
     monetary_z, and each customer gets its nearest segment mean, ties to the lower
     number. Returns the customer rows with ``segment`` and the fitted result.
     """
-    fit = fit_kmeans(scaled, key, Z_FEATURES, k=k, seed=seed, n_init=n_init, max_iter=max_iter)
+    fit = fit_kmeans(scaled, key, Z_FEATURES, k=k, seed=seed, n_init=n_init)
     segment = assign_expr(Z_FEATURES, fit.centers).cast("int").alias("segment")
     out = scaled.select(key, *RFM_FEATURES, segment)
     return out, fit

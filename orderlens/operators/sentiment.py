@@ -29,10 +29,6 @@ WRITTEN_COLUMNS = (
 )
 SCORED_COLUMNS = WRITTEN_COLUMNS + ("model_stars", "model_confidence", "model_sentiment")
 
-# A lexicon up to this many terms is inlined into the scoring expression as a map
-# literal; a larger one is joined to the exploded tokens instead.
-INLINE_LEXICON_LIMIT = 10_000
-
 
 def written_reviews(fact: DataFrame) -> DataFrame:
     """Orders whose review message holds a character that is not a Unicode space.
@@ -77,32 +73,18 @@ def lexicon_scores(
     """Sum the lexicon weights of a message's tokens and map the sum to stars.
 
     Stars are ``3 + sum`` clamped to 1..5 and the confidence is ``min(1, |sum| / 3)``.
-    A small lexicon is folded into the expression as a map literal, so scoring is a
-    narrow projection with no shuffle; a large one goes through a join on the term.
+    Tokens are joined with the lexicon on the term, whatever its size, and summed per
+    ``key_cols``, which must identify a row of ``reviews``.
     """
-    weights = lexicon_weights(lexicon)
-    small = weights.limit(INLINE_LEXICON_LIMIT + 1).collect()
-    if len(small) <= INLINE_LEXICON_LIMIT:
-        pairs = []
-        for r in small:
-            pairs += [F.lit(r["term"]), F.lit(int(r["weight"]))]
-        lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,bigint>")
-        score_sum = F.aggregate(
-            tokens(text_col),
-            F.lit(0).cast("long"),
-            lambda acc, t: acc + F.coalesce(F.try_element_at(lookup, t), F.lit(0).cast("long")),
-        )
-        out = reviews.withColumn("_sum", score_sum)
-    else:
-        exploded = reviews.select(*key_cols, F.explode(tokens(text_col)).alias("term"))
-        sums = (
-            exploded.join(weights, "term")
-            .groupBy(*key_cols)
-            .agg(F.sum("weight").alias("_sum"))
-        )
-        out = reviews.join(sums, list(key_cols), "left").withColumn(
-            "_sum", F.coalesce(F.col("_sum"), F.lit(0).cast("long"))
-        )
+    sums = (
+        reviews.select(*key_cols, F.explode(tokens(text_col)).alias("term"))
+        .join(lexicon_weights(lexicon), "term")
+        .groupBy(*key_cols)
+        .agg(F.sum("weight").alias("_sum"))
+    )
+    out = reviews.join(sums, list(key_cols), "left").withColumn(
+        "_sum", F.coalesce(F.col("_sum"), F.lit(0).cast("long"))
+    )
     stars, confidence = _stars_and_confidence(F.col("_sum"))
     return out.select(*reviews.columns, stars, confidence).transform(with_model_sentiment)
 

@@ -15,6 +15,12 @@ from pyspark.sql import types as T
 
 from orderlens.functions.expressions import tokens
 
+# Terms are counted in this many hashed slots, so no vocabulary is gathered or cut.
+TERM_SLOTS = 1 << 20
+REVIEWS_PER_TASK = 50_000
+# Far more passes than a fit takes until its centers stand still.
+MAX_PASSES = 100_000
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("topic", T.IntegerType()),
@@ -30,7 +36,6 @@ def negative_review_topics(
     k: int = 6,
     seed: int = 42,
     min_reviews: int = 51,
-    max_iter: int = 100,
 ) -> DataFrame:
     """Assign each negative review a topic in 0..k-1, or -1 when it has no token.
 
@@ -39,7 +44,7 @@ def negative_review_topics(
     Identical token counts give identical vectors and therefore the same topic.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
 
     from orderlens.plans.storage import materialize
 
@@ -57,15 +62,19 @@ def negative_review_topics(
         empty = neg.where(F.size("tokens") == 0).select("order_id", F.lit(-1).alias("topic"))
         if with_tokens.limit(1).count() == 0:
             return empty.select("order_id", F.col("topic").cast("int").alias("topic"))
-        counts = CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0).fit(with_tokens)
-        tf = counts.transform(with_tokens)
+        tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=TERM_SLOTS).transform(with_tokens)
         idf = IDF(inputCol="tf", outputCol="tfidf").fit(tf)
         vectors = Normalizer(inputCol="tfidf", outputCol="features", p=2.0).transform(
             idf.transform(tf)
         )
-        vectors = materialize(vectors.select("order_id", "features"))
+        # The start is drawn and the means are summed by partition and row, so both must not
+        # depend on the session's settings.
+        parts = 1 + with_tokens.count() // REVIEWS_PER_TASK
+        vectors = materialize(
+            vectors.select("order_id", "features").repartition(parts, "order_id").sortWithinPartitions("order_id")
+        )
         model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+            k=k, seed=seed, maxIter=MAX_PASSES, tol=0.0, featuresCol="features",
             predictionCol="cluster",
         ).fit(vectors)
         clustered = model.transform(vectors).select("order_id", "cluster")

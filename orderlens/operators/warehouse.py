@@ -112,6 +112,22 @@ def latest_review_per_order(reviews: DataFrame) -> DataFrame:
     )
 
 
+def latest_review_values(reviews: DataFrame) -> DataFrame:
+    """Score and message of each order's latest review (see ``latest_review_per_order``).
+
+    One aggregate per value over the grouping key itself: a query that needs only the
+    score does not read the messages, and one that needs neither drops the reviews.
+    """
+    latest = F.struct(
+        F.col("review_creation_date").isNull(), F.col("review_creation_date"), F.col("review_id")
+    )
+    return (
+        reviews.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(*[F.max_by(c, latest).alias(c) for c in ("review_score", "review_comment_message")])
+    )
+
+
 def fact_orders(
     purchases: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -122,9 +138,7 @@ def fact_orders(
     """
     orders, conflicts = unique_orders(purchases)
     totals = order_payment_totals(payments).select("order_id", "payment_value")
-    latest = latest_review_per_order(reviews).select(
-        "order_id", "review_score", "review_comment_message"
-    )
+    latest = latest_review_values(reviews)
     fact = (
         orders.join(totals, "order_id", "left")
         .join(latest, "order_id", "left")

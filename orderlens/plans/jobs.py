@@ -14,7 +14,7 @@ Folder layout under a run folder ``out``::
     out/reviews/agreement            CSV
     out/reviews/topic_summary        Parquet, only with more than 50 negative reviews
     out/segments/<result>            Parquet and CSV results
-    out/_stages/<n>_<stage>          completion markers of ``run_all_stages``
+    out/_stages/<n>_<stage>-<inputs> completion markers of ``run_all_stages``
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from orderlens.sources.schemas import (
     OPTIONAL_INPUTS,
     RAW_SCHEMAS,
     REQUIRED_INPUTS,
+    WAREHOUSE_SCHEMAS,
 )
 from orderlens.sources.warehouse_io import (
     has_marker,
@@ -53,10 +54,6 @@ STAGES = ("build_warehouse", "funnel_report", "review_sentiment_report",
           "customer_segmentation_report")
 
 
-def _count_rows(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
-
-
 def run_side_by_side(tasks: list[Callable[[], object]], workers: int = 4) -> list:
     """Run independent Spark actions from several driver threads.
 
@@ -71,6 +68,42 @@ def run_side_by_side(tasks: list[Callable[[], object]], workers: int = 4) -> lis
         return [f.result() for f in futures]
 
 
+def _marketing_inputs(raw: RawInputs) -> tuple[DataFrame | None, DataFrame | None]:
+    inputs = (raw.optional("marketing_leads"), raw.optional("closed_deals"))
+    return tuple(None if df is None else null_missing_tokens(df) for df in inputs)
+
+
+def warehouse_table(spark: SparkSession, raw: RawInputs, name: str) -> tuple[DataFrame, DataFrame | None]:
+    """A star-schema table, and the input rows of the keys it leaves out for their conflicts."""
+    if name == "fact_orders":
+        source, key = raw.clean("purchases"), "order_id"
+        table, conflicts = wh.fact_orders(source, raw.clean("order_payments"), raw.clean("order_reviews"))
+    elif name == "dim_customer":
+        source, key = raw.clean("shoppers"), "customer_id"
+        table, conflicts = wh.dim_customer(source)
+    elif name == "dim_product":
+        source, key = raw.clean("products"), "product_id"
+        table, conflicts = wh.dim_product(source, raw.clean("category_names"))
+    elif name == "dim_seller":
+        source, key = raw.clean("sellers"), "seller_id"
+        table, conflicts = wh.dim_seller(source)
+    else:
+        (source, deals), key = _marketing_inputs(raw), "mql_id"
+        table, conflicts = wh.fact_marketing_funnel(source, deals, spark=spark)
+        if source is None:
+            return table, None
+    return table, source.join(conflicts, key, "left_semi").distinct()
+
+
+def load_table(spark: SparkSession, raw: RawInputs, out: str, name: str) -> DataFrame:
+    """Write a star-schema table and its quarantine, overwriting both; return the stored table."""
+    table, conflicts = warehouse_table(spark, raw, name)
+    if conflicts is not None:
+        write_table(conflicts, os.path.join(out, "quarantine"), name)
+    write_table(table, out, name)
+    return read_table(spark, out, name, WAREHOUSE_SCHEMAS[name])
+
+
 def build_warehouse(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
     """Load every raw input, check keys, write the star schema; one row per table.
 
@@ -83,50 +116,18 @@ def build_warehouse(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
         raise MissingInputError(f"missing required raw inputs: {', '.join(missing)}")
     for name in REQUIRED_INPUTS:
         raw.table(name)
-    leads = raw.optional("marketing_leads")
-    deals = raw.optional("closed_deals")
-    leads = null_missing_tokens(leads) if leads is not None else None
-    deals = null_missing_tokens(deals) if deals is not None else None
-
-    fact, order_conflicts = wh.fact_orders(
-        raw.clean("purchases"), raw.clean("order_payments"), raw.clean("order_reviews")
-    )
-    customers, customer_conflicts = wh.dim_customer(raw.clean("shoppers"))
-    products, product_conflicts = wh.dim_product(raw.clean("products"), raw.clean("category_names"))
-    sellers, seller_conflicts = wh.dim_seller(raw.clean("sellers"))
-    marketing, lead_conflicts = wh.fact_marketing_funnel(leads, deals, spark=spark)
-
-    tables = {
-        "dim_customer": customers,
-        "dim_product": products,
-        "dim_seller": sellers,
-        "fact_orders": fact,
-        "fact_marketing_funnel": marketing,
-    }
-    quarantine = {
-        "dim_customer": raw.clean("shoppers").join(customer_conflicts, "customer_id", "left_semi"),
-        "dim_product": raw.clean("products").join(product_conflicts, "product_id", "left_semi"),
-        "dim_seller": raw.clean("sellers").join(seller_conflicts, "seller_id", "left_semi"),
-        "fact_orders": raw.clean("purchases").join(order_conflicts, "order_id", "left_semi"),
-    }
-    if leads is not None:
-        quarantine["fact_marketing_funnel"] = leads.join(lead_conflicts, "mql_id", "left_semi")
     violations = wh.key_violations(
         raw.clean("shoppers"), raw.clean("purchases"), raw.clean("products"),
-        raw.clean("category_names"), raw.clean("sellers"), leads,
+        raw.clean("category_names"), raw.clean("sellers"), _marketing_inputs(raw)[0],
     )
 
     def load(name):
-        return lambda: (name, _count_rows(spark, write_table(tables[name], out, name)))
-
-    def keep(name, rows):
-        return lambda: write_table(rows.distinct(), os.path.join(out, "quarantine"), name)
+        return lambda: (name, load_table(spark, raw, out, name).count())
 
-    counts = run_side_by_side([load(name) for name in WAREHOUSE_TABLES])
-    run_side_by_side(
-        [keep(name, rows) for name, rows in quarantine.items()]
+    counts = run_side_by_side(
+        [load(name) for name in WAREHOUSE_TABLES]
         + [lambda: write_table(violations, out, "key_violations")]
-    )
+    )[: len(WAREHOUSE_TABLES)]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
@@ -183,8 +184,11 @@ def review_sentiment_report(
     scored = spark.read.parquet(scored_path)
     write_csv(st.sentiment_agreement(scored), os.path.join(out, "agreement"), single_file=True)
     topics = tp.negative_review_topics(scored, k=topics_k, seed=seed)
+    summary = tp.topic_summary(topics, scored)
     if topics.limit(1).count() > 0:
-        write_table(tp.topic_summary(topics, scored), out, "topic_summary")
+        write_table(summary, out, "topic_summary")
+    elif has_marker(spark, os.path.join(out, "topic_summary")):
+        write_table(summary.limit(0), out, "topic_summary")  # an earlier run had topics
     return scored
 
 
@@ -215,7 +219,7 @@ def customer_segmentation_report(
 
 
 def run_all_stages(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
-    """Run the four jobs in order; a rerun skips stages already completed.
+    """Run the four jobs in order; a rerun on the same inputs skips stages already completed.
 
     A stage's marker is written only after all its outputs, and every output is
     written in overwrite mode, so a stage stopped half-way is simply run again.
@@ -242,9 +246,9 @@ def run_all_stages(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
             spark, warehouse, os.path.join(out, "segments"), scored=scored_reviews()
         ),
     }
-    rows = []
+    rows, version = [], raw.version()
     for i, stage in enumerate(STAGES, start=1):
-        marker = os.path.join(out, "_stages", f"{i}_{stage}")
+        marker = os.path.join(out, "_stages", f"{i}_{stage}-{version}")
         if not has_marker(spark, marker):
             steps[stage]()
             write_marker(spark, marker, "completed")
@@ -278,13 +282,11 @@ def raw_input_validation(raw: RawInputs, quarantine: str | None = None) -> DataF
 
     spark = raw.spark
     names = REQUIRED_INPUTS + OPTIONAL_INPUTS
-    for n in REQUIRED_INPUTS:
+    for n in names:
         if not raw.has(n):
-            raise MissingInputError(f"missing required raw input: {n}")
+            raise MissingInputError(f"missing raw input: {n}")
     parts = []
     for name in names:
-        if not raw.has(name):
-            continue
         df = raw.table(name)
         checks = []
         for f in RAW_SCHEMAS[name].fields:
@@ -354,8 +356,8 @@ def _raw_input_validation_sql() -> str:
     from orderlens.sources.schemas import DATE_COLUMNS, TIME_COLUMNS
 
     tokens = "(" + ", ".join("'" + t + "'" for t in MISSING_TOKENS) + ")"
-    time_re = TIME_PATTERN.strip("^$")
-    date_re = DATE_PATTERN.strip("^$")
+    time_re = TIME_PATTERN.lstrip("^")
+    date_re = DATE_PATTERN.lstrip("^")
     selects = []
     for name in REQUIRED_INPUTS + OPTIONAL_INPUTS:
         for f in RAW_SCHEMAS[name].fields:

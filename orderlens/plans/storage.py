@@ -8,8 +8,8 @@ the whole plan. Without a checkpoint folder they are persisted in memory and dis
 
 from __future__ import annotations
 
+import hashlib
 import os
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,5 +59,10 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "orderlens-output")
 
 
-def new_run_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(output_root(spark), name, uuid.uuid4().hex)
+def run_dir(spark: SparkSession, name: str, raw_dir: str) -> str:
+    """Where the job ``name`` keeps its results for one raw folder, the same on every run.
+
+    A rerun so overwrites what it wrote before, or resumes it.
+    """
+    source = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), name, source)

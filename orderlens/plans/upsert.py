@@ -2,7 +2,7 @@
 
 The order export is a change feed: the later of two different rows of an order
 wins, and an exact copy of a row already received counts at its first arrival.
-Each row carries an arrival position ``(batch, row)``; the stored state holds every
+Each row carries its arrival position (file time, file path, row); the stored state holds every
 distinct order row with its first arrival. Merging a batch is a union with the
 state followed by one aggregate per distinct row (a minimum over the position), so
 applying the same batch twice, or the rows in other batch sizes, gives the same
@@ -17,26 +17,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.expressions import parse_time
 from orderlens.operators import warehouse as wh
 from orderlens.sources.schemas import FACT_ORDERS
+from orderlens.sources.warehouse_io import has_marker, read_table, write_table
 
 ORDER_COLUMNS = list(wh.ORDER_COLUMNS)
 
 
-def with_arrival(purchases: DataFrame, batch: int) -> DataFrame:
-    """Parsed order rows tagged with their arrival position in batch ``batch``.
+def arrival():
+    """A row's place in the feed: the time and path of its file, then its place in the file."""
+    return F.struct(
+        F.col("_metadata.file_modification_time").alias("time"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
 
-    ``purchases`` must carry ``_row``, the row's position within its batch file
-    (``_metadata.row_index`` when read from Parquet).
-    """
-    from orderlens.functions.expressions import parse_time
-
-    return purchases.select(
-        "order_id", "customer_id", "order_status",
-        *[parse_time(c).alias(c) for c in wh.MILESTONES],
-        F.struct(F.lit(batch).cast("long").alias("batch"), F.col("_row").alias("row")).alias(
-            "_arrival"
-        ),
+
+def parsed_orders(feed: DataFrame) -> DataFrame:
+    """Order rows with parsed milestones and their ``_arrival``."""
+    return feed.select(
+        "order_id", "customer_id", "order_status", *[parse_time(c).alias(c) for c in wh.MILESTONES], "_arrival"
     )
 
 
@@ -59,21 +60,25 @@ def latest_orders(state: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
-def apply_batch(spark: SparkSession, state_dir: str, version: int, batch_rows: DataFrame) -> int:
-    """Merge ``batch_rows`` into state ``version`` and write version ``version + 1``."""
-    prev = None
-    if version > 0:
-        prev = spark.read.parquet(os.path.join(state_dir, f"v{version}"))
-    merged = merge_orders(prev, batch_rows)
-    merged.write.mode("overwrite").parquet(os.path.join(state_dir, f"v{version + 1}"))
-    return version + 1
+def apply_batch(spark: SparkSession, state_dir: str, batch_rows: DataFrame) -> DataFrame:
+    """Merge ``batch_rows`` into the newest state under ``state_dir`` and return the new one."""
+    version = 0
+    while has_marker(spark, os.path.join(state_dir, f"v{version + 1}")):
+        version += 1
+    before = spark.read.parquet(os.path.join(state_dir, f"v{version}")) if version else None
+    if before is not None:
+        merged = before.select("_arrival.file").distinct()
+        files = batch_rows.select("_arrival.file").distinct().join(merged, "file", "left_anti")
+        if not files.take(1):  # every file of the batch has been merged
+            return before
+    path = os.path.join(state_dir, f"v{version + 1}")
+    merge_orders(before, batch_rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def fact_from_state(state: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     totals = wh.order_payment_totals(payments).select("order_id", "payment_value")
-    latest = wh.latest_review_per_order(reviews).select(
-        "order_id", "review_score", "review_comment_message"
-    )
+    latest = wh.latest_review_values(reviews)
     return (
         state.join(totals, "order_id", "left")
         .join(latest, "order_id", "left")
@@ -81,30 +86,10 @@ def fact_from_state(state: DataFrame, payments: DataFrame, reviews: DataFrame) -
     )
 
 
-def upsert_in_batches(
-    spark: SparkSession,
-    purchases: DataFrame,
-    payments: DataFrame,
-    reviews: DataFrame,
-    state_dir: str,
-    n_batches: int = 3,
-    replay_last: bool = True,
+def update_facts(
+    spark: SparkSession, feed: DataFrame, payments: DataFrame, reviews: DataFrame, out: str
 ) -> DataFrame:
-    """Apply the order feed as ``n_batches`` consecutive row ranges, then build the facts.
-
-    ``purchases`` must carry ``_row`` (its position in the feed). With ``replay_last``
-    the last batch is delivered a second time, which must leave the state unchanged.
-    """
-    bounds = purchases.agg(F.max("_row").alias("m")).collect()[0]["m"]
-    n = (bounds or 0) + 1
-    size = max(1, -(-n // n_batches))
-    version = 0
-    batches = [(b, purchases.where((F.col("_row") >= b * size) & (F.col("_row") < (b + 1) * size)))
-               for b in range(n_batches)]
-    if replay_last:
-        batches.append(batches[-1])
-    for b, rows in batches:
-        local = rows.withColumn("_row", F.col("_row") - F.lit(b * size))
-        version = apply_batch(spark, state_dir, version, with_arrival(local, b))
-    state = spark.read.parquet(os.path.join(state_dir, f"v{version}"))
-    return fact_from_state(latest_orders(state), payments, reviews)
+    """Merge the feed's rows into the orders stored under ``out``, and write the facts anew."""
+    state = apply_batch(spark, os.path.join(out, "orders"), parsed_orders(feed))
+    facts = fact_from_state(latest_orders(state), payments, reviews)
+    return read_table(spark, write_table(facts, out, "fact_orders"), "", FACT_ORDERS)

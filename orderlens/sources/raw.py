@@ -7,6 +7,7 @@ cast to the declared schema in ``schemas.RAW_SCHEMAS``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -82,15 +83,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class RawInputs:
-    """The raw exports under one folder, read with declared schemas."""
+    """The raw exports under one folder, read with declared schemas.
+
+    Without ``fmt`` each input is Parquet if the folder has it so, else CSV.
+    """
 
     spark: SparkSession
     root: str
-    fmt: str = "parquet"
+    fmt: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, f"{name}.{self.fmt}")
+        path = os.path.join(self.root, f"{name}.")
+        csv = self.fmt is None and not _exists(self.spark, path + "parquet") and _exists(self.spark, path + "csv")
+        return path + ("csv" if csv else self.fmt or "parquet")
 
     def has(self, name: str) -> bool:
         return _exists(self.spark, self.path(name))
@@ -102,12 +108,23 @@ class RawInputs:
                 raise MissingInputError(f"raw input {name!r} not found at {self.path(name)}")
             try:
                 self._cache[name] = read_table(
-                    self.spark, self.path(name), RAW_SCHEMAS[name], self.fmt
+                    self.spark, self.path(name), RAW_SCHEMAS[name], self.path(name).rpartition(".")[2]
                 )
             except AnalysisException as e:
                 raise ValueError(f"raw input {name!r} does not match its declared schema: {e}")
         return self._cache[name]
 
+    def version(self) -> str:
+        """Changes whenever a file of the inputs does: a hash of their sizes and times."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        seen = []
+        for name in sorted(RAW_SCHEMAS):
+            if self.has(name):
+                path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+                fs = path.getFileSystem(conf)
+                seen.append((name, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
+        return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
+
     def optional(self, name: str) -> DataFrame | None:
         return self.table(name) if self.has(name) else None
 

@@ -38,7 +38,7 @@ def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
         "order_id",
         F.lit("o").alias("kind"),
         F.to_json(F.struct(*[F.col(c) for c in ORDER_COLUMNS])).alias("row_key"),
-        F.col("_arrival.t").cast("long").alias("t"),
+        F.unix_micros("_arrival.t").alias("t"),
         F.col("_arrival.f").alias("f"),
         F.col("_arrival.r").alias("r"),
         F.col("order_approved_at").isNotNull().cast("int").alias("a"),

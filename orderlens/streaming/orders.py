@@ -243,27 +243,34 @@ def streaming_review_scoring(
 ) -> DataFrame:
     """Score written reviews with the lexicon as they arrive; append to a Parquet table.
 
-    Exact copies and repeated (review id, order id) pairs are scored once. The file
-    sink's own commit log makes the appends exactly-once across restarts.
+    Exact copies and repeated (review id, order id) pairs are scored once; only written
+    reviews are remembered for that. Each micro-batch is scored as a table of its own and
+    written to its own folder, which a replay after a restart overwrites.
     """
     from orderlens.functions.expressions import is_written, rating_label
 
-    reviews = read_stream(spark, raw_dir, "order_reviews").dropDuplicates(["review_id", "order_id"])
-    written = reviews.where(is_written("review_comment_message")).select(
-        "review_id", "order_id", "review_score", "review_comment_message",
+    key = ("review_id", "order_id")
+    reviews = read_stream(spark, raw_dir, "order_reviews").where(is_written("review_comment_message"))
+    written = reviews.dropDuplicates(list(key)).select(
+        *key, "review_score", "review_comment_message",
         rating_label("review_score").alias("rating_sentiment"),
     )
-    scored = st.lexicon_scores(written, lexicon, key_cols=("review_id", "order_id"))
     table = os.path.join(out_dir, "scored_reviews")
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = st.lexicon_scores(batch.persist(), lexicon, key_cols=key)
+        scored.write.mode("overwrite").parquet(os.path.join(table, f"_batch={batch_id}"))
+        batch.unpersist()
+
     q = (
-        scored.writeStream.format("parquet").outputMode("append")
-        .option("path", table)
+        written.writeStream.outputMode("append")
+        .foreachBatch(score_batch)
         .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).drop("_batch")
 
 
 # ---------------------------------------------------------------------------

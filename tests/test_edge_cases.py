@@ -41,10 +41,10 @@ def test_two_meanings_of_days(spark):
 def test_strict_time_parse(spark):
     df = spark.createDataFrame(
         [("2021-02-28 10:00:00",), ("2021-02-30 10:00:00",), ("junk",), ("2021-02-28",),
-         ("0000-00-00 00:00:00",), ("2021-02-28T10:00:00",), (None,)], "t string")
+         ("0000-00-00 00:00:00",), ("2021-02-28T10:00:00",), (None,), ("2021-02-28 10:00:00\n",)], "t string")
     got = [r[0] for r in df.select(parse_time("t")).collect()]
     assert got[0] == dt.datetime(2021, 2, 28, 10)
-    assert got[1:] == [None] * 6
+    assert got[1:] == [None] * 7
 
 
 def test_rating_labels_null_is_negative(spark):
@@ -189,15 +189,14 @@ def test_lexicon_scores_accents_and_case(spark):
     }
 
 
-def test_lexicon_join_path_matches_inline_path(spark, monkeypatch):
-    lexicon = spark.createDataFrame([("ruim", -3), ("bom", 2)], "term string, weight int")
+def test_lexicon_of_any_size(spark):
+    terms = [("ruim", -3), ("bom", 2)] + [("x" + "abcdefghij"[i % 10] * (i // 10 + 1), 1) for i in range(2000)]
+    lexicon = spark.createDataFrame(terms, "term string, weight int")
     reviews = spark.createDataFrame(
-        [("o1", "bom bom ruim"), ("o2", "nada"), ("o3", "ruim")],
+        [("o1", "bom bom ruim"), ("o2", "nada"), ("o3", "ruim"), ("o4", None)],
         "order_id string, review_comment_message string")
-    inline = sorted(map(tuple, st.lexicon_scores(reviews, lexicon).collect()))
-    monkeypatch.setattr(st, "INLINE_LEXICON_LIMIT", 0)
-    joined = sorted(map(tuple, st.lexicon_scores(reviews, lexicon).collect()))
-    assert inline == joined
+    got = {r["order_id"]: r["model_stars"] for r in st.lexicon_scores(reviews, lexicon).collect()}
+    assert got == {"o1": 4, "o2": 3, "o3": 1, "o4": 3}
 
 
 def test_agreement_of_empty_input_is_null(spark):

@@ -35,15 +35,33 @@ def test_stream_equals_upsert(spark, odd_dir, out_dir):
 
 
 def test_upsert_does_not_depend_on_batching(spark, odd_dir, out_dir):
+    """Five batches, the last delivered twice, give the facts of one."""
     raw = RawInputs(spark, odd_dir)
-    feed = null_missing_tokens(raw.table("purchases").select("*", F.col("_metadata.row_index").alias("_row")))
-    one = upsert.upsert_in_batches(spark, feed, raw.clean("order_payments"), raw.clean("order_reviews"),
-                                   os.path.join(out_dir, "a"), n_batches=1, replay_last=False)
-    many = upsert.upsert_in_batches(spark, feed, raw.clean("order_payments"), raw.clean("order_reviews"),
-                                    os.path.join(out_dir, "b"), n_batches=5, replay_last=True)
+    feed = null_missing_tokens(raw.table("purchases").select("*", upsert.arrival().alias("_arrival")))
+    inputs = raw.clean("order_payments"), raw.clean("order_reviews")
+    one = upsert.update_facts(spark, feed, *inputs, os.path.join(out_dir, "a"))
+    many = None
+    for i in (0, 1, 2, 3, 4, 4):
+        batch = upsert.parsed_orders(feed.where(F.col("_arrival.row") % 5 == i))
+        many = upsert.merge_orders(many, batch)
+    many = upsert.fact_from_state(upsert.latest_orders(many), *inputs)
     assert rows(one) == rows(many)
 
 
+def test_upsert_orders_rows_across_files(spark, odd_dir, out_dir):
+    """Made-up exports: the later file wins, whatever the places of the rows in their files."""
+    schema = RawInputs(spark, odd_dir).table("purchases").schema
+    folder = os.path.join(out_dir, "purchases.parquet")
+    old = [("x", "c", "created", *[None] * 5), ("o", "c", "shipped", *[None] * 5)]
+    new = [("o", "c", "delivered", *[None] * 5)]
+    inputs = [RawInputs(spark, odd_dir).clean(n) for n in ("order_payments", "order_reviews")]
+    for batch in (old, new):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(folder)
+        feed = spark.read.parquet(folder).select("*", upsert.arrival().alias("_arrival"))
+        facts = upsert.update_facts(spark, feed, *inputs, os.path.join(out_dir, "facts"))
+    assert {r.order_id: r.order_status for r in facts.collect()} == {"x": "created", "o": "delivered"}
+
+
 def test_stream_resumes_after_stop(spark, sf001, out_dir):
     """Feed the orders in two files; a second run picks up only the new file."""
     import pyarrow.parquet as pq
@@ -88,7 +106,7 @@ def test_stream_review_scoring_equals_batch_scoring(spark, odd_dir, out_dir):
     written = reviews.where(is_written("review_comment_message")).select(
         "review_id", "order_id", "review_score", "review_comment_message",
         rating_label("review_score").alias("rating_sentiment"))
-    batch = st.lexicon_scores(written, raw.table("sentiment_lexicon"))
+    batch = st.lexicon_scores(written, raw.table("sentiment_lexicon"), key_cols=("review_id", "order_id"))
     assert rows(streamed) == rows(batch.select(*streamed.columns))
 
 
