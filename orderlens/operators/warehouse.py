@@ -486,15 +486,10 @@ FROM (SELECT DISTINCT {sql_clean('order_id')} AS order_id, payment_sequential,
 GROUP BY order_id
 """
 
-LATEST_REVIEW_PER_ORDER_SQL = f"""
+LATEST_REVIEW_PER_ORDER_SQL = """
 SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
   review_creation_date, review_answer_timestamp
-FROM (SELECT DISTINCT {sql_clean('review_id')} AS review_id, {sql_clean('order_id')} AS order_id,
-        review_score, {sql_clean('review_comment_title')} AS review_comment_title,
-        {sql_clean('review_comment_message')} AS review_comment_message,
-        {sql_clean('review_creation_date')} AS review_creation_date,
-        {sql_clean('review_answer_timestamp')} AS review_answer_timestamp
-      FROM order_reviews)
+FROM (SELECT DISTINCT * FROM order_reviews)
 WHERE order_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY order_id
   ORDER BY review_creation_date DESC NULLS FIRST, review_id DESC) = 1
