@@ -24,6 +24,10 @@ from orderlens.llm.storage import store
 CLUSTER = 2048
 #: Cluster centres at most; beyond, clusters grow and are cut.
 CENTRES = 16_384
+#: Nearest neighbours that link back, so that a search can reach every vector.
+BACK = 4
+#: Cosine from which two centres count as one.
+APART = 0.8
 #: Rows whose neighbours are gathered at once.
 STEP = 512
 
@@ -129,6 +133,16 @@ def _stack(vectors: pd.Series) -> np.ndarray:
     return table / np.linalg.norm(table, axis=1, keepdims=True)
 
 
+def _apart(centres: np.ndarray) -> np.ndarray:
+    """The centres without those too close to an earlier one: they would part a dense group."""
+    kept = np.empty_like(centres)
+    n = 0
+    for centre in centres:
+        if not n or (kept[:n] @ centre).max() < APART:
+            kept[n], n = centre, n + 1
+    return kept[:n]
+
+
 def _clusters(vectors: DataFrame, seed: int) -> DataFrame:
     """Each vector (id, label, vector, times) with the two clusters whose centres are nearest.
 
@@ -147,7 +161,7 @@ def _clusters(vectors: DataFrame, seed: int) -> DataFrame:
         .select("label", "centre")
         .toPandas()
     )
-    centres = vectors.sparkSession.sparkContext.broadcast({k: _stack(part["centre"]) for k, part in heads.groupby("label")})
+    centres = vectors.sparkSession.sparkContext.broadcast({k: _apart(_stack(part["centre"])) for k, part in heads.groupby("label")})
 
     def nearest(batches):
         for batch in batches:
@@ -193,7 +207,11 @@ def linked_vectors(vectors: DataFrame, least: float, settings: GraphSettings, se
     def build(cell: pd.DataFrame) -> pd.DataFrame:
         graph = build_graph(_stack(cell["vector"]), settings)
         ids = cell["id"].to_numpy()
-        return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in graph]})
+        near = [row[row >= 0].tolist() for row in graph]
+        for i, own in enumerate([row[:BACK] for row in near]):
+            for j in own:
+                near[j].append(i)
+        return pd.DataFrame({"id": ids, "near": [ids[row] for row in near]})
 
     lists = members.groupBy(CELL).applyInPandas(build, "id long, near array<long>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
