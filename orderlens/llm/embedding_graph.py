@@ -24,6 +24,8 @@ from orderlens.llm.storage import store
 CLUSTER = 2048
 #: Cluster centres at most; beyond, clusters grow and are cut.
 CENTRES = 16_384
+#: Pairs that a search looks at together; the others wait, so memory stays bounded.
+OPEN_PAIRS = 1 << 20
 #: Nearest neighbours that link back, so that a search can reach every vector.
 BACK = 4
 #: Cosine from which two centres count as one.
@@ -112,8 +114,9 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, st
     q = len(queries)
     seen = np.zeros((q, len(vectors)), bool)
     rows, found = np.repeat(np.arange(q), starts.shape[1]), starts.ravel()
-    hits = []
-    while len(rows):
+    hits, waiting = [], []
+    slice_ = max(1, OPEN_PAIRS // graph.shape[1])
+    while True:
         rows, found = rows[found >= 0], found[found >= 0]
         keys = np.unique(rows * len(vectors) + found)
         keys = keys[~seen.ravel()[keys]]
@@ -124,8 +127,11 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, st
         )
         rows, found = rows[inside], found[inside]
         hits.append((rows, found))
+        waiting += [(rows[i : i + slice_], found[i : i + slice_]) for i in range(0, len(rows), slice_)]
+        if not waiting:
+            return tuple(np.concatenate(v) for v in zip(*hits, strict=True))
+        rows, found = waiting.pop()
         rows, found = np.repeat(rows, graph.shape[1]), graph[found].ravel()
-    return tuple(np.concatenate(v) for v in zip(*hits, strict=True)) if hits else (np.zeros(0, int),) * 2
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
