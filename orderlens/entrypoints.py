@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import catalog as ct
 from orderlens.operators import classifier as clf
 from orderlens.operators import funnel as fn
+from orderlens.operators import journeys as jn
 from orderlens.operators import leads as ld
 from orderlens.operators import repeat as rp
 from orderlens.operators import segments as sg
@@ -308,17 +309,24 @@ def monthly_review_sentiment(spark, raw_dir):
     return st.monthly_review_sentiment(s.scored, s.fact)
 
 
-def reviews_with_sentiment(spark, raw_dir):
-    """Written reviews scored by a model the caller supplies.
+def reviews_with_sentiment(spark, raw_dir, make_predict=None):
+    """Written reviews scored by the caller's model, a factory for ``sentiment.batch_model_scores``.
 
-    Run from a raw folder alone there is no pretrained model to load, so the model
-    here is the naive Bayes classifier fitted on the ratings of the same reviews;
-    ``sentiment.batch_model_scores`` takes a real pretrained model instead.
+    Without one, the model is the naive Bayes classifier fitted on the ratings of the same
+    reviews.
     """
     written = Sources(spark, raw_dir).written
+    if make_predict is not None:
+        return st.reviews_with_sentiment(written, lambda rows: st.batch_model_scores(rows, make_predict))
     return st.reviews_with_sentiment(written, clf.trained_scorer(written))
 
 
+def sentiment_scorer_evaluation(spark, raw_dir, models=None):
+    """Precision and recall of the lexicon, a trained model and the caller's models by name."""
+    s = Sources(spark, raw_dir)
+    return clf.compare_scorers(s.written, s.raw.table("sentiment_lexicon"), models)
+
+
 def review_answer_hours(spark, raw_dir):
     """Hours from review creation to the seller's answer per review score."""
     return st.review_answer_hours(Sources(spark, raw_dir).clean("order_reviews"))
@@ -351,6 +359,60 @@ def top_complaint_themes(spark, raw_dir):
     return tp.top_complaint_themes(tp.topic_summary(s.topics, s.written))
 
 
+# --- journeys ------------------------------------------------------------------
+
+def payment_reconciliation(spark, raw_dir):
+    """Orders whose payments do not match the price and freight of their lines."""
+    s = Sources(spark, raw_dir)
+    return jn.payment_reconciliation(s.fact, s.clean("order_lines"), s.clean("order_payments"))
+
+
+def person_journeys(spark, raw_dir):
+    """Orders, deliveries, spend and review sentiment of every person, written as a table."""
+    s = Sources(spark, raw_dir)
+    return _stored(spark, raw_dir, "person_journeys", jn.person_journeys(s.fact, s.customers, s.scored))
+
+
+def lead_to_repeat_funnel(spark, raw_dir):
+    """From lead to deal, sale, delivery and repeat purchase, per traffic origin."""
+    s = Sources(spark, raw_dir)
+    return jn.lead_to_repeat_funnel(s.marketing, s.clean("order_lines"), s.fact, s.customers)
+
+
+def drop_off_reasons(spark, raw_dir):
+    """Review terms at each stage where orders stop, against those of all other orders."""
+    return jn.drop_off_reasons(Sources(spark, raw_dir).fact)
+
+
+def synthesis_report(spark, raw_dir):
+    """What delivery and reviews cost in repeat purchases; writes its parts beside the warehouse.
+
+    Stored warehouse tables and scored reviews are read if they are newer than the inputs.
+    """
+    raw = RawInputs(spark, raw_dir)
+
+    def stored(name, build):
+        from orderlens.sources.warehouse_io import written_at
+
+        path = f"{_run_dir(spark, 'warehouse', raw_dir)}/{name}"
+        return spark.read.parquet(path) if written_at(spark, path) > raw.changed_at() else build()
+
+    fact = stored("fact_orders", lambda: fact_orders(spark, raw_dir))
+    customers = stored("dim_customer", lambda: dim_customer(spark, raw_dir))
+    scored = stored("scored_reviews", lambda: _stored(
+        spark, raw_dir, "scored_reviews",
+        st.lexicon_sentiment(st.written_reviews(fact), raw.table("sentiment_lexicon")),
+    ))
+    persons = _stored(spark, raw_dir, "first_orders", rp.first_orders(fact, customers))
+    for name, rows in {
+        "repeat_purchase_by_late_delivery": rp.repeat_by_late_delivery(persons, fact),
+        "repeat_purchase_by_review_sentiment": rp.repeat_by_review_sentiment(persons, scored),
+        "drop_off_reasons": jn.drop_off_reasons(fact),
+    }.items():
+        _stored(spark, raw_dir, name, rows)
+    return _stored(spark, raw_dir, "synthesis_report", rp.repeat_drivers(persons, fact, scored))
+
+
 # --- segments ------------------------------------------------------------------
 
 def customer_rfm(spark, raw_dir):

@@ -8,10 +8,14 @@ is a narrow projection, so it scales with the reviews.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import rating_label, tokens
+from orderlens.operators.sentiment import batch_model_scores, lexicon_scores, with_model_sentiment
 
 HELD_OUT_SUFFIXES = ("0", "1")
 
@@ -79,3 +83,45 @@ def trained_scorer(train: DataFrame):
     """A scorer (``DataFrame -> DataFrame``) backed by a model fitted on ``train``."""
     model = fit_star_model(train)
     return lambda reviews: predict_stars(model, reviews)
+
+
+SENTIMENTS = ("negative", "neutral", "positive")
+
+
+def _precision_recall(scored: DataFrame, scorer: str) -> DataFrame:
+    """Three rows, one per sentiment, also when nothing was scored."""
+    rated, predicted = F.col("rating_sentiment"), F.col("model_sentiment")
+    counts = scored.agg(*[
+        F.struct(
+            F.lit(label).alias("label"),
+            F.count_if(rated == label).alias("n_rated"),
+            F.count_if(predicted == label).alias("n_predicted"),
+            F.count_if((rated == label) & (predicted == label)).alias("n_correct"),
+        ).alias(label)
+        for label in SENTIMENTS
+    ])
+    correct = F.col("n_correct").cast("double")
+    return counts.select(F.inline(F.array(*SENTIMENTS))).select(
+        F.lit(scorer).alias("scorer"), "*",
+        F.try_divide(correct, F.col("n_predicted").cast("double")).alias("precision"),
+        F.try_divide(correct, F.col("n_rated").cast("double")).alias("recall"),
+    )
+
+
+def compare_scorers(
+    written: DataFrame, lexicon: DataFrame, models: dict[str, Callable[[], Callable]] | None = None
+) -> DataFrame:
+    """Precision and recall of review scorers per sentiment, on held-out rated reviews.
+
+    Compares the lexicon, a classifier trained on the other reviews (left out if there are
+    none), and the caller's ``models``: for each name a factory as ``batch_model_scores`` takes.
+    """
+    rated = written.where(F.col("review_score").isNotNull())
+    held = rated.where(is_held_out())
+    scored = {"lexicon": lexicon_scores(held, lexicon)}
+    model = fit_star_model(rated.where(~is_held_out()))
+    if model is not None:
+        scored["trained"] = with_model_sentiment(predict_stars(model, held))
+    for name, make_predict in (models or {}).items():
+        scored[name] = batch_model_scores(held, make_predict)
+    return reduce(DataFrame.union, [_precision_recall(rows, name) for name, rows in scored.items()])

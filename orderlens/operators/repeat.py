@@ -127,6 +127,50 @@ def repeat_by_segment(persons: DataFrame, segments: DataFrame) -> DataFrame:
     return repeat_rates(rows, F.col("segment")).withColumnRenamed("driver", "segment")
 
 
+def repeat_drivers(persons: DataFrame, fact: DataFrame, scored: DataFrame) -> DataFrame:
+    """How much of the lost repeat business goes with each fault of a first order.
+
+    Drivers are a late or missing delivery, a rating of 1 or 2, a negative text, and any of
+    them. ``drop_off_share`` is the share of the persons who did not return that would have,
+    had the exposed returned as often as the others. Drivers overlap. All four are counted in
+    one aggregate, so there are always four rows.
+    """
+    first = fact.select(
+        F.col("order_id").alias("first_order_id"),
+        F.coalesce(
+            calendar_days("order_estimated_delivery_date", "order_delivered_customer_date") > 0, F.lit(True)
+        ).alias("delivery"),
+        F.col("review_score").isin(1, 2).alias("rating"),
+    )
+    texts = scored.select(
+        F.col("order_id").alias("first_order_id"), (F.col("model_sentiment") == "negative").alias("text")
+    )
+    rows = persons.join(first, "first_order_id").join(texts, "first_order_id", "left")
+    rows = rows.select("repeated", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("delivery", "rating", "text")])
+    rows = rows.withColumn("any", F.col("delivery") | F.col("rating") | F.col("text"))
+    drivers = ("delivery", "rating", "text", "any")
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("_persons"), F.count_if("repeated").alias("_repeaters"),
+        *[F.struct(
+            F.lit(d).alias("driver"), F.count_if(d).alias("exposed"),
+            F.count_if(F.col(d) & F.col("repeated")).alias("_again"),
+        ).alias(d) for d in drivers],
+    ).select("_persons", "_repeaters", F.inline(F.array(*drivers)))
+
+    def ratio(a, b):
+        return F.try_divide(a.cast("double"), b.cast("double"))
+
+    exposed, again, n, repeaters = (F.col(c) for c in ("exposed", "_again", "_persons", "_repeaters"))
+    rates = counts.withColumn("exposed_rate", ratio(again, exposed)).withColumn(
+        "other_rate", ratio(repeaters - again, n - exposed)
+    )
+    return rates.select(
+        "driver", "exposed", "exposed_rate", "other_rate",
+        ratio(F.col("exposed_rate"), F.col("other_rate")).alias("rate_ratio"),
+        ratio(exposed * (F.col("other_rate") - F.col("exposed_rate")), n - repeaters).alias("drop_off_share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # The same results as plain SQL over the raw tables, for checking with DuckDB.
 

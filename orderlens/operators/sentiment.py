@@ -103,7 +103,7 @@ def batch_model_scores(
 
     ``make_predict()`` runs once per Python worker and returns ``predict(texts)``, where
     ``texts`` is a NumPy array of strings and the result is a pair of arrays
-    ``(stars, confidence)``. Typical models are ONNX sentiment classifiers loaded with
+    ``(labels, confidence)``. A label starts with its stars: 4 and ``4 stars`` are 4. Typical models are ONNX sentiment classifiers loaded with
     ``onnxruntime`` and a ``tokenizers`` tokenizer, truncating long texts.
     """
     from pyspark.ml.functions import predict_batch_udf
@@ -114,9 +114,9 @@ def batch_model_scores(
         def run(texts):
             import numpy as np
 
-            stars, conf = predict(texts)
+            labels, conf = predict(texts)
             return {
-                "model_stars": np.asarray(stars, dtype="int32"),
+                "model_stars": np.array([int(str(label)[0]) for label in labels], dtype="int32"),
                 "model_confidence": np.asarray(conf, dtype="float64"),
             }
 

@@ -114,8 +114,8 @@ class RawInputs:
                 raise ValueError(f"raw input {name!r} does not match its declared schema: {e}")
         return self._cache[name]
 
-    def version(self) -> str:
-        """Changes whenever a file of the inputs does: a hash of their sizes and times."""
+    def _states(self) -> list[tuple[str, int, int]]:
+        """(name, bytes, modification time in milliseconds) of every input that exists."""
         jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
         seen = []
         for name in sorted(RAW_SCHEMAS):
@@ -123,7 +123,15 @@ class RawInputs:
                 path = jvm.org.apache.hadoop.fs.Path(self.path(name))
                 fs = path.getFileSystem(conf)
                 seen.append((name, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
-        return hashlib.sha1(repr(seen).encode()).hexdigest()[:12]
+        return seen
+
+    def version(self) -> str:
+        """Changes whenever a file of the inputs does: a hash of their sizes and times."""
+        return hashlib.sha1(repr(self._states()).encode()).hexdigest()[:12]
+
+    def changed_at(self) -> int:
+        """When an input last changed, in milliseconds."""
+        return max((time for _, _, time in self._states()), default=0)
 
     def optional(self, name: str) -> DataFrame | None:
         return self.table(name) if self.has(name) else None

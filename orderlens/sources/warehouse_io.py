@@ -78,6 +78,15 @@ def has_marker(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def written_at(spark: SparkSession, path: str) -> int:
+    """When a table was completely written, in milliseconds; 0 if it was not."""
+    done = os.path.join(path, "_SUCCESS")
+    if not has_marker(spark, path):
+        return 0
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(done)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime()
+
+
 def register_warehouse_views(spark: SparkSession, root: str) -> list[str]:
     """Expose the warehouse tables of ``root`` to SQL as temporary views.
 
