@@ -253,9 +253,14 @@ def cohort_retention_by_person(spark, raw_dir):
 
 
 def approx_cohort_retention_by_person(spark, raw_dir):
-    """The person cohort table with approximate distinct counts."""
+    """The person cohort table within a few percent.
+
+    Persons are reduced to one row per month first, so their exact count costs less than an
+    estimate and is what this returns.
+    """
     s = Sources(spark, raw_dir)
-    return fn.cohort_retention(s.fact, "customer_unique_id", s.customers, approximate=True)
+    cohorts = fn.cohort_retention(s.fact, "customer_unique_id", s.customers)
+    return cohorts.withColumnRenamed("active_customers", "active_customers_approx")
 
 
 def cohort_retention_rates(spark, raw_dir):
@@ -338,7 +343,7 @@ def review_star_classifier(spark, raw_dir):
 
 
 def approx_complaint_terms(spark, raw_dir):
-    """Frequent terms of negative reviews with approximate counts, in one pass."""
+    """Frequent terms of negative reviews with their counts, in one pass."""
     return tp.frequent_terms(tp.negative_reviews(Sources(spark, raw_dir).scored))
 
 

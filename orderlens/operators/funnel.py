@@ -171,8 +171,6 @@ def cohort_retention(
     fact: DataFrame,
     customer_key: str = "customer_id",
     customers: DataFrame | None = None,
-    approximate: bool = False,
-    rsd: float = 0.01,
 ) -> DataFrame:
     """Active customers per (first purchase month, month offset).
 
@@ -193,14 +191,10 @@ def cohort_retention(
             "month_number"
         )
     )
-    if approximate:
-        measure = F.approx_count_distinct(customer_key, rsd).alias("active_customers_approx")
-    else:
-        # (customer, month) pairs are distinct, so a plain count is a distinct count.
-        measure = F.count(F.lit(1)).alias("active_customers")
-    out = cells.groupBy("cohort_month", "month_number").agg(measure)
-    name = "active_customers_approx" if approximate else "active_customers"
-    return out.select("cohort_month", "month_number", F.col(name).cast("long"))
+    # (customer, month) pairs are distinct, so a plain count is a distinct count.
+    return cells.groupBy("cohort_month", "month_number").agg(
+        F.count(F.lit(1)).cast("long").alias("active_customers")
+    )
 
 
 def cohort_retention_rates(cohorts: DataFrame) -> DataFrame:
@@ -231,26 +225,40 @@ def monthly_active_persons(
     )
 
 
+#: Neighbouring values that are counted together to find the middle ones.
+MEDIAN_SPAN = 4096
+
+
 def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Exact median of ``value`` per ``group``, the mean of the two middle values if even.
 
-    Rows are first counted per distinct (group, value), a partial aggregate, so the
-    work after the shuffle is bounded by the number of distinct values, not rows.
-    Running counts over the values in order (a window per group, which sorts and
-    spills rather than holding a map in memory) locate the middle rank(s).
+    Rows are first counted per distinct (group, value), a partial aggregate. Counts of
+    whole spans of ``MEDIAN_SPAN`` values then tell which one or two spans hold the middle
+    ranks, and only their values are ranked: no task orders all values of a group.
     """
-    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(group).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_span", F.floor(F.col(value) / MEDIAN_SPAN)
+    )
+
+    def running(*keys, by):
+        return Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    low_rank, high_rank = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = (
+        counts.groupBy(F.col(group).alias("_g"), F.col("_span").alias("_s"))
+        .agg(F.sum("_c").alias("_rows"))
+        .select(
+            "_g", "_s", "_rows",
+            (F.sum("_rows").over(running("_g", by="_s")) - F.col("_rows")).alias("_before"),
+            F.sum("_rows").over(Window.partitionBy("_g")).alias("_n"),
+        )
+        .where((F.col("_before") < high_rank) & (F.col("_before") + F.col("_rows") >= low_rank))
+    )
+    ranked = (
+        counts.join(middle, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_span") == F.col("_s")))
+        .withColumn("_hi", F.col("_before") + F.sum("_c").over(running(group, "_span", by=value)))
+        .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
     )
-    whole = Window.partitionBy(group)
-    ranked = counts.select(
-        group, value, "_c",
-        F.sum("_c").over(upto).alias("_hi"),
-        F.sum("_c").over(whole).alias("_n"),
-    ).withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-    low_rank = F.floor((F.col("_n") + 1) / 2)
-    high_rank = F.floor(F.col("_n") / 2) + 1
 
     def at(rank):
         return F.min(F.when((F.col("_lo") <= rank) & (rank <= F.col("_hi")), F.col(value)))

@@ -157,47 +157,19 @@ def top_complaint_themes(summary: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def frequent_terms(
-    messages: DataFrame, support: float = 0.005, error: float = 0.001
-) -> DataFrame:
-    """Terms holding at least ``support`` of all token occurrences, counts within ``error``.
-
-    One pass in the style of lossy counting: every task counts its own tokens and
-    keeps only those above ``error`` of its own occurrences, so the shuffle carries at
-    most ``1 / error`` terms per task however large the vocabulary. A dropped term
-    loses at most ``error`` of that task's occurrences, so each count is low by at most
-    ``error`` of the total and never high. Terms are reported at ``support - error``
-    or more of the total, which keeps every term at ``support`` or more and none
-    under ``support - error``.
+def frequent_terms(messages: DataFrame, support: float = 0.005) -> DataFrame:
+    """Terms holding at least ``support`` of all token occurrences, with their counts.
+
+    Tokens are counted per term before the shuffle, and the total is the sum of these
+    counts, so the messages are read once.
     """
-    occ = messages.select(F.explode(tokens("review_comment_message")).alias("term"))
-    schema = "term string, n long"
-
-    def count_partition(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for b in batches:
-            total += len(b)
-            counts = counts.add(b["term"].value_counts(), fill_value=0)
-        if total == 0:
-            return
-        kept = counts[counts > error * total]
-        yield pd.DataFrame({"term": kept.index.astype(object), "n": kept.values.astype("int64")})
-        yield pd.DataFrame({"term": [None], "n": [total]})
-
-    partial = occ.mapInPandas(count_partition, schema)
-    merged = partial.groupBy("term").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("term").isNull()).select(F.col("n").alias("_total"))
-    threshold = support - error
-    return (
-        merged.where(F.col("term").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.lit(threshold) * F.col("_total"))
-        .select(
-            "term",
-            F.col("n").cast("long").alias("count_approx"),
-            (F.col("n") / F.col("_total")).cast("double").alias("share"),
-        )
+    counts = (
+        messages.select(F.explode(tokens("review_comment_message")).alias("term"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("count_approx"))
+    )
+    total = counts.agg(F.sum("count_approx").alias("_total"))
+    share = F.col("count_approx") / F.col("_total")
+    return counts.crossJoin(F.broadcast(total)).where(share >= support).select(
+        "term", "count_approx", share.alias("share")
     )

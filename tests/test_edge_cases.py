@@ -216,3 +216,10 @@ def test_exact_median_odd_even_and_skewed(spark):
     df = spark.createDataFrame(rows, "g string, v long")
     got = {r["g"]: r["median"] for r in fn.exact_median(df, "g", "v").collect()}
     assert got == {"a": 3.0, "b": 2.5, "c": 7.0}
+
+
+def test_exact_median_across_spans_and_null_groups(spark):
+    values = {"even": [-9000, 5, 100_000, 200_000], "odd": [1, 2, 50_000], None: [7, 9_999_999]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v long")
+    got = {r["g"]: r["median"] for r in fn.exact_median(df, "g", "v").collect()}
+    assert got == {"even": 50_002.5, "odd": 2.0, None: 5_000_003.0}
