@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import catalog as ct
 from orderlens.operators import classifier as clf
+from orderlens.operators import delivery_risk as dr
 from orderlens.operators import funnel as fn
 from orderlens.operators import journeys as jn
 from orderlens.operators import leads as ld
@@ -378,6 +379,13 @@ def person_journeys(spark, raw_dir):
     return _stored(spark, raw_dir, "person_journeys", jn.person_journeys(s.fact, s.customers, s.scored))
 
 
+def late_delivery_risk(spark, raw_dir):
+    """How likely each recent order was to arrive late, judged by what was known at purchase."""
+    s = Sources(spark, raw_dir)
+    sellers = wh.dim_seller(s.clean("sellers"))[0]
+    return dr.late_delivery_risk(s.fact, s.clean("order_lines"), s.customers, sellers)
+
+
 def lead_to_repeat_funnel(spark, raw_dir):
     """From lead to deal, sale, delivery and repeat purchase, per traffic origin."""
     s = Sources(spark, raw_dir)
