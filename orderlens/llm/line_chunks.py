@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents, found as content-defined chunks of lines.
 
 Chunks end where the lines themselves say so, not after a count, so a passage is cut alike
-wherever it stands. Everything here is built from Spark's own column functions.
+wherever it stands. A line that holds a whole paragraph is taken sentence by sentence, or a
+passage in its midst would go unseen. Everything here is built from Spark's own column functions.
 """
 
 from __future__ import annotations
@@ -9,44 +10,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Lines end behind a line break, and behind a sentence that another follows.
+LINE_ENDS = r"(?<=\n)|(?<=[.!?] )"
 
-def line_chunks(text: Column, average_lines: int, long_words: int) -> Column:
-    """A text's chunks as an array of strings; joined by line breaks they give the text again.
 
-    A hash rolls over the hashes of each two neighbouring lines; where it is divisible by
-    `average_lines`, a chunk ends behind them. A line of `long_words` words or more is a chunk
-    of its own.
+def line_chunks(text: Column, long_words: int) -> Column:
+    """A text's chunks as an array of (lines, text); their texts joined give the text again.
+
+    A hash rolls over the hashes of each two neighbouring lines; a chunk ends where it is greater
+    than the one before and the one behind, so chunks have two lines or more, three on average.
+    A line of `long_words` words or more is a chunk of its own.
     """
-    lines = F.split(text, "\n", -1)
-    marked = F.transform(
-        lines,
-        lambda line: F.struct(
-            F.xxhash64(line).alias("hash"),
-            (F.length(line) - F.length(F.translate(line, " ", "")) >= long_words - 1).alias("long"),
-        ),
-    )
 
-    def cuts(marks: Column) -> Column:
-        """Positions (from 1) of the lines that begin a chunk, and one past the end."""
-        size = F.size(marks)
-        begins = lambda i: (
-            (i == 1)
-            | F.element_at(marks, i)["long"]
-            | F.element_at(marks, i - 1)["long"]
-            | (
-                (i > 2)
-                & (F.pmod(F.xxhash64(F.element_at(marks, i - 1)["hash"], F.element_at(marks, F.greatest(i - 2, F.lit(1)))["hash"]), F.lit(average_lines)) == 0)
-            )
+    def marks(lines: Column) -> Column:
+        hashes = F.transform(lines, lambda line: F.xxhash64(F.rtrim(line, F.lit(" \r\n"))))
+        is_long = lambda line: (F.octet_length(line) >= 2 * long_words - 1) & (_blanks(line) >= long_words - 1)
+        return F.struct(
+            lines.alias("lines"),
+            _let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(F.get(h, i - 1), x))).alias("rolled"),
+            F.transform(lines, is_long).alias("long"),
         )
-        return F.concat(F.filter(F.sequence(F.lit(1), size), begins), F.array(size + 1))
 
-    def pieces(bounds: Column, all_lines: Column) -> Column:
-        return F.transform(
-            F.slice(bounds, 1, F.size(bounds) - 1),
-            lambda start, i: F.array_join(F.slice(all_lines, start, F.element_at(bounds, i + 2) - start), "\n"),
+    def starts(v: Column) -> Column:
+        """Positions (from 0) of the lines that begin a chunk, and one past the end."""
+        size, rolled, long = F.size(v["lines"]), v["rolled"], v["long"]
+        begins = lambda i: (
+            (i == 0)
+            | ((F.get(rolled, i - 1) > F.get(rolled, i - 2)) & (F.get(rolled, i - 1) > F.get(rolled, i)))
+            | F.get(long, i)
+            | F.get(long, i - 1)
         )
+        return F.concat(F.filter(F.sequence(F.lit(0), size - 1), begins), F.array(size))
 
-    return _let(F.struct(lines.alias("lines"), marked.alias("marks")), lambda v: _let(cuts(v["marks"]), lambda c: pieces(c, v["lines"])))
+    def pieces(bounds: Column, lines: Column) -> Column:
+        def piece(start: Column, i: Column) -> Column:
+            count = F.get(bounds, i + 1) - start
+            return F.struct(count.alias("lines"), F.array_join(F.slice(lines, start + 1, count), "").alias("text"))
+
+        return F.transform(F.slice(bounds, F.lit(1), F.size(bounds) - 1), piece)
+
+    return _let(F.split(text, LINE_ENDS, -1), lambda lines: _let(marks(lines), lambda v: _let(starts(v), lambda b: pieces(b, v["lines"]))))
 
 
 def _let(value: Column, use) -> Column:
@@ -54,21 +57,28 @@ def _let(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _blanks(text: Column) -> Column:
+    return F.length(text) - F.length(F.translate(text, " ", ""))
+
+
 def drop_repeated_chunks(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", average_lines: int = 2, long_words: int = 50
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = 40, long_words: int = 50
 ) -> DataFrame:
     """The documents with every repeated chunk removed from all places but its first.
 
-    Only chunks of several lines, or of one line with at least `long_words` words, count. The
-    first place is that with the smallest id, then the earliest in the text. Chunks with equal
-    hashes are removed only if all their texts are equal byte by byte. A document keeps its
+    Only chunks of several lines, or of one line with at least `long_words` words, count, and
+    none shorter than `least_chars`, as short phrases repeat by chance. The first place is that
+    with the smallest id, then the earliest in the text. Chunks with equal hashes are removed only
+    if all their texts are equal byte by byte, white space at the end aside. A document keeps its
     row and other columns even if nothing of its text is left; a null text stays null. Rows
     that share an id are one document, so repeated rows keep their text. Rows without an id
     keep theirs too.
     """
-    chunks = line_chunks(F.col(text_col), average_lines, long_words)
-    places = docs.select(F.col(id_col).alias("id"), F.posexplode(chunks).alias("place", "chunk")).where(
-        F.col("chunk").contains("\n") | (F.length("chunk") - F.length(F.translate("chunk", " ", "")) >= long_words - 1)
+    chunks = line_chunks(F.col(text_col), long_words)
+    places = (
+        docs.select(F.col(id_col).alias("id"), F.posexplode(chunks).alias("place", "chunk"))
+        .select("id", "place", F.col("chunk.lines").alias("lines"), F.rtrim(F.col("chunk.text"), F.lit(" \r\n")).alias("chunk"))
+        .where((F.length("chunk") >= least_chars) & ((F.col("lines") > 1) | (_blanks(F.col("chunk")) >= long_words - 1)))
     )
     hashed = places.withColumn("hash", F.xxhash64("chunk"))
     repeated = (
@@ -85,7 +95,7 @@ def drop_repeated_chunks(
         .agg(F.collect_set("place").alias("places"))
     )
     left = F.filter(chunks, lambda chunk, i: ~F.array_contains(again["places"], i))
-    text = F.when(again["places"].isNull(), docs[text_col]).otherwise(F.array_join(left, "\n"))
+    text = F.when(again["places"].isNull(), docs[text_col]).otherwise(F.array_join(F.transform(left, lambda chunk: chunk["text"]), ""))
     return docs.join(again, docs[id_col] == again["id"], "left").select(
         *(text.alias(c) if c == text_col else docs[c] for c in docs.columns)
     )

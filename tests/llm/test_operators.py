@@ -141,6 +141,25 @@ def test_repeated_passages_stay_once(spark):
     assert got[1].startswith(own[2]) and len(got[1]) < len(texts[1]) - len(passage) / 2
 
 
+def test_passage_in_the_midst_of_a_line_goes(spark):
+    draw = random.Random(9)
+    speech = lambda n: " ".join(sentence(draw, 8) + "." for _ in range(n))
+    passage = speech(12)
+    texts = [f"{speech(5)} {sentence(draw, 3)} {passage} {speech(4)}\n{speech(3)}" for _ in range(6)] + ["Yes. No. Thank you.\n" + speech(6) for _ in range(3)]
+    got = [r.text for r in line_chunks.drop_repeated_chunks(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[6:] == texts[6:]
+    words = passage.split()
+    for text, old in zip(got[1:6], texts[1:6], strict=True):
+        assert not any(" ".join(words[i : i + 50]) in text for i in range(len(words) - 49))
+        before, after = old.split(passage)
+        assert text.startswith(before) and text.endswith(after)
+
+
+def test_chunks_join_to_the_text(spark, texts):
+    whole = F.array_join(F.transform(line_chunks.line_chunks(F.col("text"), 50), lambda c: c["text"]), "")
+    assert docs(spark, texts).where(~whole.eqNullSafe(F.col("text"))).count() == 0
+
+
 def test_targets_and_positions_of_the_mix(spark, texts):
     sources = [["a", "b", None, "é"][i % 4] if i % 3 else "a" for i in range(len(texts))]
     plan = curriculum.mix_plan(docs(spark, texts, sources), [(4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (2.0, 2.0, 2.0)])
