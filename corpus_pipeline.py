@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import curriculum, line_chunks, packing, quality, simhash
 from orderlens.llm.queries import SCHEDULES, tokenizer_file
-from orderlens.llm.storage import new_folder
+from orderlens.llm.storage import in_written_order, new_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2048, end_id=1)
+    """Pack the documents' tokens into sequences, numbered in order of training."""
+    return packing.pack_documents(in_written_order(docs), tokenizer_file("word_bpe_49k.json"), 2048, end_id=1)
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +37,18 @@ def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+def in_written_order(table: DataFrame) -> DataFrame:
+    """A table read from files, its rows and partitions again in the order in which they were written.
+
+    Reading deals files out by size. Names count up with the partitions that were written.
+    """
+    name = F.col("_metadata.file_name")
+    order = [F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name, F.col("_metadata.row_index")]
+    keys = [f"_written_{i}" for i in range(len(order))]
+    placed = table.select("*", *(column.alias(key) for column, key in zip(order, keys, strict=True)))
+    return placed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a table that `store` wrote in this run and nothing reads any more."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from orderlens.llm import archives, curriculum, embedding_graph, line_chunks, packing, page_text, quality, simhash, token_counts, token_files
 from orderlens.llm.bit_trie import near_pairs
 from orderlens.llm.components import connected_components
@@ -107,6 +108,22 @@ def test_token_counts_files_and_packing_hold_the_library_ids(spark, texts):
         assert at <= 256
 
 
+def test_sequences_follow_the_order_of_the_files(spark, tmp_path):
+    """Later files are larger, so that they are read first."""
+    draw = random.Random(4)
+    texts = [sentence(draw, 2500) for _ in range(15)]
+    part = F.when(F.col("doc_id") < 1, 0).when(F.col("doc_id") < 3, 1).when(F.col("doc_id") < 7, 2).otherwise(3)
+    for number in range(4):
+        path = f"{tmp_path}/{number}"
+        docs(spark, texts).where(part == number).coalesce(1).sortWithinPartitions("doc_id").write.parquet(path)
+        (file,) = (f for f in os.listdir(path) if f.endswith(".parquet"))
+        os.makedirs(f"{tmp_path}/all", exist_ok=True)
+        os.link(f"{path}/{file}", f"{tmp_path}/all/part-0000{number}{file[10:]}")
+    packed = corpus_pipeline.training_sequences(spark, spark.read.parquet(f"{tmp_path}/all"), "")
+    firsts = packed.where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [r.doc_id for r in firsts] == list(range(15))
+
+
 def test_best_fill_is_the_best(spark):
     draw = random.Random(1)
     for _ in range(200):
