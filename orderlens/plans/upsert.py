@@ -53,6 +53,13 @@ def merge_orders(state: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     return rows.groupBy(*ORDER_COLUMNS).agg(F.min("_arrival").alias("_arrival"))
 
 
+def new_rows(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """The batch's rows that would change the state: unknown ones, and those that arrived before their known copy."""
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ORDER_COLUMNS]
+    earlier = F.col("known._arrival") <= F.col("new._arrival")
+    return batch_rows.alias("new").join(state.alias("known"), [*same, earlier], "left_anti")
+
+
 def latest_orders(state: DataFrame) -> DataFrame:
     """Per order, the distinct row that arrived last."""
     row = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
@@ -66,11 +73,8 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_rows: DataFrame) -> D
     while has_marker(spark, os.path.join(state_dir, f"v{version + 1}")):
         version += 1
     before = spark.read.parquet(os.path.join(state_dir, f"v{version}")) if version else None
-    if before is not None:
-        merged = before.select("_arrival.file").distinct()
-        files = batch_rows.select("_arrival.file").distinct().join(merged, "file", "left_anti")
-        if not files.take(1):  # every file of the batch has been merged
-            return before
+    if before is not None and not new_rows(before, batch_rows).take(1):
+        return before
     path = os.path.join(state_dir, f"v{version + 1}")
     merge_orders(before, batch_rows).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -48,6 +48,23 @@ def test_upsert_does_not_depend_on_batching(spark, odd_dir, out_dir):
     assert rows(one) == rows(many)
 
 
+def test_upsert_takes_every_batch_of_a_file(spark, odd_dir, out_dir):
+    """Batches of one file, then a made-up export that replaces it under its name; a repeated batch adds no state."""
+    raw = RawInputs(spark, odd_dir)
+    feed = null_missing_tokens(raw.table("purchases").select("*", upsert.arrival().alias("_arrival")))
+    inputs = raw.clean("order_payments"), raw.clean("order_reviews")
+    one = upsert.update_facts(spark, feed, *inputs, os.path.join(out_dir, "a"))
+    for i in (2, 0, 1, 1):
+        many = upsert.update_facts(spark, feed.where(F.col("_arrival.row") % 3 == i), *inputs, os.path.join(out_dir, "b"))
+    assert rows(one) == rows(many)
+    assert sorted(os.listdir(os.path.join(out_dir, "b", "orders"))) == ["v1", "v2", "v3"]
+
+    later = F.col("_arrival").withField("time", F.col("_arrival.time") + F.expr("interval 1 day"))
+    replaced = feed.withColumn("order_status", F.lit("replaced")).withColumn("_arrival", later)
+    facts = upsert.update_facts(spark, replaced, *inputs, os.path.join(out_dir, "b"))
+    assert {r.order_status for r in facts.select("order_status").distinct().collect()} == {"replaced"}
+
+
 def test_upsert_orders_rows_across_files(spark, odd_dir, out_dir):
     """Made-up exports: the later file wins, whatever the places of the rows in their files."""
     schema = RawInputs(spark, odd_dir).table("purchases").schema
