@@ -7,15 +7,16 @@ from html import unescape
 
 import numpy as np
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(>|\Z)", re.S
-)
+#: Quotes enclose a value only right behind its equals sign and if they are closed; others are plain characters.
+_ATTRIBUTES = r"""(?:[\s/]+|[^\s/>][^\s/>=]*+(?:\s*=\s*+(?:"[^"]*"|'[^']*'|[^\s>]+)?)?)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is not text of the page.
-SILENT = frozenset("script style template title textarea noscript iframe svg select button head object audio video canvas math datalist".split())
+#: Elements whose content is not text of the page. The head is none of them: its end tag may be
+#: missing, and text that stands in it outside these elements belongs to the body.
+SILENT = frozenset("script style template title textarea noscript iframe svg select button object audio video canvas math datalist".split())
 #: Of these, the ones in which markup is plain characters.
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: Block elements by what they usually are; all other elements are part of the text around them.

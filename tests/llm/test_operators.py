@@ -18,6 +18,7 @@ from orderlens.llm import archives, curriculum, embedding_graph, line_chunks, pa
 from orderlens.llm.bit_trie import near_pairs
 from orderlens.llm.components import connected_components
 from orderlens.llm.page_examples import example_pages
+from orderlens.llm.page_tree import PageTree
 from orderlens.llm.queries import tokenizer_file
 
 DOC = "doc_id long, text string, source string, id long, bits string"  # id and bits clash with names used inside
@@ -221,6 +222,21 @@ def test_page_text_on_held_out_layouts(spark):
     assert got == {1: "T&C " + " ".join(["Some words of a story, told at length."] * 12), 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>One</p><p>two</p>", "One two"),
+    ("<head><title>T</title><style>p {}</style><p>One</p> two", "One two"),
+    ("<head><script>x</script>One <b>two</b>", "One two"),
+    ("<head>\n<title>T</title>\n</head>\n<body>One two</body>", "One two"),
+    ("""<div class="a"">One</div><p id='b''>two</p>""", "One two"),
+    ("""<div class="a" ">One</div><a href="x>y" title='>'>two</a>""", "One two"),
+    ("""<a href=it's>One</a> <a href="x>two</a>""", "One two"),
+    ("""<img alt = "a > b" src=/x/>One<br/><p class=a/b title>two""", "One two"),
+])
+def test_page_text_survives_open_heads_and_stray_quotes(html, text):
+    """Made-up pages with markup as careless as that of real ones."""
+    assert " ".join(" ".join(t for _, t in PageTree(html).runs).split()) == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     """Two made-up archives, one of each version, that share a payload."""
     same, other = b"x" * 2000, b"short"
