@@ -52,6 +52,43 @@ def line_chunks(text: Column, long_words: int) -> Column:
     return _let(F.split(text, LINE_ENDS, -1), lambda lines: _let(marks(lines), lambda v: _let(starts(v), lambda b: pieces(b, v["lines"]))))
 
 
+def passages(chunks: Column, least_chars: int, long_words: int) -> Column:
+    """What is looked for elsewhere, as an array of (place, count, text): `count` chunks from a place on.
+
+    A passage has `least_chars` characters or more, and several lines or one of `long_words` words
+    or more. A chunk that is too small for one counts only with its neighbours: with as many of
+    those behind it as it takes, and with as many of those before it.
+    """
+    size = lambda chunk: F.length(_bare(chunk["text"]))
+    is_long = lambda chunk: (chunk["lines"] > 1) | (_blanks(_bare(chunk["text"])) >= long_words - 1)
+    state = lambda count, chars, lines: F.struct(count.alias("count"), chars.alias("chars"), lines.alias("lines"))
+    enough = lambda s: (s["chars"] >= least_chars) & (s["lines"] > 1)
+    most = 2 * least_chars  # of two neighbours, one at least is not blank
+
+    def needed(part: Column) -> Column:
+        """How many chunks of the part, from its first on, make up a passage; null if all do not."""
+        add = lambda s, chunk: F.when(enough(s), s).otherwise(state(s["count"] + 1, s["chars"] + size(chunk), s["lines"] + chunk["lines"]))
+        return F.aggregate(part, state(F.lit(0), F.lit(0), F.lit(0)), add, lambda s: F.when(enough(s), s["count"]))
+
+    def spans(chunk: Column, i: Column) -> Column:
+        span = lambda place, count: F.struct(place.alias("place"), count.alias("count"))
+        behind = needed(F.slice(chunks, i + 1, F.lit(most)))
+        before = needed(F.reverse(F.slice(chunks, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most)))))
+        whole = (size(chunk) >= least_chars) & is_long(chunk)
+        return F.when(whole, F.array(span(i, F.lit(1)))).otherwise(F.array(span(i, behind), _let(before, lambda n: span(i + 1 - n, n))))
+
+    def passage(span: Column) -> Column:
+        texts = F.transform(F.slice(chunks, span["place"] + 1, span["count"]), lambda chunk: chunk["text"])
+        return F.struct(span["place"].alias("place"), span["count"].alias("count"), _bare(F.array_join(texts, "")).alias("text"))
+
+    found = F.filter(F.flatten(F.transform(chunks, spans)), lambda span: span["count"].isNotNull())
+    return F.transform(found, passage)
+
+
+def _bare(text: Column) -> Column:
+    return F.rtrim(text, F.lit(" \r\n"))
+
+
 def _let(value: Column, use) -> Column:
     """use(value), with value computed once."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -64,22 +101,20 @@ def _blanks(text: Column) -> Column:
 def drop_repeated_chunks(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = 40, long_words: int = 50
 ) -> DataFrame:
-    """The documents with every repeated chunk removed from all places but its first.
-
-    Only chunks of several lines, or of one line with at least `long_words` words, count, and
-    none shorter than `least_chars`, as short phrases repeat by chance. The first place is that
-    with the smallest id, then the earliest in the text. Chunks with equal hashes are removed only
-    if all their texts are equal byte by byte, white space at the end aside. A document keeps its
-    row and other columns even if nothing of its text is left; a null text stays null. Rows
-    that share an id are one document, so repeated rows keep their text. Rows without an id
-    keep theirs too.
+    """The documents with every repeated passage removed from all places but its first.
+
+    Passages are chunks of several lines, or of one line with at least `long_words` words. Those
+    shorter than `least_chars` go only as part of a longer run that repeats as a whole, as short
+    phrases repeat by chance. The first place is that with the smallest id, then the earliest in
+    the text. Passages with equal hashes are removed only if all their texts are equal byte by
+    byte, white space at the end aside. A document keeps its row and other columns even if nothing
+    of its text is left; a null text stays null. Rows that share an id are one document, so
+    repeated rows keep their text. Rows without an id keep theirs too.
     """
     chunks = line_chunks(F.col(text_col), long_words)
-    places = (
-        docs.select(F.col(id_col).alias("id"), F.posexplode(chunks).alias("place", "chunk"))
-        .select("id", "place", F.col("chunk.lines").alias("lines"), F.rtrim(F.col("chunk.text"), F.lit(" \r\n")).alias("chunk"))
-        .where((F.length("chunk") >= least_chars) & ((F.col("lines") > 1) | (_blanks(F.col("chunk")) >= long_words - 1)))
-    )
+    places = docs.select(
+        F.col(id_col).alias("id"), F.explode(_let(chunks, lambda c: passages(c, least_chars, long_words))).alias("passage")
+    ).select("id", "passage.place", "passage.count", F.col("passage.text").alias("chunk"))
     hashed = places.withColumn("hash", F.xxhash64("chunk"))
     repeated = (
         hashed.groupBy("hash")
@@ -88,11 +123,11 @@ def drop_repeated_chunks(
         .select("hash", "first")
     )
     again = (
-        hashed.select("id", "place", "hash")
+        hashed.select("id", "place", "count", "hash")
         .join(repeated, "hash")
         .where(F.struct("id", "place") != F.col("first"))
         .groupBy("id")
-        .agg(F.collect_set("place").alias("places"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("place", F.col("place") + F.col("count") - 1)))).alias("places"))
     )
     left = F.filter(chunks, lambda chunk, i: ~F.array_contains(again["places"], i))
     text = F.when(again["places"].isNull(), docs[text_col]).otherwise(F.array_join(F.transform(left, lambda chunk: chunk["text"]), ""))

@@ -172,6 +172,21 @@ def test_passage_in_the_midst_of_a_line_goes(spark):
         assert text.startswith(before) and text.endswith(after)
 
 
+def test_passage_of_short_lines_goes(spark):
+    """Word lists: what repeats as a long run goes, a short phrase that repeats alone stays."""
+    draw = random.Random(10)
+    words = lambda n: [sentence(draw, 1) + str(draw.randint(100, 999)) for _ in range(n)]
+    passage, phrase = words(60), words(5)
+    own = [words(20) for _ in range(8)]
+    texts = ["\n".join(own[i] + passage + own[i + 1]) for i in (0, 2, 4)] + ["\n".join(own[i] + phrase + own[i][::-1]) for i in (6, 7)]
+    got = [r.text for r in line_chunks.drop_repeated_chunks(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[3:] == texts[3:]
+    for text, i in ((got[1], 2), (got[2], 4)):
+        left = text.split("\n")
+        assert [w for w in left if w not in passage] == own[i] + own[i + 1]
+        assert sum(w in passage for w in left) <= 12  # those that share a chunk with the surroundings
+
+
 def test_chunks_join_to_the_text(spark, texts):
     whole = F.array_join(F.transform(line_chunks.line_chunks(F.col("text"), 50), lambda c: c["text"]), "")
     assert docs(spark, texts).where(~whole.eqNullSafe(F.col("text"))).count() == 0
