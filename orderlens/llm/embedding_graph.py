@@ -4,13 +4,15 @@ Vectors are dealt to overlapping clusters. Each cluster builds a graph in which
 its nearest neighbours except those that a kept one already leads to; the neighbour lists that a
 vector got in its clusters are united. Every vector is then searched for: greedily from the
 cluster's medoid, and from wherever the search is in range it widens to all neighbours in range.
-What it finds is checked by the exact cosine.
+What it finds is checked by the exact cosine. A sample compared with all vectors shows the share
+of links found; while that is too small, vectors go to more clusters and searches keep more open.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ OPEN_PAIRS = 1 << 20
 BACK = 4
 #: Cosine from which two centres count as one.
 APART = 0.8
+#: Vectors whose true links are counted to measure the share found.
+AUDITED = 1024
 #: Rows whose neighbours are gathered at once.
 STEP = 512
 
@@ -149,8 +153,8 @@ def _apart(centres: np.ndarray) -> np.ndarray:
     return kept[:n]
 
 
-def _clusters(vectors: DataFrame, seed: int) -> DataFrame:
-    """Each vector (id, label, vector, times) with the two clusters whose centres are nearest.
+def _centres(vectors: DataFrame, seed: int) -> dict[int, np.ndarray]:
+    """The cluster centres of each label.
 
     Centres are vectors drawn by a hash of their ids, for each label in proportion to its number:
     at most CENTRES in all, so every task can hold them. A label with fewer than two is one cluster.
@@ -167,26 +171,32 @@ def _clusters(vectors: DataFrame, seed: int) -> DataFrame:
         .select("label", "centre")
         .toPandas()
     )
-    centres = vectors.sparkSession.sparkContext.broadcast({k: _apart(_stack(part["centre"])) for k, part in heads.groupby("label")})
+    return {k: _apart(_stack(part["centre"])) for k, part in heads.groupby("label")}
+
+
+def _clusters(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int) -> DataFrame:
+    """Each vector (id, label, vector, times) with the `overlap` clusters whose centres are nearest."""
+    centres = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def nearest(batches):
         for batch in batches:
             batch = batch.reset_index(drop=True)
-            best = np.zeros((len(batch), 2), np.int64)
+            best = np.zeros((len(batch), overlap), np.int64)
             for label, part in batch.groupby("label"):
                 own = centres.value.get(label)
                 if own is not None and len(own) > 1:
-                    best[part.index] = np.argsort(-(_stack(part["vector"]) @ own.T), axis=1, kind="stable")[:, :2]
-            yield batch.assign(first=best.min(axis=1), second=best.max(axis=1))
+                    near = np.argsort(-(_stack(part["vector"]) @ own.T), axis=1, kind="stable")[:, :overlap]
+                    best[part.index] = np.pad(near, ((0, 0), (0, overlap - near.shape[1])), mode="edge")
+            yield batch.assign(clusters=list(best))
 
     return vectors.select("id", "label", "vector", "times").mapInPandas(
-        nearest, "id long, label int, vector array<float>, times long, first long, second long"
+        nearest, "id long, label int, vector array<float>, times long, clusters array<long>"
     )
 
 
 def _cells(members: DataFrame) -> DataFrame:
     """Members once for each cell that they are compared in: a cluster, or two pieces of a large one."""
-    spread = members.withColumn("cluster", F.explode(F.array_distinct(F.array("first", "second"))))
+    spread = members.withColumn("cluster", F.explode(F.array_distinct("clusters")))
     sizes = spread.groupBy("label", "cluster").agg(F.ceil(F.count("*") / (2 * CLUSTER)).cast("int").alias("pieces"))
     piece = F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int")
     return (
@@ -202,13 +212,16 @@ def _cells(members: DataFrame) -> DataFrame:
 CELL = ["label", "cluster", "low", "high"]
 
 
-def linked_vectors(vectors: DataFrame, least: float, settings: GraphSettings, seed: int) -> tuple[DataFrame, DataFrame]:
+def linked_vectors(
+    vectors: DataFrame, least: float, settings: GraphSettings, centres: dict[int, np.ndarray], overlap: int
+) -> tuple[DataFrame, DataFrame]:
     """Per vector (id) how many others it links with, their copies counted, and links that join each group.
 
     vectors: distinct ones (id, label, vector, times). A pair that meets in several cells counts
-    in the first of them only.
+    in the first of them only, but joins its group in each. One that either search finds is a link
+    of both.
     """
-    members, _ = store(_cells(_clusters(vectors, seed)), "cells")
+    members, _ = store(_cells(_clusters(vectors, centres, overlap)), "cells")
 
     def build(cell: pd.DataFrame) -> pd.DataFrame:
         graph = build_graph(_stack(cell["vector"]), settings)
@@ -231,19 +244,22 @@ def linked_vectors(vectors: DataFrame, least: float, settings: GraphSettings, se
             at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
             graph[i, : len(near)] = np.where(ids[at] == near, at, -1)
         medoid = int((table @ table.mean(axis=0)).argmax())
-        piece, first, second = (cell[c].to_numpy() for c in ("piece", "first", "second"))
+        piece, clusters = cell["piece"].to_numpy(), np.stack(cell["clusters"].to_numpy())
         here, across = cell["cluster"].iloc[0], cell["low"].iloc[0] != cell["high"].iloc[0]
-        links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+        near, forest = np.zeros((len(ids), len(ids)), bool), Forest(len(ids))
         for i in range(0, len(ids), STEP):
             own = np.arange(i, min(i + STEP, len(ids)))
             starts = np.concatenate([greedy_search(table, graph, table[own], medoid, settings), own[:, None]], axis=1)
             a, b = range_search(table, graph, table[own], starts, least)
-            a = own[a]
-            earlier = (first[a] == first[b]) & (first[a] < here)
-            mine = (a != b) & ~earlier & ((piece[a] != piece[b]) if across else True)
-            a, b = a[mine], b[mine]
-            links += np.bincount(a, weights=times[b], minlength=len(ids)).astype(np.int64)
-            forest.link(a, b)
+            near[own[a], b] = True
+            forest.link(own[a], b)
+        near |= near.T
+        np.fill_diagonal(near, False)
+        counted = [piece == p for p in np.unique(piece)] if across else []
+        counted += [(clusters == c).any(axis=1) for c in np.unique(clusters[clusters < here])]
+        for together in map(np.flatnonzero, counted):  # these pairs count in another cell
+            near[np.ix_(together, together)] = False
+        links = np.concatenate([near[i : i + STEP] @ times for i in range(0, len(ids), STEP)])
         return pd.DataFrame({"id": ids, "n_links": links, "joined": ids[forest.root]})
 
     found = members.join(united, "id").groupBy(CELL).applyInPandas(search, "id long, n_links long, joined long")
@@ -259,11 +275,16 @@ def near_vectors(
     label_col: str = "label",
     settings: GraphSettings = GraphSettings(),
     seed: int = 1,
+    least_recall: float = 0.99,
 ) -> DataFrame:
     """(id, n_links, component_id, kept) per row: with how many other vectors of its label each
     has a cosine of at least `least`, the smallest id it reaches over such links, and whether that
     is its own.
 
+    The search is repeated with twice the overlap of clusters and twice the beam until it finds
+    `least_recall` of the links of a sample, or all clusters of a label overlap; the share found is
+    logged, as a warning if it is still too small.
+
     Equal vectors are searched once and count as often as they occur. Vectors that are null, zero,
     empty or hold null or non-finite parts link with nothing, nor do those without a label or an
     id. All vectors of a label must have the same length. Rows that repeat an id are vectors of
@@ -280,7 +301,15 @@ def near_vectors(
     )
     whole = rows.where("vector is not null")
     distinct, _ = store(whole.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("times")), "vectors")
-    counts, links = linked_vectors(distinct, least, settings, seed)
+    centres, overlap = _centres(distinct, seed), 2
+    while True:
+        counts, links = linked_vectors(distinct, least, settings, centres, overlap)
+        recall = audit_recall(distinct, counts, least)
+        if recall >= least_recall or overlap >= max(map(len, centres.values()), default=1):
+            break
+        overlap, settings = 2 * overlap, replace(settings, beam=2 * settings.beam)
+    level = logging.INFO if recall >= least_recall else logging.WARNING
+    logging.getLogger(__name__).log(level, "%.4f of the sampled links found, with %d clusters a vector", recall, overlap)
     groups = connected_components(links)
     named = (
         distinct.join(counts, "id")
@@ -296,23 +325,25 @@ def near_vectors(
     return out.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
-def audit_recall(vectors: DataFrame, result: DataFrame, least: float = 0.93, queries: int = 256, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> float:
-    """The share of the true links of up to `queries` sampled vectors that `result` counts.
+def audit_recall(vectors: DataFrame, counts: DataFrame, least: float, queries: int = AUDITED) -> float:
+    """The share of the true links of up to `queries` sampled vectors that `counts` (id, n_links) holds.
 
-    The sample is compared with every vector; it is drawn by a hash of the id and broadcast.
-    Vectors must be sound, as `near_vectors` describes.
+    vectors: distinct ones (id, label, vector, times). The sample is compared with every vector; it
+    is drawn by a hash of the id and broadcast.
     """
-    sample = vectors.where(F.col(vector_col).isNotNull() & F.col(label_col).isNotNull()).orderBy(F.xxhash64(id_col)).limit(queries)
-    asked = sample.select(id_col, label_col, vector_col).toPandas()
-    table, labels, ids = _stack(asked[vector_col]), asked[label_col].to_numpy(), asked[id_col].to_numpy()
+    asked = vectors.orderBy(F.xxhash64("id"), "id").limit(queries).toPandas()
+    if asked.empty:
+        return 1.0
+    sample = vectors.sparkSession.sparkContext.broadcast({k: (part["id"].to_numpy(), _stack(part["vector"])) for k, part in asked.groupby("label")})
 
     def compare(batches):
         for batch in batches:
-            near = (_stack(batch[vector_col]) @ table.T >= least) & (batch[label_col].to_numpy()[:, None] == labels)
-            near &= batch[id_col].to_numpy()[:, None] != ids
-            yield pd.DataFrame({"id": ids, "links": near.sum(axis=0)})
+            for label, part in batch.groupby("label"):
+                if label in sample.value:
+                    ids, table = sample.value[label]
+                    near = (_stack(part["vector"]) @ table.T >= least) & (part["id"].to_numpy()[:, None] != ids)
+                    yield pd.DataFrame({"id": ids, "links": part["times"].to_numpy() @ near})
 
-    true = vectors.where(F.col(vector_col).isNotNull() & F.col(label_col).isNotNull()).select(id_col, label_col, vector_col)
-    true = true.mapInPandas(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    row = true.join(result, F.col("id") == F.col(id_col)).agg(F.sum(F.least("links", "n_links")), F.sum("links")).first()
+    true = vectors.mapInPandas(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    row = true.join(counts, "id").agg(F.sum(F.least("links", "n_links")), F.sum("links")).first()
     return row[0] / row[1] if row[1] else 1.0

@@ -226,6 +226,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert [r.component_id for r in got] == root and all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_near_vectors_across_clusters(spark, caplog):
+    """One label with several clusters: two a vector would miss over a hundredth of the links."""
+    draw = np.random.default_rng(6)
+    table = np.concatenate([c + draw.normal(size=(12, 64)) * 0.25 for c in draw.normal(size=(700, 64))]).astype(np.float32)
+    unit = table.astype(float) / np.linalg.norm(table.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    links = near.sum(axis=1) - 1
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(table)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    with caplog.at_level("INFO", embedding_graph.__name__):
+        got = embedding_graph.near_vectors(vectors).orderBy("vec_id").toPandas()
+    assert (got.n_links <= links).all() and got.n_links.sum() >= 0.99 * links.sum(), got.n_links.sum() / links.sum()
+    assert "with 4 clusters a vector" in caplog.text
+
+
 def test_page_text_on_held_out_layouts(spark):
     model = page_text.train_blocks(spark, pages=150)
     rows, labels = page_text.labelled_blocks(example_pages(150, seed=1234))
