@@ -1,8 +1,8 @@
 """Token ids of texts by a tokenizer file, encoding each distinct pre-token once per worker.
 
 A byte-pair tokenizer cuts a text into pre-tokens and encodes each on its own, so the ids of
-a pre-token can be kept. Texts that this module can't cut exactly as the tokenizers library
-does go through the library whole.
+a pre-token can be kept. Latin texts are cut by a pattern here, all others by the pre-tokenizer
+of the tokenizers library.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Pre-tokens whose ids a worker keeps; beyond it starts anew.
@@ -30,7 +29,7 @@ _BYTE_LEVEL = re.compile(
 _LOWER_WORDS = re.compile(f"{_ENDINGS}|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The character that stands for each byte in byte-level vocabularies: printable bytes for
     themselves, the others by characters from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -58,7 +57,10 @@ class PieceTokenizer:
         self.library = Tokenizer.from_file(path)
         with open(path) as file:
             parts = json.load(file)
-        self.special = [t["content"] for t in parts["added_tokens"]]
+        self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        plain = not any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in parts["added_tokens"])
+        names = sorted(map(re.escape, self.special), key=len, reverse=True)
+        self.split_special = re.compile(f"({'|'.join(names)})").split if names else lambda text: [text]
         steps = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]])
         norms = [n["type"] for n in (parts["normalizer"] or {}).get("normalizers", [])]
         kind = [s["type"] for s in steps], steps[-1].get("use_regex"), norms
@@ -67,30 +69,39 @@ class PieceTokenizer:
             str((["ByteLevel"], True, [])): _BYTE_LEVEL.findall,
             str((["Split", "ByteLevel"], False, ["NFC", "Replace", "Lowercase"])): _LOWER_WORDS.findall,
         }.get(str(kind))
-        self.letters = _byte_letters()
+        if not plain or steps[-1]["type"] != "ByteLevel" or steps[-1]["add_prefix_space"]:
+            raise ValueError(f"{path} does not cut texts into pre-tokens of their own bytes")
+        self.letters = byte_letters()
         self.model = self.library.model
         self.known = _Ids(self.piece_ids)
 
-    def pieces(self, text: str) -> list[str] | None:
-        """The text's pre-tokens, or None if only the library can cut it."""
-        if not self.cut or not _KNOWN.fullmatch(text) or any(s in text for s in self.special):
-            return None
-        return self.cut(text.lower() if self.lower else text)
+    def pieces(self, text: str) -> list[str]:
+        """The text's pre-tokens; special tokens that it writes out are pieces of their own."""
+        if self.cut and _KNOWN.fullmatch(text) and not any(s in text for s in self.special):
+            return self.cut(text.lower() if self.lower else text)
+        out = []
+        for part in self.split_special(text):
+            if part in self.special:
+                out.append(part)
+            elif part:
+                out += self._library_pieces(part)
+        return out
+
+    def _library_pieces(self, text: str) -> list[str]:
+        if self.library.normalizer:
+            text = self.library.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
     def piece_ids(self, piece: str) -> list[int]:
+        if piece in self.special:  # no other text is cut to such a piece
+            return [self.special[piece]]
         if piece.isascii() and piece.isprintable():  # only a blank is written differently
             return [t.id for t in self.model.tokenize(piece.replace(" ", self.letters[32]))]
         return [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
 
-    def library_ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
-
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        pieces = self.pieces(text)
-        if pieces is None:
-            return np.array(self.library_ids(text), "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
+        return b"".join(map(self.known.__getitem__, self.pieces(text)))
 
 
 @lru_cache(maxsize=2)

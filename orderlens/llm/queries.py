@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import archives, curriculum, embedding_graph, packing, page_text, quality, simhash, token_counts, token_files
+from orderlens.llm import archives, curriculum, embedding_graph, packing, page_text, quality, rank_merge, ranked_search, sharded_kmeans, simhash
 from orderlens.llm import line_chunks as lines
+from orderlens.llm import token_counts, token_files
 
 #: Sources take these in turn: weight 3 that fades, weight 1 that grows, and a steady 2.
 SCHEDULES = [(4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (2.0, 2.0, 2.0)]
@@ -107,3 +108,24 @@ def _digested(packed: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document, and when."""
     return curriculum.mix_plan(_table(spark, folder, "documents"), SCHEDULES, total_share=1.5, most_repeats=2.0)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, and how closely the clusters hold together."""
+    found = sharded_kmeans.cluster_vectors(_table(spark, folder, "embeddings"), clusters=40, rounds=5, width=64, scale=256)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), count=50)
+
+
+def encoded_and_decoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents, decode their ids, and digest both."""
+    file = tokenizer_file("byte_bpe_50k.json")
+    encoded = rank_merge.encode_texts(_table(spark, folder, "documents"), file).withColumn("kept_ids", F.col("ids"))
+    return rank_merge.decode_ids(encoded, file).select(
+        "doc_id", (F.octet_length("kept_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("kept_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -31,10 +31,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """Write a table once and read it back, so later uses neither recompute nor lose it."""
-    path = new_folder(df.sparkSession, name)
+    """Write a table once and read it back, so later uses neither recompute nor lose it.
+
+    Its files go when the session's process ends, or earlier by `discard`.
+    """
+    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path), path
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def in_written_order(table: DataFrame) -> DataFrame:

@@ -79,10 +79,8 @@ def _send(rows: list[tuple[int | None, str]], block: int, encoder: PieceTokenize
     """One row per bucket with the batch's pre-tokens, and one with what is counted already."""
     code: dict[str, int] = defaultdict(count().__next__)
     codes, sums = [], np.zeros(len(rows), np.int64)
-    for i, (_, text) in enumerate(rows):
+    for _, text in rows:
         pieces = encoder.pieces(text)
-        if pieces is None:
-            sums[i], pieces = len(encoder.library_ids(text)), ()
         codes.append(np.fromiter(map(code.__getitem__, pieces), np.int32, len(pieces)))
     places = np.repeat(np.arange(len(rows), dtype=np.uint16), [len(c) for c in codes])
     codes = np.concatenate(codes)
@@ -116,9 +114,8 @@ def _send(rows: list[tuple[int | None, str]], block: int, encoder: PieceTokenize
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_tokens) per row, without begin, end or other added special tokens.
 
-    Null texts are empty and have no tokens. Texts that can't be cut outside the tokenizers
-    library (other scripts, special tokens written out) are counted by it whole. Rows are counted
-    each for itself, so repeated rows and rows without an id are like any other.
+    Null texts are empty and have no tokens. Special tokens that a text writes out count as one.
+    Rows are counted each for itself, so repeated rows and rows without an id are like any other.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
