@@ -42,6 +42,14 @@ def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def new_column(table: DataFrame, name: str) -> str:
+    """The name, or one made from it, that no column of the table has; capitals do not count."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def in_written_order(table: DataFrame) -> DataFrame:
     """A table read from files, its rows and partitions again in the order in which they were written.
 
@@ -49,7 +57,7 @@ def in_written_order(table: DataFrame) -> DataFrame:
     """
     name = F.col("_metadata.file_name")
     order = [F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name, F.col("_metadata.row_index")]
-    keys = [f"_written_{i}" for i in range(len(order))]
+    keys = [new_column(table, f"written_{i}") for i in range(len(order))]
     placed = table.select("*", *(column.alias(key) for column, key in zip(order, keys, strict=True)))
     return placed.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
 

@@ -21,11 +21,12 @@ from orderlens.llm.page_examples import example_pages
 from orderlens.llm.page_tree import PageTree
 from orderlens.llm.queries import tokenizer_file
 
-DOC = "doc_id long, text string, source string, id long, bits string"  # id and bits clash with names used inside
+#: The later columns clash with names used inside.
+DOC = "doc_id long, text string, source string, id long, bits string, _id int, repeats string, key int, Position int"
 
 
 def docs(spark, texts, sources=None):
-    rows = [(i, t, (sources or ["a"] * len(texts))[i], 7, "x") for i, t in enumerate(texts)]
+    rows = [(i, t, (sources or ["a"] * len(texts))[i], 7, "x", 1, "y", 2, 3) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, DOC)
 
 
@@ -187,8 +188,8 @@ def test_passage_of_short_lines_goes(spark):
         assert sum(w in passage for w in left) <= 12  # those that share a chunk with the surroundings
 
 
-def test_chunks_join_to_the_text(spark, texts):
-    whole = F.array_join(F.transform(line_chunks.line_chunks(F.col("text"), 50), lambda c: c["text"]), "")
+def test_lines_join_to_the_text(spark, texts):
+    whole = F.array_join(line_chunks.text_lines(F.col("text")), "")
     assert docs(spark, texts).where(~whole.eqNullSafe(F.col("text"))).count() == 0
 
 
