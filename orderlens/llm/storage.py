@@ -36,7 +36,7 @@ def store(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     Its files go when the session's process ends, or earlier by `discard`.
     """
     spark, path = df.sparkSession, new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path), path
