@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.expressions import null_missing_sql
+from orderlens.sources.csv_files import data_files, read_csv_files
 from orderlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -23,20 +24,6 @@ class MissingInputError(FileNotFoundError):
     """A required raw input is absent."""
 
 
-# Options that keep quoted commas, doubled quotes and line breaks inside one CSV value.
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": None,
-    "emptyValue": "",
-    "mode": "FAILFAST",
-}
-
-
 def _cast_by_name(df: DataFrame, schema: T.StructType, from_text: bool) -> DataFrame:
     exprs = []
     for f in schema.fields:
@@ -58,19 +45,14 @@ def read_table(
 ) -> DataFrame:
     """Read one table and bind its declared columns by name.
 
-    A missing declared column raises ``AnalysisException`` when the plan is analysed,
-    which happens here, before any job runs.
+    A missing declared column raises ``AnalysisException`` or ``ValueError`` here, before any
+    job runs. CSV files may each have their own column order.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
         return _cast_by_name(df, schema, from_text=False)
     if fmt == "csv":
-        reader = spark.read
-        for k, v in CSV_READ_OPTIONS.items():
-            if v is not None:
-                reader = reader.option(k, v)
-        df = reader.csv(path)
-        return _cast_by_name(df, schema, from_text=True)
+        return _cast_by_name(read_csv_files(spark, path, schema.names), schema, from_text=True)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
@@ -110,28 +92,14 @@ class RawInputs:
                 self._cache[name] = read_table(
                     self.spark, self.path(name), RAW_SCHEMAS[name], self.path(name).rpartition(".")[2]
                 )
-            except AnalysisException as e:
+            except (AnalysisException, ValueError) as e:
                 raise ValueError(f"raw input {name!r} does not match its declared schema: {e}")
         return self._cache[name]
 
-    def _states(self) -> list[tuple[str, int, int]]:
-        """(name, bytes, modification time in milliseconds) of every input that exists."""
-        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
-        seen = []
-        for name in sorted(RAW_SCHEMAS):
-            if self.has(name):
-                path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-                fs = path.getFileSystem(conf)
-                seen.append((name, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
-        return seen
-
-    def version(self) -> str:
-        """Changes whenever a file of the inputs does: a hash of their sizes and times."""
-        return hashlib.sha1(repr(self._states()).encode()).hexdigest()[:12]
-
-    def changed_at(self) -> int:
-        """When an input last changed, in milliseconds."""
-        return max((time for _, _, time in self._states()), default=0)
+    def version(self, names: tuple[str, ...] = tuple(RAW_SCHEMAS)) -> str:
+        """Changes whenever a file of the named inputs does: a hash of their paths, sizes and times."""
+        files = [(name, data_files(self.spark, self.path(name))) for name in sorted(names) if self.has(name)]
+        return hashlib.sha1(repr(files).encode()).hexdigest()[:12]
 
     def optional(self, name: str) -> DataFrame | None:
         return self.table(name) if self.has(name) else None

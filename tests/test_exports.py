@@ -1,11 +1,17 @@
 """The load of CSV exports: texts survive, types bind by name, nothing is stored of a broken set."""
 
+import gzip
+
 import pytest
+from pyspark.sql import functions as F
 
+from orderlens.operators import warehouse as wh
 from orderlens.plans import jobs
 from orderlens.plans.exports import load_exports
 from orderlens.sources.raw import MissingInputError, RawInputs
 from orderlens.sources.schemas import OPTIONAL_INPUTS, RAW_SCHEMAS, REQUIRED_INPUTS
+from orderlens.sources.warehouse_io import write_csv
+from tests.compare import normalise
 
 # Made-up export lines with quotes, commas, both line breaks, outer blanks and missing-value texts.
 REVIEWS = (
@@ -59,3 +65,42 @@ def test_marketing_inputs_only_together(spark, tmp_path):
     one = exports(tmp_path / "one", REQUIRED_INPUTS + OPTIONAL_INPUTS[:1])
     assert {r.table_name for r in load_exports(spark, RawInputs(spark, one), out).collect()} == set(REQUIRED_INPUTS)
     assert RawInputs(spark, out).table("marketing_leads").count() == 0
+
+
+def test_files_with_their_own_column_order(spark, tmp_path):
+    """Made-up sellers in three files: two column orders, a further column, a compressed file and an empty one."""
+    folder = tmp_path / "in"
+    exports(folder)
+    (folder / "sellers.csv").unlink()
+    (folder / "sellers.csv").mkdir()
+    names = RAW_SCHEMAS["sellers"].names
+    rows = [dict(zip(names, (f"s{i}", "01000", 'São "P", x', "SP"), strict=True)) | {"note": "n"} for i in range(3)]
+    for i, order in enumerate((names, names[::-1], ["note", *names[1:], names[0]])):
+        lines = [order, [rows[i][n] for n in order]]
+        text = "".join(",".join('"' + v.replace('"', '""') + '"' for v in line) + "\r\n" for line in lines)
+        data = ("﻿" * (i == 1) + text).encode()
+        (folder / "sellers.csv" / f"part-{i}.csv{'.gz' * (i == 2)}").write_bytes(gzip.compress(data) if i == 2 else data)
+    (folder / "sellers.csv" / "part-3.csv").touch()
+    (folder / "sellers.csv" / "_SUCCESS").write_text("x")
+    out = str(tmp_path / "out")
+    report = load_exports(spark, RawInputs(spark, str(folder)), out)
+    assert {r.n_rows for r in report.where("table_name = 'sellers'").collect()} == {3}
+    want = sorted(tuple(r[n] for n in names) for r in rows)
+    assert sorted(map(tuple, RawInputs(spark, out).table("sellers").collect())) == want
+
+    (folder / "sellers.csv" / "part-4.csv").write_text(",".join(names[1:]) + "\n")
+    with pytest.raises(ValueError, match="part-4.*seller_id"):
+        load_exports(spark, RawInputs(spark, str(folder)), str(tmp_path / "broken"))
+    assert not (tmp_path / "broken").exists()
+
+
+def test_facts_from_purchases_in_several_orders(spark, sf0001, tmp_path):
+    parquet = RawInputs(spark, sf0001)
+    for name in ("purchases", "order_payments", "order_reviews"):
+        table = parquet.table(name)
+        for i, columns in enumerate((table.columns, table.columns[::-1])):
+            half = table.where(F.pmod(F.xxhash64("order_id"), F.lit(2)) == i).select(columns)
+            write_csv(half, str(tmp_path / f"{name}.csv" / f"half={i}"))
+    csv = RawInputs(spark, str(tmp_path))
+    want, got = (wh.fact_orders(*(raw.clean(n) for n in ("purchases", "order_payments", "order_reviews")))[0] for raw in (parquet, csv))
+    assert normalise(map(tuple, got.collect())) == normalise(map(tuple, want.collect()))
