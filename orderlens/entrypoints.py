@@ -9,6 +9,7 @@ or under the session's checkpoint folder when that is not set.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ from orderlens.operators import segments as sg
 from orderlens.operators import sentiment as st
 from orderlens.operators import topics as tp
 from orderlens.operators import warehouse as wh
+from orderlens.plans import deliveries as dl
+from orderlens.plans import jobs
+from orderlens.plans.results import Results
+from orderlens.plans.storage import run_dir
 from orderlens.sources.raw import RawInputs
 
 TOPIC_COUNT = 6
@@ -400,22 +405,10 @@ def drop_off_reasons(spark, raw_dir):
 def synthesis_report(spark, raw_dir):
     """What delivery and reviews cost in repeat purchases; writes its parts beside the warehouse.
 
-    Stored warehouse tables and scored reviews are read if they are newer than the inputs.
+    Stored warehouse tables and scored reviews are read if the inputs are still the same.
     """
-    raw = RawInputs(spark, raw_dir)
-
-    def stored(name, build):
-        from orderlens.sources.warehouse_io import written_at
-
-        path = f"{_run_dir(spark, 'warehouse', raw_dir)}/{name}"
-        return spark.read.parquet(path) if written_at(spark, path) > raw.changed_at() else build()
-
-    fact = stored("fact_orders", lambda: fact_orders(spark, raw_dir))
-    customers = stored("dim_customer", lambda: dim_customer(spark, raw_dir))
-    scored = stored("scored_reviews", lambda: _stored(
-        spark, raw_dir, "scored_reviews",
-        st.lexicon_sentiment(st.written_reviews(fact), raw.table("sentiment_lexicon")),
-    ))
+    fact, customers = (dl.stored_table(_results(spark, raw_dir), RawInputs(spark, raw_dir), name) for name in ("fact_orders", "dim_customer"))
+    scored = _scored_reviews(spark, raw_dir, fact)
     persons = _stored(spark, raw_dir, "first_orders", rp.first_orders(fact, customers))
     for name, rows in {
         "repeat_purchase_by_late_delivery": rp.repeat_by_late_delivery(persons, fact),
@@ -509,102 +502,84 @@ def repeat_purchase_by_complaint_phrase(spark, raw_dir, phrase: str = LATE_PHRAS
     return rp.repeat_by_phrase(s.first_orders, s.written, phrase)
 
 
-# --- whole jobs: each has its own folder for every raw folder ---------------------------
+# --- whole jobs: one stored warehouse for every raw folder, a folder of results per job ------
 
 def _run_dir(spark, name, raw_dir):
-    from orderlens.plans.storage import run_dir
-
     return run_dir(spark, name, raw_dir)
 
 
-def _load(spark, raw_dir, name):
-    """Write a warehouse table with its quarantine, overwriting an earlier load, and return it."""
-    from orderlens.plans import jobs
+def _results(spark, raw_dir):
+    """The stored warehouse of a raw folder and the results beside it."""
+    return Results(spark, _run_dir(spark, "warehouse", raw_dir))
 
-    return jobs.load_table(spark, RawInputs(spark, raw_dir), _run_dir(spark, "warehouse", raw_dir), name)
+
+def _load(spark, raw_dir, name):
+    """Load a warehouse table with its quarantine and return it as stored."""
+    return dl.load_table(_results(spark, raw_dir), RawInputs(spark, raw_dir), name)
 
 
 def _stored(spark, raw_dir, name, df):
-    """Write a result beside the warehouse tables, overwriting an earlier one, and return it."""
-    from orderlens.sources.warehouse_io import write_table
+    """Store a result beside the warehouse in place of an earlier one, and return it."""
+    folder = _results(spark, raw_dir).publish(name, {}, lambda out: df.write.parquet(out))
+    return spark.read.schema(df.schema).parquet(folder)
 
-    return spark.read.schema(df.schema).parquet(write_table(df, _run_dir(spark, "warehouse", raw_dir), name))
 
+def _scored_reviews(spark, raw_dir, fact):
+    """The written reviews scored by the lexicon, stored until the reviews or the lexicon change."""
+    raw = RawInputs(spark, raw_dir)
+    made = {"inputs": raw.version(dl.TABLE_INPUTS["fact_orders"] + ("sentiment_lexicon",))}
+    score = lambda: st.lexicon_sentiment(st.written_reviews(fact), raw.table("sentiment_lexicon"))
+    return _results(spark, raw_dir).table("scored_reviews", made, score)
 
-def build_warehouse(spark, raw_dir):
-    """Load every raw input, check keys and write the star schema; rows written per table."""
-    from orderlens.plans import jobs
 
-    out = _run_dir(spark, "build_warehouse", raw_dir)
-    return jobs.build_warehouse(spark, RawInputs(spark, raw_dir), out)
+def _warehouse(spark, raw_dir):
+    """Folder of the stored warehouse, built only if the inputs have changed since."""
+    return dl.warehouse_folder(_results(spark, raw_dir), RawInputs(spark, raw_dir))
 
 
-def funnel_report(spark, raw_dir):
-    """Load the warehouse, then write the funnel results; returns the drop-off rows."""
-    import os
+def build_warehouse(spark, raw_dir):
+    """Load every raw input, check keys and write the star schema; rows written per table."""
+    return dl.load_warehouse(_results(spark, raw_dir), RawInputs(spark, raw_dir))[1]
 
-    from orderlens.plans import jobs
 
-    out = _run_dir(spark, "funnel_report", raw_dir)
-    jobs.build_warehouse(spark, RawInputs(spark, raw_dir), os.path.join(out, "warehouse"))
-    return jobs.funnel_report(spark, os.path.join(out, "warehouse"), os.path.join(out, "funnel"))
+def funnel_report(spark, raw_dir):
+    """Write the funnel results from the stored warehouse; returns the drop-off rows."""
+    return jobs.funnel_report(spark, _warehouse(spark, raw_dir), _run_dir(spark, "funnel_report", raw_dir))
 
 
 def review_sentiment_report(spark, raw_dir):
-    """Load the warehouse, then score, measure agreement and find topics.
+    """Score the stored warehouse's reviews, measure agreement and find topics.
 
     Returns the scored reviews.
     """
-    import os
-
-    from orderlens.plans import jobs
-
     out = _run_dir(spark, "review_sentiment_report", raw_dir)
-    jobs.build_warehouse(spark, RawInputs(spark, raw_dir), os.path.join(out, "warehouse"))
-    return jobs.review_sentiment_report(
-        spark, os.path.join(out, "warehouse"), os.path.join(out, "reviews")
-    ).select(*st.SCORED_COLUMNS)
+    return jobs.review_sentiment_report(spark, _warehouse(spark, raw_dir), out).select(*st.SCORED_COLUMNS)
 
 
 def customer_segmentation_report(spark, raw_dir):
-    """Load the warehouse, then segment customers and profile them; returns the profiles."""
-    import os
-
-    from orderlens.plans import jobs
-
-    out = _run_dir(spark, "customer_segmentation_report", raw_dir)
-    raw = RawInputs(spark, raw_dir)
-    jobs.build_warehouse(spark, raw, os.path.join(out, "warehouse"))
-    fact = jobs.read_fact_orders(spark, os.path.join(out, "warehouse"))
-    scored = None
-    if raw.has("sentiment_lexicon"):
-        scored = st.lexicon_sentiment(st.written_reviews(fact), raw.table("sentiment_lexicon"))
+    """Segment the stored warehouse's customers and profile them; returns the profiles."""
+    warehouse, scored = _warehouse(spark, raw_dir), None
+    if RawInputs(spark, raw_dir).has("sentiment_lexicon"):
+        scored = _scored_reviews(spark, raw_dir, jobs.read_fact_orders(spark, warehouse))
     return jobs.customer_segmentation_report(
-        spark, os.path.join(out, "warehouse"), os.path.join(out, "segments"), scored=scored,
+        spark, warehouse, _run_dir(spark, "customer_segmentation_report", raw_dir), scored=scored,
         k=SEGMENT_COUNT, seed=SEGMENT_SEED, n_init=SEGMENT_STARTS,
     )
 
 
 def run_all_stages(spark, raw_dir):
     """Run load, funnel, review and segmentation jobs in order, resuming a stopped run."""
-    from orderlens.plans import jobs
-
-    return jobs.run_all_stages(spark, RawInputs(spark, raw_dir), _run_dir(spark, "run_all_stages", raw_dir))
+    out = _run_dir(spark, "run_all_stages", raw_dir)
+    return jobs.run_all_stages(spark, RawInputs(spark, raw_dir), out, lambda: _warehouse(spark, raw_dir))
 
 
 def warehouse_csv_export(spark, raw_dir):
     """Export the order facts as CSV and read them back unchanged."""
-    from orderlens.plans import jobs
-
     return jobs.warehouse_csv_export(Sources(spark, raw_dir).fact, _run_dir(spark, "csv_export", raw_dir))
 
 
 def raw_input_validation(spark, raw_dir):
     """Values and repeated rows that break the input rules, per table and column."""
-    import os
-
-    from orderlens.plans import jobs
-
     out = _run_dir(spark, "raw_input_validation", raw_dir)
     return jobs.raw_input_validation(RawInputs(spark, raw_dir), os.path.join(out, "quarantine"))
 

@@ -218,17 +218,20 @@ def customer_segmentation_report(
     return spark.read.parquet(os.path.join(out, "segment_profiles"))
 
 
-def run_all_stages(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
+def run_all_stages(spark: SparkSession, raw: RawInputs, out: str, load: Callable[[], str] | None = None) -> DataFrame:
     """Run the four jobs in order; a rerun on the same inputs skips stages already completed.
 
+    ``load`` gives the folder of a warehouse stored elsewhere; without it, the load writes
+    ``out/warehouse``.
+
     A stage's marker is written only after all its outputs, and every output is
     written in overwrite mode, so a stage stopped half-way is simply run again.
     """
-    warehouse = os.path.join(out, "warehouse")
     reviews = os.path.join(out, "reviews")
     for n in REQUIRED_INPUTS + ("sentiment_lexicon",):
         if not raw.has(n):
             raise MissingInputError(f"missing required raw input: {n}")
+    warehouse = load() if load else os.path.join(out, "warehouse")
 
     def scored_reviews() -> DataFrame:
         return spark.read.parquet(os.path.join(reviews, "scored_reviews"))
@@ -237,7 +240,7 @@ def run_all_stages(spark: SparkSession, raw: RawInputs, out: str) -> DataFrame:
         return st.lexicon_scores(written, raw.table("sentiment_lexicon"))
 
     steps = {
-        "build_warehouse": lambda: build_warehouse(spark, raw, warehouse),
+        "build_warehouse": lambda: load or build_warehouse(spark, raw, warehouse),
         "funnel_report": lambda: funnel_report(spark, warehouse, os.path.join(out, "funnel")),
         "review_sentiment_report": lambda: review_sentiment_report(
             spark, warehouse, reviews, scorer=lexicon_scorer

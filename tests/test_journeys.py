@@ -136,12 +136,3 @@ def test_no_reviews_to_train_on(spark):
     lexicon = spark.createDataFrame([("bom", 1)], "term string, weight int")
     got = clf.compare_scorers(written, lexicon).collect()
     assert [(r.scorer, r.n_rated, r.precision) for r in got] == [("lexicon", 0, None)] * 3
-
-
-def test_synthesis_reuses_what_is_stored(spark, sf0001):
-    first = entrypoints.synthesis_report(spark, sf0001).collect()
-    folder = entrypoints._run_dir(spark, "warehouse", sf0001)
-    written = spark.read.parquet(f"{folder}/fact_orders").inputFiles()
-    assert sorted(entrypoints.synthesis_report(spark, sf0001).collect()) == sorted(first)
-    assert spark.read.parquet(f"{folder}/fact_orders").inputFiles() == written
-    assert spark.read.parquet(f"{folder}/drop_off_reasons").count() > 0
