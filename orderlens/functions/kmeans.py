@@ -1,23 +1,25 @@
-"""Multi-start k-means (k-means++ seeding, Lloyd iterations) as Spark aggregates.
+"""Multi-start k-means (k-means++ seeding, Lloyd iterations) over cells of points.
 
-All starts run side by side: every point is paired with each start's centers (a
-constant of ``n_init x k x d`` numbers inside the plan), and each seeding round or
-Lloyd iteration is one grouped aggregate over those pairs.
-Ten starts therefore cost about as many jobs as one. Distances are array
-expressions, so the generated code stays the same size whatever ``k`` and ``d`` are.
+Points are gathered in cells of a grid, each with its number of points, their sums, their sums of
+squares and their outermost values. All starts run on the cells' means, which are few enough for
+the driver whatever the number of points. The best start is then made exact on the points: a cell
+that lies wholly nearest to one center counts by its sums, and only points of cells that a border
+between centers cuts are read.
 
-Random draws come from a hash of the point key, the seed, the start and the round,
-so the result does not depend on how the points are partitioned.
+Random draws depend on the seed alone, so the result does not depend on how the points are
+partitioned.
 
-A start stops when a pass assigns every point exactly as the pass before, which
-makes its centers the means of their own points and every point nearest to its
-own center (ties to the lower index): a local optimum of Lloyd's algorithm.
+The passes end when one assigns every point exactly as the pass before, which makes the centers
+the means of their own points and every point nearest to its own center (ties to the lower
+index): a local optimum of Lloyd's algorithm.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from orderlens.plans.storage import materialize
 
 # Passes without a lower cost after which a start counts as settled.
 STALE_PASSES = 20
+# Cells of the grid at most; the driver holds one row for each.
+CELLS = 1 << 14
+
 
 @dataclass
 class KMeansResult:
@@ -96,13 +101,6 @@ def _sql_min(dists: list[str]) -> str:
     return dists[0] if len(dists) == 1 else "least(" + ", ".join(dists) + ")"
 
 
-def _sql_uniform(seed: int, rnd: int) -> str:
-    return (
-        f"((CAST(xxhash64(CAST(_key AS STRING), {int(seed)}, s, {int(rnd)}) & {(1 << 53) - 1} "
-        f"AS DOUBLE) + 0.5D) / {float(1 << 53)!r}D)"
-    )
-
-
 def _with_centers(points: DataFrame, rows) -> DataFrame:
     """Pair every point with each start's centers, given as one constant array.
 
@@ -117,63 +115,120 @@ def _with_centers(points: DataFrame, rows) -> DataFrame:
     return points.selectExpr("*", f"inline({table})")
 
 
-def _seed_centers(points, k, d, seed, n_init) -> list[list[list[float]]]:
-    """k-means++ seeding for every start, one aggregate job per round."""
-    xs = ", ".join(f"x{i}" for i in range(d))
-    first = (
-        points.selectExpr("*", f"explode(sequence(0, {n_init - 1})) AS s")
-        .groupBy("s")
-        .agg(F.expr(f"min_by(array({xs}), -ln({_sql_uniform(seed, 0)}) / w)").alias("x"))
-        .collect()
-    )
-    centers = {r["s"]: [list(r["x"])] for r in first}
-    for rnd in range(1, k):
-        chosen_so_far = len(centers[0])
-        pairs = _with_centers(points, [(s, centers[s], None) for s in range(n_init)])
-        far = _sql_min(_sql_distances(chosen_so_far, d, "c"))
-        race = f"CASE WHEN {far} > 0 THEN -ln({_sql_uniform(seed, rnd)}) / (w * {far}) END"
-        rows = pairs.groupBy("s").agg(F.expr(f"min_by(array({xs}), {race})").alias("x")).collect()
-        chosen = {r["s"]: r["x"] for r in rows}
-        for s in range(n_init):
-            x = chosen.get(s)
-            # Fewer distinct points than k: repeat a center; its segment stays empty.
-            centers[s].append(list(x) if x is not None else list(centers[s][-1]))
-    return [centers[s] for s in range(n_init)]
-
-
-def _farthest_point(points: DataFrame, s: int, centers, d: int) -> list[float]:
+@dataclass
+class Cells:
+    """One row per cell: weight, sums and sums of squares of its points, and their smallest and largest values."""
+
+    ids: np.ndarray
+    weight: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def owners(self, centers) -> np.ndarray:
+        """The center that is nearest to all of a cell's points, -1 where borders cut the cell."""
+        c = np.array(centers, dtype=float)
+        out = np.full(len(self.ids), -1)
+        size = 1 + np.maximum(self.low**2, self.high**2).sum(axis=1) + (c * c).sum(axis=1).max()
+        for j in range(len(c)):
+            wins = np.ones(len(self.ids), bool)
+            for m in range(len(c)):
+                if m != j:
+                    slope = 2 * (c[m] - c[j])
+                    worst = np.maximum(slope * self.low, slope * self.high).sum(axis=1) + (c[j] ** 2).sum() - (c[m] ** 2).sum()
+                    wins &= worst < -1e-9 * size  # closer calls are left to the points
+            out[wins] = j
+        return out
+
+    def best_start(self, k: int, seed: int, n_init: int) -> tuple[np.ndarray, int, list[float]]:
+        """K-means on the cells' means: centers of the best start, its number, and all costs."""
+        means, inside = self.sums / self.weight[:, None], self.squares.sum() - ((self.sums**2).sum(axis=1) / self.weight).sum()
+        found = []
+        for start in range(n_init):
+            draw = np.random.default_rng([seed, start])
+            centers = means[[draw.choice(len(means), p=self.weight / self.weight.sum())]]
+            while len(centers) < k:
+                far = self.weight * _distances(means, centers).min(axis=1)
+                pick = draw.choice(len(means), p=far / far.sum()) if far.sum() > 0 else 0
+                centers = np.append(centers, means[[pick]], axis=0)
+            before = None
+            while True:
+                own = _distances(means, centers).argmin(axis=1)
+                if before is not None and (own == before).all():
+                    break
+                before = own
+                total = np.bincount(own, weights=self.weight, minlength=k)
+                sums = np.stack([np.bincount(own, weights=column, minlength=k) for column in self.sums.T], axis=1)
+                centers = np.where(total[:, None] > 0, sums / np.maximum(total, 1e-300)[:, None], centers)
+            found.append((float(inside + self.weight @ _distances(means, centers).min(axis=1)), start, centers))
+        cost, start, centers = min(found, key=lambda f: f[:2])
+        return centers, start, [f[0] for f in found]
+
+
+def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centers) ** 2).sum(axis=2)
+
+
+def _gather_cells(points: DataFrame, d: int) -> tuple[DataFrame, Cells | None]:
+    """The points with their ``cell``, and the cells. Cells are narrow around the mean and wide far out."""
+    stats = [e for i in range(d) for e in (F.min(f"x{i}"), F.max(f"x{i}"), F.avg(f"x{i}"), F.stddev_pop(f"x{i}"))]
+    values = points.agg(*stats).first()
+    if values[0] is None:
+        return points, None
+    bins = max(int(CELLS ** (1 / d)), 1)
+    cell = F.lit(0)
+    for i in range(d):
+        low, high, mean, deviation = values[4 * i : 4 * i + 4]
+        if high > low and deviation > 0:
+            bend = lambda x: math.asinh(4 * (x - mean) / deviation)
+            place = (F.asinh((F.col(f"x{i}") - mean) * (4 / deviation)) - bend(low)) / (bend(high) - bend(low))
+            cell = cell * bins + F.greatest(F.least(F.floor(place * bins), F.lit(bins - 1)), F.lit(0))
+    points = points.withColumn("cell", cell.cast("int")).persist()
+    xs = [F.col(f"x{i}") for i in range(d)]
+    sums = [F.sum("w"), *(F.sum(F.col("w") * x) for x in xs), *(F.sum(F.col("w") * x * x) for x in xs), *map(F.min, xs), *map(F.max, xs)]
+    rows = np.array(sorted(map(tuple, points.groupBy("cell").agg(*sums).collect())), dtype=float)
+    parts = np.split(rows, [1, 2, 2 + d, 2 + 2 * d, 2 + 3 * d], axis=1)
+    return points, Cells(parts[0][:, 0].astype(int), parts[1][:, 0], *parts[2:])
+
+
+def _farthest_point(points: DataFrame, centers, d: int) -> list[float]:
     """The point farthest from its nearest center (restarts an empty segment)."""
-    pairs = _with_centers(points, [(s, centers, None)])
+    pairs = _with_centers(points, [(0, centers, None)])
     dist = _sql_min(_sql_distances(len(centers), d, "c"))
     xs = ", ".join(f"x{i}" for i in range(d))
-    return list(pairs.agg(F.expr(f"max_by(array({xs}), {dist})")).collect()[0][0])
-
-
-def _lloyd_pass(points: DataFrame, k: int, d: int, rows) -> dict[int, list]:
-    """One assignment and mean pass for the given ``(start, centers, previous)`` rows."""
-    pairs = _with_centers(points, rows)
+    return list(pairs.agg(F.expr(f"max_by(array({xs}), struct({dist}, {xs}))")).collect()[0][0])
+
+
+def _lloyd_pass(points: DataFrame, cells: Cells, centers, before) -> tuple[np.ndarray, np.ndarray, float, int]:
+    """Weights and sums per center, the cost, and how many points or whole cells changed their center."""
+    k, d = len(centers), len(centers[0])
+    own = cells.owners(centers)
+    last = own if before is None else cells.owners(before)
+    whole = (own >= 0) & (last >= 0)
+    weights = np.bincount(own[whole], weights=cells.weight[whole], minlength=k)
+    sums = np.stack([np.bincount(own[whole], weights=column[whole], minlength=k) for column in cells.sums.T], axis=1)
+    c = np.array(centers, dtype=float)
+    cost = cells.squares[whole].sum() - 2 * (sums * c).sum() + (weights * (c * c).sum(axis=1)).sum()
+    changed = int((own[whole] != last[whole]).sum())
+    if whole.all():
+        return weights, sums, float(cost), changed
+    cut = points.where(f"cell IN ({', '.join(map(str, cells.ids[~whole]))})")
     dists = _sql_distances(k, d, "c")
     seg = _sql_nearest(dists)
-    changed = (
-        f"CASE WHEN p IS NULL THEN 1 "
-        f"ELSE CAST(({_sql_nearest(_sql_distances(k, d, 'p'))}) != ({seg}) AS INT) END"
-    )
-    out = (
-        pairs.selectExpr("s", "w", *[f"x{i}" for i in range(d)], f"{seg} AS seg",
-                         f"{changed} AS changed", f"{_sql_min(dists)} AS dist")
-        .groupBy("s", "seg")
-        .agg(
-            F.sum("w").alias("n"),
-            F.sum("changed").alias("changed"),
-            F.sum(F.col("w") * F.col("dist")).alias("sse"),
-            *[F.sum(F.col("w") * F.col(f"x{i}")).alias(f"sum{i}") for i in range(d)],
-        )
+    moved = f"CAST(p IS NOT NULL AND ({_sql_nearest(_sql_distances(k, d, 'p'))}) != ({seg}) AS INT)"
+    rows = (
+        _with_centers(cut, [(0, centers, before)])
+        .selectExpr("w", *[f"x{i}" for i in range(d)], f"{seg} AS seg", f"{moved} AS moved", f"{_sql_min(dists)} AS dist")
+        .groupBy("seg")
+        .agg(F.sum("moved"), F.sum(F.col("w") * F.col("dist")), F.sum("w"), *[F.sum(F.col("w") * F.col(f"x{i}")) for i in range(d)])
         .collect()
     )
-    by_start: dict[int, list] = {r[0]: [] for r in rows}
-    for r in out:
-        by_start[r["s"]].append(r)
-    return by_start
+    for segment, n, part, weight, *own_sums in rows:
+        weights[segment] += weight
+        sums[segment] += own_sums
+        cost, changed = cost + part, changed + n
+    return weights, sums, float(cost), changed
 
 
 def fit_kmeans(
@@ -183,84 +238,39 @@ def fit_kmeans(
     k: int = 4,
     seed: int = 42,
     n_init: int = 10,
-    tol: float = 1e-4,
 ) -> KMeansResult:
     """Fit k-means on ``features`` of ``df`` (one row per ``key``); keep the best start.
 
-    All starts iterate together until each either stops changing or moves its
-    centers by less than ``tol`` of the data's total variance (the usual k-means
-    tolerance). The start with the lowest total within-segment squared distance
-    (ties to the earlier start) is then iterated alone until no point changes
-    segment, which makes it an exact fixed point. Its centers are returned sorted
+    Starts are compared on the cells of points; the one with the lowest total within-segment
+    squared distance (ties to the earlier start) is then iterated on the points until none
+    changes segment, which makes it an exact fixed point. Its centers are returned sorted
     ascending by feature values.
 
-    Rows with equal features are one point with their number as weight, so a pass costs
-    what the distinct points cost. There is no limit on the passes: they end when the
-    cost can fall no further.
+    Rows with equal features are one point with their number as weight. There is no limit on the
+    passes: they end when the cost can fall no further.
     """
-    features = tuple(features)
     d = len(features)
     xs = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
-    points = materialize(
-        df.where(F.col(key).isNotNull())
-        .groupBy(*xs)
-        .agg(F.min(key).alias("_key"), F.count(F.lit(1)).cast("double").alias("w"))
-    ).persist()
-    sums = [F.sum(F.col("w") * F.col(f"x{i}") ** p) for i in range(d) for p in (1, 2)]
-    total, *sums = points.agg(F.sum("w"), *sums).collect()[0]
-    if not total:
+    distinct = materialize(df.where(F.col(key).isNotNull()).groupBy(*xs).agg(F.count(F.lit(1)).cast("double").alias("w")))
+    points, cells = _gather_cells(distinct, d)
+    if cells is None:
         return KMeansResult([], 0.0, 0, 0, [])
-    threshold = tol * sum(
-        max((b or 0.0) / total - ((a or 0.0) / total) ** 2, 0.0) for a, b in zip(sums[::2], sums[1::2])
-    )
-    centers = _seed_centers(points, k, d, seed, n_init)
-    prev: list = [None] * n_init
-    done: dict[int, tuple[list[list[float]], float, bool]] = {}
-    iters = 0
-    lowest = [float("inf")] * n_init
-    stale = [0] * n_init
-
-    def step(active):
-        nonlocal iters
-        by_start = _lloyd_pass(points, k, d, [(s, centers[s], prev[s]) for s in active])
-        iters += 1
-        for s in active:
-            rs = by_start[s]
-            changed_n = sum(r["changed"] for r in rs)
-            sse = sum(r["sse"] for r in rs)
-            # Equal costs with points still moving are rounding noise, not progress.
-            stale[s] = 0 if sse < lowest[s] else stale[s] + 1
-            lowest[s] = min(lowest[s], sse)
-            if prev[s] is not None and (changed_n == 0 or stale[s] > STALE_PASSES):
-                done[s] = (centers[s], sse, True)
-                continue
-            new = [list(c) for c in centers[s]]
-            seen = set()
-            for r in rs:
-                seen.add(r["seg"])
-                new[r["seg"]] = [r[f"sum{i}"] / r["n"] for i in range(d)]
-            missing = [j for j in range(k) if j not in seen]
-            if missing and rs:
-                # An empty segment restarts at the point farthest from its center.
-                new[missing[0]] = _farthest_point(points, s, centers[s], d)
-            shift = sum((a - b) ** 2 for c0, c1 in zip(centers[s], new) for a, b in zip(c0, c1))
-            prev[s], centers[s] = centers[s], new
-            if early and shift <= threshold:
-                done[s] = (centers[s], sse, False)
-
-    early = True
-    while len(done) < n_init:
-        step([s for s in range(n_init) if s not in done])
-    costs = [done[s][1] for s in range(n_init)]
-    best = min(range(n_init), key=lambda s: (costs[s], s))
-    early = False
-    if not done[best][2]:
-        del done[best]
-        while best not in done:
-            step([best])
-    best_centers = sorted(done[best][0], key=lambda c: tuple(c))
+    start_centers, start, costs = cells.best_start(k, seed, n_init)
+    centers, before, lowest, stale, passes = start_centers.tolist(), None, math.inf, 0, 0
+    while True:
+        weights, sums, cost, changed = _lloyd_pass(points, cells, centers, before)
+        passes += 1
+        # Equal costs with points still moving are rounding noise, not progress.
+        stale = 0 if cost < lowest else stale + 1
+        lowest = min(lowest, cost)
+        if before is not None and (changed == 0 or stale > STALE_PASSES):
+            break
+        new = [(sums[j] / weights[j]).tolist() if weights[j] else centers[j] for j in range(k)]
+        if not weights.all():
+            new[int(np.argmin(weights > 0))] = _farthest_point(points, centers, d)
+        before, centers = centers, new
     points.unpersist()
-    return KMeansResult(best_centers, done[best][1], iters, best, costs)
+    return KMeansResult(sorted(centers, key=tuple), cost, passes, start, costs)
 
 
 def total_cost(df: DataFrame, features, centers) -> float:
