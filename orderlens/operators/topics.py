@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from orderlens.functions.expressions import tokens
 
 # Terms are counted in this many hashed slots, so no vocabulary is gathered or cut.
-TERM_SLOTS = 1 << 20
+TERM_SLOTS = 1 << 16
 REVIEWS_PER_TASK = 50_000
 # Far more passes than a fit takes until its centers stand still.
 MAX_PASSES = 100_000
