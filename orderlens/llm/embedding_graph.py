@@ -190,7 +190,7 @@ def _clusters(vectors: DataFrame, centres: dict[int, np.ndarray], overlap: int)
             yield batch.assign(clusters=list(best))
 
     return vectors.select("id", "label", "vector", "times").mapInPandas(
-        nearest, "id long, label int, vector array<float>, times long, clusters array<long>"
+        nearest, "id long, label long, vector array<float>, times long, clusters array<long>"
     )
 
 
@@ -287,7 +287,7 @@ def near_vectors(
 
     Equal vectors are searched once and count as often as they occur. Vectors that are null, zero,
     empty or hold null or non-finite parts link with nothing, nor do those without a label or an
-    id. All vectors of a label must have the same length. Rows that repeat an id are vectors of
+    id. Vectors of different lengths never link. Rows that repeat an id are vectors of
     their own to others, but share one component.
     """
     values = F.col(vector_col).cast("array<double>")
@@ -296,7 +296,7 @@ def near_vectors(
         & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != math.inf))
     )
     rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"),
+        F.col(id_col).cast("long").alias("id"), (F.shiftleft(F.col(label_col).cast("long"), 32) + F.size(vector_col)).alias("label"),
         F.when(sound, F.col(vector_col).cast("array<float>")).alias("vector"),
     )
     whole = rows.where("vector is not null")

@@ -16,7 +16,7 @@ _WORD = re.compile(r"[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not text of the page. The head is none of them: its end tag may be
 #: missing, and text that stands in it outside these elements belongs to the body.
-SILENT = frozenset("script style template title textarea noscript iframe svg select button object audio video canvas math datalist".split())
+SILENT = frozenset("script style template title textarea noscript iframe svg select button object audio video canvas annotation datalist".split())
 #: Of these, the ones in which markup is plain characters.
 RAW = frozenset("script style title textarea iframe noscript".split())
 #: Block elements by what they usually are; all other elements are part of the text around them.

@@ -215,7 +215,7 @@ def test_near_vectors_equal_brute_force(spark):
     centres = draw.normal(size=(30, 16))
     table = np.concatenate([c + draw.normal(size=(draw.integers(1, 40), 16)) * 0.12 for c in centres] + [centres[:5], centres[:5]]).astype(np.float32)
     labels = [int(i % 2) for i in range(len(table))]
-    odd = [(None, 0), ([0.0] * 16, 0), ([float("nan")] * 16, 1), ([None] * 16, 1), (centres[0].tolist(), None), ([], 0)]
+    odd = [(None, 0), ([0.0] * 16, 0), ([float("nan")] * 16, 1), ([None] * 16, 1), (centres[0].tolist(), None), ([], 0), (centres[0].tolist()[:9], 0)]
     rows = [(i, v.tolist(), lab) for i, (v, lab) in enumerate(zip(table, labels, strict=True))]
     rows += [(len(table) + i, v, lab) for i, (v, lab) in enumerate(odd)]
     unit = table.astype(float) / np.linalg.norm(table.astype(float), axis=1, keepdims=True)
@@ -258,6 +258,7 @@ def test_page_text_on_held_out_layouts(spark):
     ("<head><title>T</title><style>p {}</style><p>One</p> two", "One two"),
     ("<head><script>x</script>One <b>two</b>", "One two"),
     ("<head>\n<title>T</title>\n</head>\n<body>One two</body>", "One two"),
+    ("<p>One <math><mi>E</mi><mo>=</mo><mi>m</mi><annotation>E=m</annotation></math> two</p>", "One E=m two"),
     ("""<div class="a"">One</div><p id='b''>two</p>""", "One two"),
     ("""<div class="a" ">One</div><a href="x>y" title='>'>two</a>""", "One two"),
     ("""<a href=it's>One</a> <a href="x>two</a>""", "One two"),
