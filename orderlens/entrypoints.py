@@ -21,9 +21,12 @@ from orderlens.operators import delivery_risk as dr
 from orderlens.operators import funnel as fn
 from orderlens.operators import journeys as jn
 from orderlens.operators import leads as ld
+from orderlens.operators import lost_customers as lc
+from orderlens.operators import periods as pd
 from orderlens.operators import repeat as rp
 from orderlens.operators import segments as sg
 from orderlens.operators import sentiment as st
+from orderlens.operators import themes as th
 from orderlens.operators import topics as tp
 from orderlens.operators import warehouse as wh
 from orderlens.plans import deliveries as dl
@@ -280,6 +283,14 @@ def approx_monthly_active_persons(spark, raw_dir):
     return fn.monthly_active_persons(s.fact, s.customers)
 
 
+def approx_persons_by_period(spark, raw_dir):
+    """Orders and different persons in every run of months, from stored monthly summaries."""
+    s = Sources(spark, raw_dir)
+    made = {"inputs": s.raw.version(dl.TABLE_INPUTS["fact_orders"] + dl.TABLE_INPUTS["dim_customer"])}
+    summaries = _results(spark, raw_dir).table("persons_by_month", made, lambda: pd.month_summaries(s.fact, s.customers))
+    return pd.persons_by_period(summaries)
+
+
 # --- leads -------------------------------------------------------------------
 
 def lead_conversion(spark, raw_dir):
@@ -370,6 +381,14 @@ def top_complaint_themes(spark, raw_dir):
     return tp.top_complaint_themes(tp.topic_summary(s.topics, s.written))
 
 
+def complaint_themes(spark, raw_dir):
+    """Theme of each negative review, as many as the data show, with a stored summary of the themes."""
+    s = Sources(spark, raw_dir)
+    themes = _stored(spark, raw_dir, "complaint_themes", th.complaint_themes(s.scored))
+    _stored(spark, raw_dir, "complaint_theme_summary", tp.topic_summary(themes.withColumnRenamed("theme", "topic"), s.written))
+    return themes
+
+
 # --- journeys ------------------------------------------------------------------
 
 def payment_reconciliation(spark, raw_dir):
@@ -502,6 +521,18 @@ def repeat_purchase_by_complaint_phrase(spark, raw_dir, phrase: str = LATE_PHRAS
     return rp.repeat_by_phrase(s.first_orders, s.written, phrase)
 
 
+def lost_customer_phrases(spark, raw_dir):
+    """Phrases of first reviews whose writers come back least."""
+    s = Sources(spark, raw_dir)
+    return lc.lost_customer_phrases(s.first_orders, s.written)
+
+
+def repeat_driver_effects(spark, raw_dir):
+    """Repeat-rate ratios of late deliveries and bad reviews, adjusted for month and state, with intervals."""
+    s = Sources(spark, raw_dir)
+    return lc.driver_effects(s.first_orders, s.fact, s.scored, s.customers)
+
+
 # --- whole jobs: one stored warehouse for every raw folder, a folder of results per job ------
 
 def _run_dir(spark, name, raw_dir):

@@ -127,14 +127,9 @@ def repeat_by_segment(persons: DataFrame, segments: DataFrame) -> DataFrame:
     return repeat_rates(rows, F.col("segment")).withColumnRenamed("driver", "segment")
 
 
-def repeat_drivers(persons: DataFrame, fact: DataFrame, scored: DataFrame) -> DataFrame:
-    """How much of the lost repeat business goes with each fault of a first order.
-
-    Drivers are a late or missing delivery, a rating of 1 or 2, a negative text, and any of
-    them. ``drop_off_share`` is the share of the persons who did not return that would have,
-    had the exposed returned as often as the others. Drivers overlap. All four are counted in
-    one aggregate, so there are always four rows.
-    """
+def exposures(persons: DataFrame, fact: DataFrame, scored: DataFrame) -> DataFrame:
+    """The persons with the faults of their first order: a late or missing ``delivery``, a
+    ``rating`` of 1 or 2, a negative ``text``, and ``any`` of them."""
     first = fact.select(
         F.col("order_id").alias("first_order_id"),
         F.coalesce(
@@ -146,8 +141,18 @@ def repeat_drivers(persons: DataFrame, fact: DataFrame, scored: DataFrame) -> Da
         F.col("order_id").alias("first_order_id"), (F.col("model_sentiment") == "negative").alias("text")
     )
     rows = persons.join(first, "first_order_id").join(texts, "first_order_id", "left")
-    rows = rows.select("repeated", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("delivery", "rating", "text")])
-    rows = rows.withColumn("any", F.col("delivery") | F.col("rating") | F.col("text"))
+    rows = rows.select(*persons.columns, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("delivery", "rating", "text")])
+    return rows.withColumn("any", F.col("delivery") | F.col("rating") | F.col("text"))
+
+
+def repeat_drivers(persons: DataFrame, fact: DataFrame, scored: DataFrame) -> DataFrame:
+    """How much of the lost repeat business goes with each fault of a first order.
+
+    ``drop_off_share`` is the share of the persons who did not return that would have, had the
+    exposed returned as often as the others. Drivers overlap. All four are counted in one
+    aggregate, so there are always four rows.
+    """
+    rows = exposures(persons, fact, scored)
     drivers = ("delivery", "rating", "text", "any")
     counts = rows.agg(
         F.count(F.lit(1)).alias("_persons"), F.count_if("repeated").alias("_repeaters"),

@@ -7,7 +7,7 @@ The statements live beside their operators; this module only lists them.
 
 from __future__ import annotations
 
-from orderlens.operators import catalog, funnel, leads, repeat, segments, sentiment, warehouse
+from orderlens.operators import catalog, funnel, leads, periods, repeat, segments, sentiment, warehouse
 from orderlens.plans import jobs
 from orderlens.streaming import orders as streams
 
@@ -45,6 +45,7 @@ def queries() -> dict[str, str]:
         "customer_rfm": segments.CUSTOMER_RFM_SQL,
         "customer_rfm_by_person": segments.CUSTOMER_RFM_BY_PERSON_SQL,
         "rfm_scaled": segments.RFM_SCALED_SQL,
+        "approx_persons_by_period": periods.PERSONS_BY_PERIOD_SQL,
         "lead_conversion": leads.LEAD_CONVERSION_SQL,
         "lead_conversion_by_month": leads.LEAD_CONVERSION_BY_MONTH_SQL,
         "repeat_purchase_by_late_delivery": repeat.REPEAT_PURCHASE_BY_LATE_DELIVERY_SQL,
