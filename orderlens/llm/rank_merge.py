@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.pieces import KEPT, byte_letters, tokenizer
+from orderlens.llm.pieces import PieceTokenizer, byte_letters, tokenizer
 
 #: Characters up to which a word's ranks are scanned.
 SHORT = 96
+#: Words whose ids a worker keeps; beyond it starts anew.
+KEPT = 200_000
 #: The rank of two parts that never merge.
 NEVER = 1 << 62
 
@@ -30,20 +32,35 @@ class RankMerger:
     """Encodes and decodes as the tokenizers library does with a byte-level BPE file."""
 
     def __init__(self, path: str):
-        with open(path) as file:
-            parts = json.load(file)
+        self.path = path
+        parts = self._read()
         model = parts["model"]
         if model["type"] != "BPE" or model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         self.ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.letters = byte_letters()
-        self.cutter = tokenizer(path)
         self.known: dict[str, bytes] = {}
+
+    def _read(self) -> dict:
+        with open(self.path) as file:
+            return json.load(file)
+
+    @cached_property
+    def ranks(self) -> dict[tuple[str, str], int]:
+        """The rank of each two parts that merge; only encoding needs them."""
+        merges = (m.split(" ") if isinstance(m, str) else m for m in self._read()["model"]["merges"])
+        return {tuple(pair): rank for rank, pair in enumerate(merges)}
+
+    @cached_property
+    def cutter(self) -> PieceTokenizer:
+        return tokenizer(self.path)
+
+    @cached_property
+    def content(self) -> list[bytes]:
+        """What each id stands for; only decoding needs it."""
         names = {i: name for name, i in (self.ids | self.special).items()}
-        self.content = [self._bytes(names[i]) if i in names else b"" for i in range(max(names, default=-1) + 1)]
+        return [self._bytes(names[i]) if i in names else b"" for i in range(max(names, default=-1) + 1)]
 
     def _bytes(self, name: str) -> bytes:
         """What a token stands for; names outside the byte letters stand for themselves."""
