@@ -23,7 +23,7 @@ from orderlens.llm.pieces import PieceTokenizer, byte_letters, tokenizer
 #: Characters up to which a word's ranks are scanned.
 SHORT = 96
 #: Words whose ids a worker keeps; beyond it starts anew.
-KEPT = 200_000
+KEPT = 500_000
 #: The rank of two parts that never merge.
 NEVER = 1 << 62
 
