@@ -124,8 +124,9 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_and_decoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents, decode their ids, and digest both."""
     file = tokenizer_file("byte_bpe_50k.json")
-    encoded = rank_merge.encode_texts(_table(spark, folder, "documents"), file).withColumn("kept_ids", F.col("ids"))
+    encoded = rank_merge.encode_texts(_table(spark, folder, "documents"), file).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids"
+    )
     return rank_merge.decode_ids(encoded, file).select(
-        "doc_id", (F.octet_length("kept_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("kept_ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )

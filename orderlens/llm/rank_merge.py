@@ -23,7 +23,9 @@ from orderlens.llm.pieces import PieceTokenizer, byte_letters, tokenizer
 #: Characters up to which a word's ranks are scanned.
 SHORT = 96
 #: Words whose ids a worker keeps; beyond it starts anew.
-KEPT = 500_000
+KEPT = 200_000
+#: Texts that are held at once.
+ROWS = 256
 #: The rank of two parts that never merge.
 NEVER = 1 << 62
 
@@ -144,9 +146,11 @@ def _change(rows: DataFrame, column: str, kind: str, each) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = batch.columns
-            columns[at] = pa.array(each(batch.column(at)), pa.binary() if kind == "binary" else pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                columns = part.columns
+                columns[at] = pa.array(each(part.column(at)), pa.binary() if kind == "binary" else pa.string())
+                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     return rows.mapInArrow(run, schema)
 
