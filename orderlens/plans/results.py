@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: Versions that stay readable beside the newest, for jobs that still read them.
 KEPT_BEFORE = 1
 
-Made = dict[str, str]
+Made = dict[str, object]
 
 
 class Results:
@@ -36,27 +37,40 @@ class Results:
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return target, target.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _records(self, name: str) -> list[tuple[int, dict]]:
-        """(number, record) of all complete versions, newest first."""
+    def _records(self, name: str) -> Iterator[tuple[int, dict]]:
+        """(number, record) of all complete versions, newest first, read one by one."""
         folder, system = self._path(f"{self.root}/{name}/records")
         if not system.exists(folder):
-            return []
-        found = []
-        for status in system.listStatus(folder):
-            number = status.getPath().getName()
-            if number.isdigit():
-                reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(system.open(status.getPath()), "UTF-8"))
-                text = reader.readLine() or ""
-                reader.close()
-                if text.endswith("}"):  # else its writer stopped
-                    record = json.loads(text)
-                    found.append((int(number), record | {"folder": f"{self.root}/{name}/{record['version']}"}))
-        return sorted(found, key=lambda record: -record[0])
+            return
+        files = {status.getPath().getName(): status.getPath() for status in system.listStatus(folder)}
+        for number in sorted(filter(str.isdigit, files), key=int, reverse=True):
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(system.open(files[number]), "UTF-8"))
+            text = reader.readLine() or ""
+            reader.close()
+            if text.endswith("}"):  # else its writer stopped
+                record = json.loads(text)
+                yield int(number), record | {"folder": f"{self.root}/{name}/{record['version']}"}
 
     def current(self, name: str) -> tuple[str, Made] | None:
         """(folder, made) of the newest version, or None."""
-        records = self._records(name)
-        return (records[0][1]["folder"], records[0][1]["made"]) if records else None
+        record = next(self._records(name), None)
+        return (record[1]["folder"], record[1]["made"]) if record else None
+
+    def newest(self, name: str) -> tuple[int, Made]:
+        """(number, made) of the newest version; (0, {}) if there is none."""
+        record = next(self._records(name), None)
+        return (record[0], record[1]["made"]) if record else (0, {})
+
+    def follow(self, name: str, number: int, made: Made) -> None:
+        """Record a version without a folder of its own as the one after ``number``.
+
+        Fails if another job has followed ``number`` first, as its changes would be lost.
+        """
+        at = number + 1
+        while not self._record(f"{self.root}/{name}/records/{at:09}", json.dumps({"version": "", "made": made})):
+            if self.newest(name)[0] != number:
+                raise RuntimeError(f"another job has changed {self.root}/{name} since it was read; run this one again")
+            at += 1  # the record of a job that stopped while writing it
 
     def publish(self, name: str, made: Made, write: Callable[[str], object]) -> str:
         """Have ``write(folder)`` fill a new folder, then make it the newest version; returns the folder."""
@@ -67,7 +81,7 @@ class Results:
         number = max((n for n, _ in self._records(name)), default=0) + 1
         while not self._record(f"{self.root}/{name}/records/{number:09}", json.dumps({"version": version, "made": made})):
             number += 1
-        for _, record in self._records(name)[KEPT_BEFORE + 1 :]:
+        for _, record in islice(self._records(name), KEPT_BEFORE + 1, None):
             if record["folder"] in self._own:
                 target, system = self._path(record["folder"])
                 system.delete(target, True)
@@ -98,5 +112,5 @@ class Results:
 
     def replaced(self, name: str) -> list[str]:
         """Folders of older versions that no longer count and can be deleted."""
-        older = [record["folder"] for _, record in self._records(name)[KEPT_BEFORE + 1 :]]
+        older = [record["folder"] for _, record in islice(self._records(name), KEPT_BEFORE + 1, None)]
         return [folder for folder in older if self._path(folder)[1].exists(self._path(folder)[0])]

@@ -57,7 +57,8 @@ def test_upsert_takes_every_batch_of_a_file(spark, odd_dir, out_dir):
     for i in (2, 0, 1, 1):
         many = upsert.update_facts(spark, feed.where(F.col("_arrival.row") % 3 == i), *inputs, os.path.join(out_dir, "b"))
     assert rows(one) == rows(many)
-    assert sorted(os.listdir(os.path.join(out_dir, "b", "orders"))) == ["v1", "v2", "v3"]
+    versions = [f for f in os.listdir(os.path.join(out_dir, "b", "fact_orders", "records")) if f.isdigit()]
+    assert len(versions) == 3
 
     later = F.col("_arrival").withField("time", F.col("_arrival.time") + F.expr("interval 1 day"))
     replaced = feed.withColumn("order_status", F.lit("replaced")).withColumn("_arrival", later)
@@ -65,6 +66,46 @@ def test_upsert_takes_every_batch_of_a_file(spark, odd_dir, out_dir):
     assert {r.order_status for r in facts.select("order_status").distinct().collect()} == {"replaced"}
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, odd_dir, out_dir):
+    """A batch of one order, a corrected payment (both made up), and more batches than a bucket keeps as layers."""
+    raw = RawInputs(spark, odd_dir)
+    feed = null_missing_tokens(raw.table("purchases").select("*", upsert.arrival().alias("_arrival")))
+    payments, reviews = raw.clean("order_payments"), raw.clean("order_reviews")
+    first = upsert.OrderBuckets(spark, out_dir, buckets=16)
+    assert first.merge(feed, payments, reviews) == set(first.fact_parts) and len(first.fact_parts) > 8
+    order = feed.join(payments, "order_id", "left_semi").select("order_id").first().order_id
+
+    for day in range(1, upsert.MAX_LAYERS + 3):
+        later = F.col("_arrival").withField("time", F.col("_arrival.time") + F.expr(f"interval {day} day"))
+        batch = feed.where(F.col("order_id") == order).withColumn("order_status", F.lit(f"day {day}")).withColumn("_arrival", later)
+        store = upsert.OrderBuckets(spark, out_dir)
+        written = store.merge(batch, payments, reviews)
+        assert len(written) == 1 and store.merge(batch, payments, reviews) == set()
+        assert max(map(len, store.layers.values())) <= upsert.MAX_LAYERS
+    everything = upsert.merge_orders(None, upsert.parsed_orders(feed))
+    others = upsert.fact_from_state(upsert.latest_orders(everything), payments, reviews).where(F.col("order_id") != order)
+    facts = upsert.OrderBuckets(spark, out_dir).facts()
+    assert rows(facts.where(F.col("order_id") != order)) == rows(others)
+    assert facts.where(F.col("order_id") == order).first().order_status == f"day {day}"
+
+    corrected = payments.withColumn("payment_value", F.when(F.col("order_id") == order, 7.0).otherwise(F.col("payment_value")))
+    store = upsert.OrderBuckets(spark, out_dir)
+    assert store.merge(feed.limit(0), corrected, reviews) == written
+    assert store.facts().where(F.col("order_id") == order).first().payment_value % 7 == 0
+
+
+def test_upsert_of_nothing_and_of_two_jobs_at_once(spark, odd_dir, out_dir):
+    raw = RawInputs(spark, odd_dir)
+    feed = null_missing_tokens(raw.table("purchases").select("*", upsert.arrival().alias("_arrival")))
+    inputs = raw.clean("order_payments"), raw.clean("order_reviews")
+    assert upsert.update_facts(spark, feed.limit(0), *inputs, out_dir).count() == 0
+    one, other = (upsert.OrderBuckets(spark, out_dir, buckets=4) for _ in range(2))
+    one.merge(feed, *inputs)
+    with pytest.raises(RuntimeError, match="another job"):
+        other.merge(feed, *inputs)
+    assert upsert.OrderBuckets(spark, out_dir).facts().count() == one.facts().count() > 0
+
+
 def test_upsert_orders_rows_across_files(spark, odd_dir, out_dir):
     """Made-up exports: the later file wins, whatever the places of the rows in their files."""
     schema = RawInputs(spark, odd_dir).table("purchases").schema
