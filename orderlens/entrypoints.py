@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import catalog as ct
 from orderlens.operators import classifier as clf
+from orderlens.operators import dashboard as db
 from orderlens.operators import delivery_risk as dr
 from orderlens.operators import funnel as fn
 from orderlens.operators import journeys as jn
@@ -24,6 +25,7 @@ from orderlens.operators import leads as ld
 from orderlens.operators import lost_customers as lc
 from orderlens.operators import periods as pd
 from orderlens.operators import repeat as rp
+from orderlens.operators import returns as rt
 from orderlens.operators import segments as sg
 from orderlens.operators import sentiment as st
 from orderlens.operators import themes as th
@@ -410,6 +412,21 @@ def late_delivery_risk(spark, raw_dir):
     return dr.late_delivery_risk(s.fact, s.clean("order_lines"), s.customers, sellers)
 
 
+def late_delivery_causes(spark, raw_dir):
+    """Whether the seller, the carrier or both made each late order late."""
+    s = Sources(spark, raw_dir)
+    return dr.late_delivery_causes(s.fact, s.clean("order_lines"))
+
+
+def dashboard_cube(spark, raw_dir):
+    """Funnel, persons and review texts by month, state and category with all totals, written as a table."""
+    fact, customers, products = (
+        dl.stored_table(_results(spark, raw_dir), RawInputs(spark, raw_dir), name) for name in ("fact_orders", "dim_customer", "dim_product")
+    )
+    lines, scored = Sources(spark, raw_dir).clean("order_lines"), _scored_reviews(spark, raw_dir, fact)
+    return _stored(spark, raw_dir, "dashboard_cube", db.dashboard_cube(fact, customers, products, lines, scored))
+
+
 def lead_to_repeat_funnel(spark, raw_dir):
     """From lead to deal, sale, delivery and repeat purchase, per traffic origin."""
     s = Sources(spark, raw_dir)
@@ -521,6 +538,18 @@ def repeat_purchase_by_complaint_phrase(spark, raw_dir, phrase: str = LATE_PHRAS
     return rp.repeat_by_phrase(s.first_orders, s.written, phrase)
 
 
+def time_to_repeat(spark, raw_dir):
+    """How soon persons come back after an on-time, late or missing first delivery."""
+    s = Sources(spark, raw_dir)
+    return rt.time_to_repeat(s.fact, s.customers)
+
+
+def repeat_purchase_forecast(spark, raw_dir):
+    """How likely each known customer is to buy again within 90 days."""
+    s = Sources(spark, raw_dir)
+    return rt.repeat_purchase_forecast(s.fact, s.customers)
+
+
 def lost_customer_phrases(spark, raw_dir):
     """Phrases of first reviews whose writers come back least."""
     s = Sources(spark, raw_dir)

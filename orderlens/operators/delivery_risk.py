@@ -1,11 +1,12 @@
-"""How likely an order is to arrive after its estimate, learnt from earlier orders."""
+"""Late deliveries: who caused them, and how likely the next order is to be late."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import calendar_days
+from orderlens.functions.expressions import calendar_days, elapsed_seconds, parse_time
+from orderlens.operators.warehouse import FACT_ORDERS_SQL, sql_time
 
 #: What is known at purchase. Texts are one feature per value, numbers one feature each.
 TEXTS = ["buyer_state", "seller_state", "month", "weekday"]
@@ -75,3 +76,41 @@ def late_delivery_risk(
     return model.transform(held).select(
         "order_id", "was_late", F.element_at(vector_to_array("_odds"), 2).alias("late_probability")
     )
+
+
+def late_delivery_causes(fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each order delivered after its estimate, and whether the seller, the carrier or both made it late.
+
+    The seller is late who hands over after the latest shipping limit of the order's lines. Had the
+    order still been late without that delay, the carrier shares the blame; without a limit or a
+    hand-over the cause is unknown.
+    """
+    handed, arrived, estimate = "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"
+    late = fact.withColumn("_late", calendar_days(estimate, arrived)).where("_late > 0")
+    limits = lines.groupBy("order_id").agg(F.max(parse_time("shipping_limit_date")).alias("_limit"))
+    delay = F.greatest(elapsed_seconds("_limit", handed), F.lit(0))
+    delay = F.when(F.col("_limit").isNotNull() & F.col(handed).isNotNull(), delay)
+    in_time = (F.col(arrived) - F.make_dt_interval(secs=F.col("_delay"))).cast("date") <= F.col(estimate).cast("date")
+    return late.join(limits, "order_id", "left").withColumn("_delay", delay).select(
+        "order_id", F.col("_late").cast("long").alias("days_late"),
+        (F.col("_delay") / 3600).alias("seller_delay_hours"),
+        (elapsed_seconds(handed, arrived) / 3600).alias("transit_hours"),
+        F.when(F.col("_delay").isNull(), "unknown").when(F.col("_delay") == 0, "carrier")
+        .when(in_time, "seller").otherwise("both").alias("cause"),
+        "review_score",
+    )
+
+
+# The same result as plain SQL over the raw tables, for checking with DuckDB.
+LATE_DELIVERY_CAUSES_SQL = f"""
+WITH l AS (SELECT order_id, max({sql_time('shipping_limit_date')}) AS lim FROM order_lines GROUP BY 1),
+f AS (SELECT f.*, order_delivered_carrier_date AS h, order_delivered_customer_date AS d, order_estimated_delivery_date AS e,
+        CASE WHEN h IS NOT NULL AND lim IS NOT NULL THEN greatest(date_diff('second', lim, h), 0) END AS delay
+      FROM ({FACT_ORDERS_SQL}) f LEFT JOIN l USING (order_id))
+SELECT order_id, date_diff('day', CAST(e AS DATE), CAST(d AS DATE)) AS days_late, delay / 3600 AS seller_delay_hours,
+  date_diff('second', h, d) / 3600 AS transit_hours,
+  CASE WHEN delay IS NULL THEN 'unknown' WHEN delay = 0 THEN 'carrier'
+       WHEN CAST(d - to_seconds(delay) AS DATE) <= CAST(e AS DATE) THEN 'seller' ELSE 'both' END AS cause,
+  review_score
+FROM f WHERE CAST(d AS DATE) > CAST(e AS DATE)
+"""

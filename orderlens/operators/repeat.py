@@ -89,18 +89,15 @@ def repeat_by_review_sentiment(persons: DataFrame, scored: DataFrame) -> DataFra
     return repeat_rates(rows, F.coalesce(F.col("model_sentiment"), F.lit("no_text")))
 
 
+def delivery_driver(delivered: str | Column = "order_delivered_customer_date") -> Column:
+    """How an order arrived against its estimate: on_time, late or not_delivered."""
+    late = calendar_days("order_estimated_delivery_date", delivered)
+    return F.when(late.isNull(), F.lit("not_delivered")).when(late > 0, F.lit("late")).otherwise(F.lit("on_time"))
+
+
 def repeat_by_late_delivery(persons: DataFrame, fact: DataFrame) -> DataFrame:
-    first = fact.select(
-        F.col("order_id").alias("first_order_id"),
-        calendar_days("order_estimated_delivery_date", "order_delivered_customer_date").alias("_late"),
-    )
-    rows = persons.join(first, "first_order_id", "left")
-    driver = (
-        F.when(F.col("_late").isNull(), F.lit("not_delivered"))
-        .when(F.col("_late") > 0, F.lit("late"))
-        .otherwise(F.lit("on_time"))
-    )
-    return repeat_rates(rows, driver)
+    first = fact.select(F.col("order_id").alias("first_order_id"), delivery_driver().alias("_delivery"))
+    return repeat_rates(persons.join(first, "first_order_id"), F.col("_delivery"))
 
 
 def repeat_by_phrase(persons: DataFrame, written: DataFrame, phrase: str) -> DataFrame:

@@ -7,7 +7,7 @@ The statements live beside their operators; this module only lists them.
 
 from __future__ import annotations
 
-from orderlens.operators import catalog, funnel, leads, periods, repeat, segments, sentiment, warehouse
+from orderlens.operators import catalog, dashboard, delivery_risk, funnel, leads, periods, repeat, returns, segments, sentiment, warehouse
 from orderlens.plans import jobs
 from orderlens.streaming import orders as streams
 
@@ -51,6 +51,9 @@ def queries() -> dict[str, str]:
         "repeat_purchase_by_late_delivery": repeat.REPEAT_PURCHASE_BY_LATE_DELIVERY_SQL,
         "repeat_purchase_by_review_sentiment": repeat.REPEAT_PURCHASE_BY_REVIEW_SENTIMENT_SQL,
         "repeat_purchase_by_complaint_phrase": repeat.REPEAT_PURCHASE_BY_COMPLAINT_PHRASE_SQL,
+        "time_to_repeat": returns.TIME_TO_REPEAT_SQL,
+        "late_delivery_causes": delivery_risk.LATE_DELIVERY_CAUSES_SQL,
+        "dashboard_cube": dashboard.DASHBOARD_CUBE_SQL,
         "funnel_report": funnel.FUNNEL_DROP_OFF_SQL,
         "category_review_scores": catalog.CATEGORY_REVIEW_SCORES_SQL,
         "seller_delivery_scores": catalog.SELLER_DELIVERY_SCORES_SQL,

@@ -18,7 +18,8 @@ def test_matches_sql(spark, sf001, name):
                                   "customer_rfm_by_person", "cohort_retention_by_person",
                                   "raw_input_validation", "build_warehouse",
                                   "fact_marketing_funnel", "dim_product", "review_answer_hours",
-                                  "approval_by_payment_type", "time_to_convert"])
+                                  "approval_by_payment_type", "time_to_convert", "time_to_repeat",
+                                  "late_delivery_causes", "dashboard_cube"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     df = getattr(entrypoints, name)(spark, odd_dir)
     assert_same(df, odd_dir, oracle.queries()[name])
