@@ -34,6 +34,7 @@ from orderlens.operators import warehouse as wh
 from orderlens.plans import deliveries as dl
 from orderlens.plans import jobs
 from orderlens.plans.results import Results
+from orderlens.plans.scores import stored_scorer
 from orderlens.plans.storage import run_dir
 from orderlens.sources.raw import RawInputs
 
@@ -333,16 +334,18 @@ def monthly_review_sentiment(spark, raw_dir):
     return st.monthly_review_sentiment(s.scored, s.fact)
 
 
-def reviews_with_sentiment(spark, raw_dir, make_predict=None):
+def reviews_with_sentiment(spark, raw_dir, make_predict=None, model=None):
     """Written reviews scored by the caller's model, a factory for ``sentiment.batch_model_scores``.
 
-    Without one, the model is the naive Bayes classifier fitted on the ratings of the same
-    reviews.
+    With the model's name and version in ``model``, scores are stored and later runs ask it for new
+    texts only. Without a model, reviews are scored by naive Bayes classifiers fitted on the ratings
+    of other texts.
     """
     written = Sources(spark, raw_dir).written
-    if make_predict is not None:
-        return st.reviews_with_sentiment(written, lambda rows: st.batch_model_scores(rows, make_predict))
-    return st.reviews_with_sentiment(written, clf.trained_scorer(written))
+    if make_predict is None:
+        return st.reviews_with_sentiment(written, clf.trained_scorer(written))
+    scorer = lambda rows: st.batch_model_scores(rows, make_predict)
+    return st.reviews_with_sentiment(written, stored_scorer(_results(spark, raw_dir), model, scorer) if model else scorer)
 
 
 def sentiment_scorer_evaluation(spark, raw_dir, models=None):
@@ -667,7 +670,7 @@ def streaming_fact_orders(spark, raw_dir):
 
 
 def streaming_funnel_stage_counts(spark, raw_dir):
-    """Live funnel stage counts kept by a stateful stream over the order exports."""
+    """Live funnel stage counts that follow the order and review streams."""
     from orderlens.streaming import funnel as live
 
     return live.live_funnel_counts(spark, raw_dir, _run_dir(spark, "streaming_funnel_stage_counts", raw_dir))

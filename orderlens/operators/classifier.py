@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import rating_label, tokens
 from orderlens.operators.sentiment import batch_model_scores, lexicon_scores, with_model_sentiment
 
+if TYPE_CHECKING:
+    from pyspark.ml import PipelineModel
+
 HELD_OUT_SUFFIXES = ("0", "1")
 
 
@@ -35,14 +39,25 @@ def star_pipeline(num_features: int = 1 << 16, smoothing: float = 1.0):
     ])
 
 
-def fit_star_model(train: DataFrame, text_col: str = "review_comment_message"):
-    rows = train.where(F.col("review_score").isNotNull()).select(
-        tokens(text_col).alias("_tokens"), F.col("review_score").cast("double").alias("_label")
-    )
-    return star_pipeline().fit(rows) if rows.take(1) else None
+class StarModel(NamedTuple):
+    """A fitted pipeline and the stars that its classes, numbered from 0, stand for."""
+
+    pipeline: PipelineModel
+    stars: list[int]
+
 
+def fit_star_model(train: DataFrame, text_col: str = "review_comment_message") -> StarModel | None:
+    """Learn stars from the ratings, those outside 1 to 5 counting as the nearest; None without any."""
+    stars = F.least(F.greatest(F.col("review_score").cast("int"), F.lit(1)), F.lit(5))
+    rows = train.where(F.col("review_score").isNotNull()).select(tokens(text_col).alias("_tokens"), stars.alias("_stars"))
+    found = sorted(r["_stars"] for r in rows.select("_stars").distinct().collect())
+    if not found:
+        return None
+    place = F.array_position(F.array(*map(F.lit, found)), F.col("_stars")) - 1
+    return StarModel(star_pipeline().fit(rows.withColumn("_label", place.cast("double"))), found)
 
-def predict_stars(model, reviews: DataFrame, text_col: str = "review_comment_message") -> DataFrame:
+
+def predict_stars(model: StarModel | None, reviews: DataFrame, text_col: str = "review_comment_message") -> DataFrame:
     """Add ``model_stars`` and ``model_confidence`` (the winning class probability)."""
     from pyspark.ml.functions import vector_to_array
 
@@ -50,12 +65,12 @@ def predict_stars(model, reviews: DataFrame, text_col: str = "review_comment_mes
         return reviews.limit(0).select(
             "*", F.lit(1).alias("model_stars"), F.lit(0.0).alias("model_confidence")
         )
-    scored = model.transform(reviews.withColumn("_tokens", tokens(text_col)))
+    scored = model.pipeline.transform(reviews.withColumn("_tokens", tokens(text_col)))
     prob = vector_to_array(F.col("_prob"))
-    stars = F.col("_pred").cast("int")
+    stars = F.get(F.array(*map(F.lit, model.stars)), F.col("_pred").cast("int"))
     return scored.select(
         *reviews.columns,
-        F.least(F.greatest(stars, F.lit(1)), F.lit(5)).alias("model_stars"),
+        stars.alias("model_stars"),
         F.array_max(prob).cast("double").alias("model_confidence"),
     )
 
@@ -79,10 +94,28 @@ def review_star_classifier(written: DataFrame) -> DataFrame:
     )
 
 
-def trained_scorer(train: DataFrame):
-    """A scorer (``DataFrame -> DataFrame``) backed by a model fitted on ``train``."""
-    model = fit_star_model(train)
-    return lambda reviews: predict_stars(model, reviews)
+def trained_scorer(train: DataFrame, text_col: str = "review_comment_message"):
+    """A scorer (``DataFrame -> DataFrame``) backed by models fitted on ``train``.
+
+    No text is scored by a model that has seen its rating: texts fall into two halves by hash, and
+    each half is scored by the model of the other. A half without ratings lends its model from all
+    of ``train``.
+    """
+    half = F.pmod(F.xxhash64(text_col), F.lit(2))
+    models = [fit_star_model(train.where(half != own), text_col) for own in (0, 1)]
+    if None in models:
+        rest = fit_star_model(train, text_col)
+        models = [model or rest for model in models]
+
+    def score(reviews: DataFrame) -> DataFrame:
+        columns = reviews.columns
+        for own, model in enumerate(models):
+            scores = F.struct("model_stars", "model_confidence").alias(f"_half_{own}")
+            reviews = predict_stars(model, reviews, text_col).select(*reviews.columns, scores)
+        chosen = F.when(half == 0, F.col("_half_0")).otherwise(F.col("_half_1"))
+        return reviews.select(*columns, chosen["model_stars"].alias("model_stars"), chosen["model_confidence"].alias("model_confidence"))
+
+    return score
 
 
 SENTIMENTS = ("negative", "neutral", "positive")

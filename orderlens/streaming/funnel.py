@@ -1,14 +1,10 @@
-"""Live funnel stage counts kept by a stateful streaming operator.
+"""Live funnel stage counts from keyed streaming aggregates.
 
-Each order's state holds what decides its stages: its distinct export rows with
-their first arrival (the latest of them sets approved, shipped and delivered) and
-its best review key (which sets reviewed). When a micro-batch touches an order, the
-operator emits the change of that order's contribution to the five counts, old
-contribution subtracted and new one added, so an order whose later export fills a
-milestone moves into that stage instead of being counted twice. Each micro-batch's
-summed change is written to its own folder (overwritten on replay), and the live
-counts are the sum of those rows: the work per batch follows the batch, not the
-history.
+Two streams keep what decides an order's stages: its distinct export rows with their first
+arrival, of which the latest sets approved, shipped and delivered, and its latest review, which
+sets reviewed. Every micro-batch logs the keys that it changed, in a folder that a replay
+overwrites. Counting takes each order's current state once, so an order whose later export fills
+a milestone moves into that stage instead of being counted twice.
 """
 
 from __future__ import annotations
@@ -18,115 +14,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import parse_time
-from orderlens.operators.warehouse import ORDER_COLUMNS
-from orderlens.sources.schemas import MILESTONES
-from orderlens.streaming.orders import read_stream
+from orderlens.operators.funnel import funnel_stage_counts
+from orderlens.streaming import orders as so
 
-STAGES = ("purchased", "approved", "shipped", "delivered", "reviewed")
-DELTA_SCHEMA = ", ".join(f"d_{s} long" for s in STAGES)
-STATE_SCHEMA = "state string"
+REVIEW_SCHEMA = "order_id string, _review struct<undated:boolean,date:string,id:string,score:int>"
 
 
-def _events(spark: SparkSession, raw_dir: str) -> DataFrame:
-    purchases = read_stream(spark, raw_dir, "purchases")
-    parsed = purchases.select(
-        "order_id", "customer_id", "order_status",
-        *[parse_time(c).alias(c) for c in MILESTONES], "_arrival",
-    )
-    orders = parsed.select(
-        "order_id",
-        F.lit("o").alias("kind"),
-        F.to_json(F.struct(*[F.col(c) for c in ORDER_COLUMNS])).alias("row_key"),
-        F.unix_micros("_arrival.t").alias("t"),
-        F.col("_arrival.f").alias("f"),
-        F.col("_arrival.r").alias("r"),
-        F.col("order_approved_at").isNotNull().cast("int").alias("a"),
-        F.col("order_delivered_carrier_date").isNotNull().cast("int").alias("s"),
-        F.col("order_delivered_customer_date").isNotNull().cast("int").alias("d"),
-        F.lit(None).cast("boolean").alias("undated"),
-        F.lit(None).cast("string").alias("date"),
-        F.lit(None).cast("string").alias("review_id"),
-        F.lit(None).cast("int").alias("scored"),
-    )
-    reviews = read_stream(spark, raw_dir, "order_reviews").select(
-        "order_id",
-        F.lit("r").alias("kind"),
-        F.lit(None).cast("string").alias("row_key"),
-        F.lit(None).cast("long").alias("t"),
-        F.lit(None).cast("string").alias("f"),
-        F.lit(None).cast("long").alias("r"),
-        F.lit(None).cast("int").alias("a"),
-        F.lit(None).cast("int").alias("s"),
-        F.lit(None).cast("int").alias("d"),
-        F.col("review_creation_date").isNull().alias("undated"),
-        F.col("review_creation_date").alias("date"),
-        F.col("review_id"),
-        F.col("review_score").isNotNull().cast("int").alias("scored"),
-    )
-    return orders.unionByName(reviews).where(F.col("order_id").isNotNull())
+def latest_scores_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keyed streaming aggregate: the latest review of every order, without its text."""
+    reviews = so.read_stream(spark, raw_dir, "order_reviews").where(F.col("order_id").isNotNull())
+    return reviews.groupBy("order_id").agg(F.max(so.review_key(with_text=False)).alias("_review"))
 
 
 def live_funnel_counts(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Run the stream over everything available and return the current stage counts."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    stages = STAGES
-
-    # Defined here so that it travels to the Python workers with the plan.
-    def update(key, batches, group_state):
-        """Fold an order's new events into its state and emit the change of its counts."""
-        import json
-
-        import pandas as pd
-
-        def contribution(st):
-            if not st["rows"]:
-                return (0, 0, 0, 0, 0)
-            latest = max(st["rows"].values(), key=lambda v: v[0])
-            scored = st["review"][1] if st["review"] else 0
-            return (1, latest[1][0], latest[1][1], latest[1][2], scored)
-
-        if group_state.exists:
-            state = json.loads(group_state.get[0])
-        else:
-            state = {"rows": {}, "review": None}
-        before = contribution(state)
-        for pdf in batches:
-            for ev in pdf.itertuples(index=False):
-                if ev.kind == "o":
-                    arrival = [int(ev.t), str(ev.f), int(ev.r)]
-                    held = state["rows"].get(ev.row_key)
-                    if held is None or arrival < held[0]:
-                        state["rows"][ev.row_key] = [arrival, [int(ev.a), int(ev.s), int(ev.d)]]
-                else:
-                    undated = bool(ev.undated)
-                    date = "" if undated or ev.date is None else str(ev.date)
-                    rank = [undated, date, str(ev.review_id)]
-                    if state["review"] is None or rank > state["review"][0]:
-                        state["review"] = [rank, int(ev.scored)]
-        after = contribution(state)
-        group_state.update((json.dumps(state),))
-        yield pd.DataFrame([{f"d_{s}": after[i] - before[i] for i, s in enumerate(stages)}])
-
-    deltas = _events(spark, raw_dir).groupBy("order_id").applyInPandasWithState(
-        update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    log = os.path.join(out_dir, "funnel_deltas")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.agg(*[F.coalesce(F.sum(f"d_{s}"), F.lit(0)).alias(f"d_{s}") for s in STAGES]) \
-            .coalesce(1).write.mode("overwrite").parquet(os.path.join(log, f"_batch={batch_id}"))
-
-    q = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    totals = spark.read.parquet(log).agg(
-        *[F.coalesce(F.sum(f"d_{s}"), F.lit(0)).cast("long").alias(s) for s in STAGES]
-    )
-    return totals
+    """Run the streams over everything available and return the current stage counts."""
+    rows_log, reviews_log = (os.path.join(out_dir, name) for name in ("order_rows_log", "reviews_log"))
+    queries = [
+        so.start_to_log(so.order_rows_stream(spark, raw_dir), rows_log, os.path.join(out_dir, "_checkpoint_rows")),
+        so.start_to_log(latest_scores_stream(spark, raw_dir), reviews_log, os.path.join(out_dir, "_checkpoint_reviews")),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    reviews = so.latest_by_key(spark, reviews_log, "order_id", REVIEW_SCHEMA)
+    facts = so.latest_orders(spark, rows_log).join(reviews, "order_id", "left")
+    return funnel_stage_counts(facts.withColumn("review_score", F.col("_review.score")))

@@ -148,7 +148,7 @@ def order_extras_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
         "order_id",
         F.lit(None).cast(MONEY).alias("_pay"),
         F.lit(None).cast("int").alias("_pay_row"),
-        _review_key().alias("_review"),
+        review_key().alias("_review"),
     ))
     return events.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.sum("_pay").alias("_pay"),
@@ -157,13 +157,14 @@ def order_extras_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def _review_key() -> Column:
+def review_key(with_text: bool = True) -> Column:
+    """A review's values in an order whose greatest is the latest review."""
     return F.struct(
         F.col("review_creation_date").isNull().alias("undated"),
         F.col("review_creation_date").alias("date"),
         F.col("review_id").alias("id"),
         F.col("review_score").alias("score"),
-        F.col("review_comment_message").alias("message"),
+        *([F.col("review_comment_message").alias("message")] if with_text else []),
     )
 
 

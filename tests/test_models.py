@@ -131,7 +131,8 @@ def test_classifier_agrees_on_held_out(spark, sf001):
     truth = E.written_reviews(spark, sf001).select("order_id", "rating_sentiment")
     j = pred.join(truth, "order_id").toPandas()
     assert len(j) >= 100
-    assert (j.predicted_sentiment == j.rating_sentiment).mean() >= 0.7
+    assert (j.predicted_sentiment == j.rating_sentiment).mean() >= 0.8
+    assert (j.predicted_stars == j.review_score).mean() >= 0.6
     assert j.order_id.str[-1].isin(["0", "1"]).all()
 
 
