@@ -34,6 +34,8 @@ BACK = 4
 APART = 0.8
 #: Vectors whose true links are counted to measure the share found.
 AUDITED = 1024
+#: Groups that a vector joins to meet its neighbours when a cluster's graph is built.
+GROUPS = 4
 #: Rows whose neighbours are gathered at once.
 STEP = 512
 
@@ -57,9 +59,9 @@ def prune(vectors: np.ndarray, near: np.ndarray, settings: GraphSettings) -> np.
     for i in range(0, n, STEP):
         own = near[i : i + STEP]
         points = vectors[own]
-        away = 2 - 2 * np.einsum("qd,qcd->qc", vectors[i : i + STEP], points)
-        between = 2 - 2 * np.einsum("qcd,qed->qce", points, points)
-        open_, at = np.ones(own.shape, bool), np.arange(len(own))
+        away = 2 - 2 * (points @ vectors[i : i + STEP, :, None])[:, :, 0]
+        between = 2 - 2 * (points @ points.transpose(0, 2, 1))
+        open_, at = own >= 0, np.arange(len(own))
         for k in range(settings.degree):
             first = open_.argmax(axis=1)
             some = open_[at, first]
@@ -71,20 +73,45 @@ def prune(vectors: np.ndarray, near: np.ndarray, settings: GraphSettings) -> np.
     return out
 
 
+def near_candidates(vectors: np.ndarray, width: int) -> np.ndarray:
+    """For each vector the `width` nearest others that share a group with it, nearest first (-1: none).
+
+    Each vector joins the groups of its nearest pivots, and only vectors of one group are compared:
+    for n vectors about n * sqrt(n) pairs instead of all. A group of copies is compared whole.
+    """
+    n = len(vectors)
+    pivots = vectors[:: math.isqrt(n)]
+    groups = min(GROUPS, len(pivots))
+    joined = np.argpartition(-(vectors @ pivots.T), groups - 1, axis=1)[:, :groups]
+    near = np.full((n, groups * width), -1)
+    alike = np.full((n, groups * width), -np.inf)
+    order = np.argsort(joined, axis=None, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(joined.ravel()[order])) + 1):
+        members, places = np.divmod(group, groups)
+        kept = min(width, len(members) - 1)
+        if kept < 1:
+            continue
+        table = vectors[members]
+        for i in range(0, len(members), STEP):
+            rows = members[i : i + STEP, None]
+            scores = table[i : i + STEP] @ table.T
+            scores[np.arange(len(rows)), np.arange(i, i + len(rows))] = -np.inf
+            best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+            columns = places[i : i + STEP, None] * width + np.arange(kept)
+            near[rows, columns], alike[rows, columns] = members[best], np.take_along_axis(scores, best, axis=1)
+    order = np.argsort(near, axis=1)
+    near, alike = np.take_along_axis(near, order, axis=1), np.take_along_axis(alike, order, axis=1)
+    alike[:, 1:][near[:, 1:] == near[:, :-1]] = -np.inf  # met in an earlier group
+    order = np.argsort(-alike, axis=1, kind="stable")[:, :width]
+    return np.where(np.isneginf(np.take_along_axis(alike, order, axis=1)), -1, np.take_along_axis(near, order, axis=1))
+
+
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """The pruned neighbours of every vector of a cluster; vectors have length one."""
-    n = len(vectors)
-    width = min(settings.candidates, n - 1)
+    width = min(settings.candidates, len(vectors) - 1)
     if width < 1:
-        return np.full((n, settings.degree), -1)
-    near = np.empty((n, width), np.int64)
-    for i in range(0, n, STEP):
-        alike = vectors[i : i + STEP] @ vectors.T
-        alike[np.arange(len(alike)), np.arange(i, i + len(alike))] = -2
-        best = np.argpartition(-alike, width - 1, axis=1)[:, :width]
-        order = np.argsort(-np.take_along_axis(alike, best, axis=1), axis=1)
-        near[i : i + STEP] = np.take_along_axis(best, order, axis=1)
-    return prune(vectors, near, settings)
+        return np.full((len(vectors), settings.degree), -1)
+    return prune(vectors, near_candidates(vectors, width), settings)
 
 
 def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, start: int, settings: GraphSettings) -> np.ndarray:
@@ -103,7 +130,7 @@ def greedy_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, s
         rows = at[live]
         new = graph[best[rows, nearest[live]]]
         known = (new[:, :, None] == best[rows][:, None, :]).any(axis=2) | (new < 0)
-        gained = np.where(known, -np.inf, np.einsum("qd,qnd->qn", queries[rows], vectors[new]))
+        gained = np.where(known, -np.inf, (vectors[new] @ queries[rows][:, :, None])[:, :, 0])
         both, scores = np.concatenate([best[rows], new], axis=1), np.concatenate([score[rows], gained], axis=1)
         shut = np.concatenate([closed[rows], known], axis=1)
         order = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
@@ -122,8 +149,8 @@ def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, st
     slice_ = max(1, OPEN_PAIRS // graph.shape[1])
     while True:
         rows, found = rows[found >= 0], found[found >= 0]
-        keys = np.unique(rows * len(vectors) + found)
-        keys = keys[~seen.ravel()[keys]]
+        keys = rows * len(vectors) + found
+        keys = np.unique(keys[~seen.ravel()[keys]])
         seen.ravel()[keys] = True
         rows, found = np.divmod(keys, len(vectors))
         inside = np.concatenate(

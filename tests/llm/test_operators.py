@@ -227,6 +227,21 @@ def test_near_vectors_equal_brute_force(spark):
     assert [r.component_id for r in got] == root and all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("groups, copies", [(700, 2), (40, 30), (1, 900), (2, 1), (1, 1)])
+def test_candidates_are_about_as_close_as_the_nearest(groups, copies):
+    """In a large group without a shape of its own the very nearest may be missed, but not by much."""
+    rng = np.random.default_rng(3)
+    table = np.repeat(rng.normal(size=(groups, 64)), copies, axis=0) + 0.2 * rng.normal(size=(groups * copies, 64))
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    near = embedding_graph.near_candidates(table, 8)
+    alike = table @ table.T
+    np.fill_diagonal(alike, -2)
+    if copies > 1:
+        found = alike[np.arange(len(table)), near[:, 0]]
+        assert (alike.max(axis=1) - found < 0.01).mean() > 0.99
+    assert all(len(set(row[row >= 0])) == (row >= 0).sum() and i not in row for i, row in enumerate(near))
+
+
 def test_near_vectors_across_clusters(spark, caplog):
     """One label with several clusters: two a vector would miss over a hundredth of the links."""
     draw = np.random.default_rng(6)
