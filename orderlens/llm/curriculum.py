@@ -66,6 +66,11 @@ def source_targets(sources: DataFrame, schedules: list[Schedule], total_share: f
     return settled.withColumn("target", target).select("source", "source_size", "kind", "target")
 
 
+def word_count(text_col: str) -> Column:
+    """Words of a text, which end at ASCII white space; null texts have none."""
+    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def mix_plan(
     docs: DataFrame,
     schedules: list[Schedule],
@@ -83,8 +88,8 @@ def mix_plan(
     so no document is taken more than once more often than another. Words end at ASCII white
     space; null texts have none. Repeated rows are taken on their own.
     """
-    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes, _ = store(docs.select(F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), size.alias("size")), "word-counts")
+    columns = [F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")]
+    sizes, _ = store(docs.select(columns), "word-counts")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / BUCKET).alias("buckets"))
     targets = source_targets(totals.select("source", "source_size"), schedules, total_share, most_repeats)
     targets = targets.join(totals.select(F.col("source").alias("s"), "buckets"), F.col("source").eqNullSafe(F.col("s"))).drop("s")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlens.llm import archives, curriculum, embedding_graph, packing, page_text, quality, rank_merge, ranked_search, sharded_kmeans, simhash
 from orderlens.llm import line_chunks as lines
 from orderlens.llm import token_counts, token_files
+from orderlens.llm.storage import store
 
 #: Sources take these in turn: weight 3 that fades, weight 1 that grows, and a steady 2.
 SCHEDULES = [(4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (2.0, 2.0, 2.0)]
@@ -106,8 +107,13 @@ def _digested(packed: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes from every document, and when."""
-    return curriculum.mix_plan(_table(spark, folder, "documents"), SCHEDULES, total_share=1.5, most_repeats=2.0)
+    """Mix all documents for training, and count the words of each that stand in the mix."""
+    docs = _table(spark, folder, "documents")
+    plan, _ = store(curriculum.mix_plan(docs, SCHEDULES, total_share=1.5, most_repeats=2.0), "mix-plan")
+    mixed = curriculum.arrange(docs.select("doc_id", curriculum.word_count("text").alias("words")), plan)
+    found = mixed.groupBy("doc_id").agg(F.sum("words").alias("words"))
+    taken = F.coalesce("words", F.lit(0)).cast("long").alias("taken")
+    return plan.join(found, "doc_id", "left").select("doc_id", "size", "source_size", "target", taken, "positions")
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:

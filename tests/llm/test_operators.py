@@ -6,6 +6,7 @@ import io
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from orderlens.llm import archives, curriculum, embedding_graph, line_chunks, packing, page_text, quality, simhash, token_counts, token_files
+from orderlens.llm import archives, curriculum, embedding_graph, line_chunks, packing, page_text, quality, queries, simhash, token_counts, token_files
 from orderlens.llm.bit_trie import near_pairs
 from orderlens.llm.components import connected_components
 from orderlens.llm.page_examples import example_pages
@@ -210,6 +211,18 @@ def test_targets_and_positions_of_the_mix(spark, texts):
     assert mixed.count() == sum(len(r.positions) for r in rows)
 
 
+def test_words_taken_are_those_in_the_mix(spark, texts, tmp_path, monkeypatch):
+    docs(spark, texts, ["a", "b", None] * (len(texts) // 3) + ["a"] * (len(texts) % 3)).write.parquet(f"{tmp_path}/documents.parquet")
+    mixes, arrange = [], curriculum.arrange
+    monkeypatch.setattr(curriculum, "arrange", lambda *args: mixes.append(arrange(*args)) or mixes[-1])
+    rows = queries.source_mix(spark, str(tmp_path)).collect()
+    taken = Counter()
+    for row in mixes[0].collect():
+        taken[row.doc_id] += row.words
+    assert len(rows) == len(texts) and sum(taken.values()) > 0
+    assert all(r.taken == taken[r.doc_id] == r.size * len(r.positions) for r in rows)
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(30, 16))
