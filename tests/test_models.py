@@ -2,9 +2,11 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from orderlens import entrypoints as E
+from orderlens.functions import sparse_kmeans
 from orderlens.functions.kmeans import fit_kmeans
 from orderlens.functions.expressions import tokens
 from orderlens.operators import segments as sg
@@ -186,3 +188,24 @@ def test_empty_inputs_give_empty_results(spark):
     scored = spark.createDataFrame(rows, "order_id string, review_comment_message string, model_sentiment string")
     topics = tp.negative_review_topics(scored, k=3).toPandas()
     assert len(topics) == 60 and set(topics.topic) == {-1}
+
+
+def test_sparse_kmeans_sends_only_changes(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    x = np.where(draw.random((400, 30)) < 0.2, draw.random((400, 30)), 0)
+    rows = [(i, Vectors.sparse(1 << 16, np.nonzero(v)[0], v[v > 0])) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows, ["id", "features"]).repartition(3)
+    start = np.zeros((5, 1 << 16))
+    start[:, :30] = x[:5]
+    sent, changes = [], sparse_kmeans._changes
+    monkeypatch.setattr(sparse_kmeans, "_changes", lambda *args: sent.append(changes(*args)) or sent[-1])
+    centers = sparse_kmeans.fit_centers(vectors, "features", start)
+    found = {r.id: r.cluster for r in sparse_kmeans.with_cluster(vectors, "id", "features", centers).collect()}
+
+    want = x[:5]
+    for _ in range(len(sent)):
+        own = ((x[:, None] - want) ** 2).sum(-1).argmin(1)
+        want = np.array([x[own == j].mean(0) for j in range(5)])
+    assert np.allclose(centers[:, :30], want, atol=1e-8) and [found[i] for i in range(400)] == own.tolist()
+    counts = [df.count() for df in sent]
+    assert len(counts) > 4 and max(counts) <= 5 * 31 and counts[-1] == 0
