@@ -116,7 +116,7 @@ def moved_centres(shards: DataFrame, nearest: DataFrame, centres: np.ndarray, bl
     parts = shards.select("chunk", "block", "size", "values").join(nearest.select("chunk", "clusters"), "chunk")
     sums = parts.mapInArrow(add, "cluster long, column long, total long, size long").groupBy("cluster", "column").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
     out = centres.copy()
-    for row in sums.select("cluster", "column", F.expr("(total - pmod(total, size)) div size").alias("mean")).toLocalIterator():
+    for row in sums.select("cluster", "column", F.expr("(total - pmod(total, size)) div size").alias("mean")).collect():
         out[row["cluster"], row["column"]] = row["mean"]
     return out
 
@@ -169,7 +169,7 @@ def cluster_vectors(
     found = ids.join(nearest_centres(shards, centres, block_width), "chunk").mapInArrow(unpack, "id long, cluster int, distance long")
     found, _ = store(found, "clusters")
     discard(spark, path)
-    sums = {row["cluster"]: row["sum"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("sum")).toLocalIterator()}
+    sums = {row["cluster"]: row["sum"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("sum")).collect()}
     about = pd.DataFrame({"cluster": range(len(centres)), "cluster_inertia": [sums.get(i, 0) for i in range(len(centres))], "centroid": centres.tolist()})
     about = spark.createDataFrame(about.assign(inertia=sum(sums.values())), "cluster int, cluster_inertia long, centroid array<long>, inertia long")
     joined = found.join(F.broadcast(about), "cluster")  # one row per cluster

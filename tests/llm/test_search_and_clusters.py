@@ -149,3 +149,21 @@ def test_searches_and_encodings_of_empty_tables(spark):
     assert ranked_search.rank_documents(items.withColumnRenamed("item_id", "doc_id"), items.limit(0)).count() == 0
     file = tokenizer_file("byte_bpe_50k.json")
     assert rank_merge.decode_ids(rank_merge.encode_texts(none, file), file).where(F.col("text") != "").count() == 0
+
+
+def test_rounds_run_as_many_jobs_on_any_number_of_partitions(spark):
+    table = spark.createDataFrame([(i, [float(i % 7), float(i % 11)]) for i in range(300)], "vec_id long, embedding array<double>")
+    settings = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    jobs = []
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for partitions in (4, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.sparkContext.setJobGroup(f"clusters-{partitions}", "clusters")
+            sharded_kmeans.cluster_vectors(table, clusters=5, rounds=2, width=2, scale=4, block_width=1)
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"clusters-{partitions}")))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+    assert 0 < jobs[1] <= jobs[0] + 2
